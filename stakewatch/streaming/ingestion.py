@@ -14,7 +14,6 @@ from stakewatch.operators.merge import period_of, with_period
 from stakewatch.plans import silver
 from stakewatch.schemas import EVENT_COLUMNS, MONEY
 from stakewatch.session import concurrently
-from stakewatch.sources.raw_csv import stream_raw_events
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 from stakewatch.streaming.runner import for_each_batch, resumable_writer
 from stakewatch.streaming.sinks import append_batch, unseen
@@ -22,9 +21,10 @@ from stakewatch.streaming.sinks import append_batch, unseen
 NEW_EVENTS = "new_events"
 
 
-def ingest_files(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
-    """Append the rows of each CSV file that appears under ``landing`` to bronze, with its name."""
-    events = stream_raw_events(warehouse.spark, landing)
+def ingest_files(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append the rows of arriving CSV files to bronze. Spark's file sink loads each file once."""
     warehouse.create(BRONZE, events.schema)
     writer = resumable_writer(warehouse, BRONZE, events, every)
     return writer.format("parquet").start(warehouse.path(BRONZE))

@@ -9,12 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stakewatch.functions.money import money_as_double
 from stakewatch.jobs.queries import published_features, stored_history
 from stakewatch.ml.scoring import train_and_promote
-from stakewatch.functions.money import money_as_double
 from stakewatch.operators.merge import BY_DAY, BY_MONTH
 from stakewatch.sources.datasets import read_feed, read_lines, read_requests
-from stakewatch.sources.raw_csv import write_exports
+from stakewatch.sources.raw_csv import stream_raw_events, write_exports
 from stakewatch.sources.replay import batches_by_key, batches_by_time
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming import activity, answering, flag_watch, ingestion, sessions
@@ -38,7 +38,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = warehouse.path("landing")
     for lines in batches_by_key(read_lines(spark, data_dir), "file_name"):
         write_exports(lines, landing)
-        ingestion.ingest_files(warehouse, landing).awaitTermination()
+        ingestion.ingest_files(warehouse, stream_raw_events(spark, landing)).awaitTermination()
     return ingestion.file_contributions(warehouse)
 
 
