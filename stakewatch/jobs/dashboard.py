@@ -36,7 +36,7 @@ def refresh_dashboard(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """
     days = materialize(roll_up(event_facts(events), "customer_id", "day"))
     datasets: dict[str, Callable[[], DataFrame]] = {
-        "dashboard_game_revenue": lambda: revenue.game_revenue_rollup(events),
+        "dashboard_game_revenue_rollup": lambda: revenue.game_revenue_rollup(events),
         "dashboard_risk_by_demographics": lambda: risk.risk_by_demographics(
             first_registrations(events), days
         ),

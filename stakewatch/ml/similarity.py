@@ -15,31 +15,38 @@ from stakewatch.schemas import LABEL, MODEL_FEATURES
 _STARTS = 10
 
 
-def _fit_segments(customers: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means over the distinct vectors, starting anew if it leaves a segment empty."""
-    counted = customers.groupBy("vector").agg(*named(weight="count(*)"))
-    points, distinct = sized_for_iteration(counted.withColumn("features", array_to_vector("vector")))
+def _k_means(points: DataFrame, segments: int) -> KMeansModel:
+    """Cluster weighted, distinct points, starting anew if a segment ends up empty."""
     for start in range(_STARTS):
+        # Far outliers can leave a seeding step with one new centre, so there is a step for each.
         model = KMeans(
             k=segments,
+            initSteps=segments,
             weightCol="weight",
             predictionCol="segment",
             maxIter=300,
             tol=1e-4,
             seed=SEED + start,
         ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct):
-            break
-    return model
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a segment empty in each of {_STARTS} starts.")
+
+
+def _with_segment(customers: DataFrame, segments: int) -> DataFrame:
+    """Add ``segment``. Equal vectors are clustered once, weighted by their number."""
+    features = array_to_vector("vector").alias("features")
+    counted = customers.groupBy("vector").agg(*named(weight="count(*)"))
+    points, distinct = sized_for_iteration(counted.select("*", features))
+    if distinct <= segments:
+        one_each = points.selectExpr("vector", "row_number() OVER (ORDER BY vector) - 1 AS segment")
+        return customers.join(F.broadcast(one_each), "vector")
+    return _k_means(points, segments).transform(customers.select("*", features))
 
 
 def behaviour_segments(labelled: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer's k-means segment by standardised features, and the distance to its centre."""
-    customers = standardised(labelled)
-    if customers.isEmpty():
-        return customers.selectExpr("customer_id", LABEL, "0 AS segment", "0D AS distance")
-    model = _fit_segments(customers, segments)
-    members = model.transform(customers.withColumn("features", array_to_vector("vector")))
+    members = _with_segment(standardised(labelled), segments)
     axes = range(len(MODEL_FEATURES))
     centre = f"array({', '.join(f'avg(vector[{axis}])' for axis in axes)})"
     squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in axes)
