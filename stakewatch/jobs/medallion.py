@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stakewatch.functions.columns import named
 from stakewatch.functions.money import MONEY_TOTAL, money_as_double, total
 from stakewatch.operators.lineage import materialize
-from stakewatch.operators.merge import with_period
+from stakewatch.operators.partitions import with_period
 from stakewatch.plans import gold, silver
 from stakewatch.schemas import EVENT_COLUMNS
 from stakewatch.session import concurrently

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.jobs import dashboard, exploration, feature_store, incremental, medallion
 from stakewatch.jobs.medallion import BRONZE, GOLD
-from stakewatch.operators.merge import BY_MONTH
+from stakewatch.operators.partitions import BY_MONTH, keys_of, with_period
 from stakewatch.plans import silver
+from stakewatch.plans.deliveries import merged_events
+from stakewatch.plans.gold import DAY_KEY
 from stakewatch.sources.datasets import read_events, read_feed, read_lines, read_requests
 from stakewatch.sources.raw_csv import write_exports
 from stakewatch.sources.replay import batches_by_time
@@ -43,13 +45,6 @@ def _ask_gold(
         spark.catalog.dropTempView(view)
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new scratch warehouse whose bronze table holds the event history, by month."""
-    warehouse = Warehouse.scratch(spark)
-    medallion.store(warehouse, BRONZE, read_events(spark, data_dir), BY_MONTH)
-    return warehouse
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw CSV files into bronze, keeping malformed lines."""
     warehouse = Warehouse.scratch(spark)
@@ -127,26 +122,29 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as bronze, merge the feed into it batch by batch, and read it back."""
-    warehouse = stored_history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    medallion.store(warehouse, BRONZE, read_events(spark, data_dir), BY_MONTH)
     for batch in batches_by_time(read_feed(spark, data_dir), "received_at"):
-        incremental.merge_deliveries(warehouse, batch)
+        incremental.merge_into_bronze(warehouse, batch)
     return warehouse.read(BRONZE).drop(BY_MONTH)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's gold table, update the days that the feed touches, and read it back."""
-    warehouse = stored_history(spark, data_dir)
-    medallion.derive(warehouse, GOLD, warehouse.read(BRONZE), BY_MONTH)
-    incremental.merge_deliveries(warehouse, read_feed(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
+    history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
+    medallion.derive(warehouse, GOLD, history, BY_MONTH)
+    days = keys_of(feed, DAY_KEY, BY_MONTH)
+    earlier = days.inside(with_period(history, BY_MONTH)).drop(BY_MONTH)
+    incremental.recompute_days(warehouse, GOLD, days, merged_events(earlier, feed))
     return warehouse.read(GOLD).drop(BY_MONTH)
 
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history's features, refresh the feed's customers, and tell what changed."""
-    warehouse, feed = stored_history(spark, data_dir), read_feed(spark, data_dir)
-    table = feature_store.publish_from_events(warehouse, warehouse.read(BRONZE))
-    incremental.merge_into_bronze(warehouse, feed)
-    changes = incremental.recompute_features(warehouse, feed)
+    table, feed = published_features(spark, data_dir), read_feed(spark, data_dir)
+    earlier = incremental.events_of_customers(read_events(spark, data_dir), feed)
+    changes = incremental.recompute_features(table.warehouse, merged_events(earlier, feed))
     return table.read().join(changes, "customer_id", "left").fillna("unchanged", ["change_type"])
 
 

@@ -1,52 +1,37 @@
 """Keyed changes to a partitioned table that leave the other partitions alone."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stakewatch.functions.columns import named
-from stakewatch.functions.dates import readable_day
-from stakewatch.operators.joins import rows_not_in
 from stakewatch.operators.lineage import materialize
+from stakewatch.operators.partitions import KeyFilter, in_partitions, partitions_of
 from stakewatch.operators.repeat import repeat_rows
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 
-# Partition columns by time, as integers such as 202304 and 20230415. Undated rows get 0.
-BY_MONTH = "event_month"
-BY_DAY = "event_day"
-_PERIOD_NUMBERS = {
-    BY_MONTH: "year(_day) * 100 + month(_day)",
-    BY_DAY: "year(_day) * 10000 + month(_day) * 100 + dayofmonth(_day)",
-}
-
 INSERT = "insert"
 UPSERT = "upsert"
 DELETE = "delete"
 
 
-def with_period(rows: DataFrame, period: str, day: str | None = None) -> DataFrame:
-    """Add the partition column ``period`` for ``day``, by default the day of the ``date`` text."""
-    dated = rows.selectExpr("*", f"CAST({day or readable_day()} AS DATE) AS _day")
-    return dated.selectExpr("*", f"coalesce({_PERIOD_NUMBERS[period]}, 0) AS {period}").drop("_day")
-
-
-def period_of(table: DataFrame) -> str:
-    """The name of the column that partitions a stored table by time."""
-    for period in _PERIOD_NUMBERS:
-        if period in table.columns:
-            return period
-    raise ValueError(f"The table is partitioned by none of: {', '.join(_PERIOD_NUMBERS)}.")
-
-
-def partitions_of(rows: DataFrame, partition: str) -> list[int]:
-    """The partitions that ``rows`` fall in. The calendar or the shard count bounds the list."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
+def _rewrite(
+    warehouse: Warehouse, table: str, removed: KeyFilter, added: DataFrame, partition: str
+) -> None:
+    """Write the partitions that ``removed`` names anew, without its keys and with ``added``."""
+    if not removed.partitions:
+        return
+    stored = in_partitions(warehouse.read(table), partition, removed.partitions)
+    in_place, shuffled = removed.outside_parts(stored)
+    regrouped = grouped_for_writing(shuffled.unionByName(added), [partition])
+    warehouse.overwrite_partitions(table, in_place.unionByName(regrouped), [partition])
 
 
-def in_partitions(rows: DataFrame, partition: str, values: Iterable[int]) -> DataFrame:
-    """The rows of the named partitions. On a stored table, no others are read."""
-    listed = ", ".join(map(str, values))
-    return rows.where(f"{partition} IN ({listed})" if listed else "false")
+def upsert(
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partition: str
+) -> None:
+    """Put ``rows`` in place of the stored rows with their keys. Repeating this changes nothing."""
+    _rewrite(warehouse, table, KeyFilter(rows, keys, partition), rows, partition)
 
 
 def as_changes(rows: DataFrame, action: str) -> DataFrame:
@@ -64,22 +49,21 @@ def apply_changes(
     appended to, and the others named in ``changes`` are rewritten. ``changes`` is read several
     times while the table changes, so it must be stored.
     """
-    touched = changes.groupBy(partition).agg(*named(actions="collect_set(action)")).collect()
-    appended = [value for value, actions in touched if actions == [INSERT]]
-    rewritten = [value for value, actions in touched if actions != [INSERT]]
-    shrinking = {value for value, actions in touched if actions == [DELETE]}
+    removed = KeyFilter(changes.where(f"action != '{INSERT}'"), keys, partition)
     added = changes.where(f"action != '{DELETE}'").drop("action")
-
-    if rewritten:
-        stored = in_partitions(warehouse.read(table), partition, rewritten)
-        kept = rows_not_in(stored, changes.where(f"action != '{INSERT}'"), keys)
-        if shrinking:
-            shrinking -= set(partitions_of(in_partitions(kept, partition, shrinking), partition))
-        content = kept.unionByName(in_partitions(added, partition, rewritten))
-        warehouse.overwrite_partitions(table, grouped_for_writing(content, [partition]), [partition])
-        if shrinking:
-            warehouse.empty_partitions(table, partition, shrinking)
-    if appended:
+    growing = partitions_of(added, partition)
+
+    # An overwrite passes over a partition for which it has no rows, so those are emptied apart.
+    emptied = removed.partitions - growing
+    if emptied:
+        left = removed.outside(in_partitions(warehouse.read(table), partition, emptied))
+        emptied -= partitions_of(left, partition)
+
+    replacing = in_partitions(added, partition, removed.partitions)
+    _rewrite(warehouse, table, removed, replacing, partition)
+    if emptied:
+        warehouse.empty_partitions(table, partition, emptied)
+    if appended := growing - removed.partitions:
         new_rows = in_partitions(added, partition, appended)
         warehouse.append(table, grouped_for_writing(new_rows, [partition]), [partition])
 

@@ -8,7 +8,6 @@ size.
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,18 +27,12 @@ _SAMPLE_ROWS_PER_CELL = 64
 # Ship this module's task code with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A cell's number, or a cut (axis, threshold, tree below, tree above). Broadcast values are unpickled
+# by class name, so the tree is made of built-in types only.
+_Tree = int | tuple
 
-@dataclass(frozen=True)
-class _Cut:
-    """A tree node. Points under ``threshold`` on ``axis`` go ``below``; a leaf is a cell number."""
 
-    axis: int
-    threshold: float
-    below: "_Cut | int"
-    above: "_Cut | int"
-
-
-def _grow(sample: np.ndarray, most: float, least: int, first_cell: int = 0) -> _Cut | int:
+def _grow(sample: np.ndarray, most: float, least: int, first_cell: int = 0) -> _Tree:
     """Halve ``sample`` until a cell has at most ``most`` points, never leaving under ``least``."""
     if len(sample) > most:
         for axis in np.argsort(-np.abs(sample - np.median(sample, axis=0)).mean(axis=0)):
@@ -51,12 +44,12 @@ def _grow(sample: np.ndarray, most: float, least: int, first_cell: int = 0) -> _
                 is_below = sample[:, axis] < values[middle]
                 below = _grow(sample[is_below], most, least, first_cell)
                 above = _grow(sample[~is_below], most, least, first_cell + size)
-                return _Cut(int(axis), float(values[middle]), below, above)
+                return int(axis), float(values[middle]), below, above
     return first_cell
 
 
 def _cells_in_reach(
-    tree: _Cut | int, points: np.ndarray, radius: np.ndarray
+    tree: _Tree, points: np.ndarray, radius: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each cell, with the indexes of the points that lie in it or under their radius away."""
     pending = [(tree, np.arange(len(points)), np.zeros_like(points))]
@@ -65,16 +58,17 @@ def _cells_in_reach(
         if isinstance(node, int):
             yield node, rows
             continue
-        offset = points[rows, node.axis] - node.threshold
-        for child, outside in ((node.below, offset >= 0), (node.above, offset < 0)):
+        axis, threshold, below, above = node
+        offset = points[rows, axis] - threshold
+        for child, outside in ((below, offset >= 0), (above, offset < 0)):
             child_gaps = gaps.copy()
-            child_gaps[outside, node.axis] = offset[outside]
+            child_gaps[outside, axis] = offset[outside]
             reaches = ~outside | (np.linalg.norm(child_gaps, axis=1) < radius[rows])
             if reaches.any():
                 pending.append((child, rows[reaches], child_gaps[reaches]))
 
 
-def _build_tree(candidates: DataFrame, k: int, cell_rows: int) -> _Cut | int:
+def _build_tree(candidates: DataFrame, k: int, cell_rows: int) -> _Tree:
     """A tree whose every cell holds ``k`` or more candidates, unless there is only one cell."""
     count = candidates.count()
     if count <= cell_rows:

@@ -1,18 +1,23 @@
 """Turning counted rows back into copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 COPIES_PER_CHUNK = 1000
 
 
-def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, keys: Sequence[str] = (), chunk: int = COPIES_PER_CHUNK
+) -> DataFrame:
     """Emit each row as often as its positive ``copies`` column says, and drop that column.
 
     A large count is cut into chunks that are spread over the cluster before they are expanded, so
-    no task emits all copies of a row. The same shuffle evens out the size of written files.
+    no task emits all copies of a row. The same shuffle evens out the size of written files. It
+    hashes whole rows, or just ``keys``, which lets Spark skip the columns that a reader ignores.
     """
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {copies} - 1, {chunk})) AS _emitted")
-    spread = chunks.hint("rebalance", *chunks.columns)
+    spread = chunks.hint("rebalance", *(keys or rows.columns), "_emitted")
     size = f"CAST(least({copies} - _emitted, {chunk}) AS INT)"
     expanded = spread.selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy")
     return expanded.drop(copies, "_emitted", "_copy")

@@ -80,7 +80,7 @@ def daily_activity(events: DataFrame, dedupe_flags: bool = False) -> DataFrame:
     date cannot be tied to each other, so there each event type keeps a row of its own.
     """
     days = counted_days(events, dedupe_flags)
-    return days.drop("copies") if dedupe_flags else repeat_rows(days, "copies")
+    return days.drop("copies") if dedupe_flags else repeat_rows(days, "copies", DAY_KEY)
 
 
 def _daily(rows: DataFrame, totals: Mapping[str, str], measures: Mapping[str, str]) -> DataFrame:

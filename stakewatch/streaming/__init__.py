@@ -1,6 +1,7 @@
 """Structured Streaming jobs over landing folders.
 
-Deliveries can be months late and must still count, so no job uses a watermark. Spark's state store
-would then grow without end; the jobs keep their memory in partitioned tables instead, and each
-micro-batch reads only the partitions that it names. See :mod:`stakewatch.streaming.sinks`.
+Deliveries can be months late and must still count, so no job uses a watermark. Running totals are
+small, one row per customer and day or window, and live in Spark's state store. Jobs that must
+remember single events keep them in partitioned tables instead, of which each micro-batch reads
+only the partitions that it names. See :mod:`stakewatch.streaming.sinks`.
 """

@@ -7,35 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from stakewatch.functions.columns import named
 from stakewatch.functions.events import IS_ACTIVITY, IS_DEPOSIT
 from stakewatch.functions.money import money_as_double, total
-from stakewatch.operators.merge import BY_DAY, BY_MONTH, in_partitions, with_period
+from stakewatch.operators.partitions import BY_DAY, BY_MONTH, with_period
 from stakewatch.plans.gold import DAY_KEY, DAY_MEASURES, DAY_TOTALS
 from stakewatch.sources.warehouse import Warehouse
-from stakewatch.streaming.runner import for_each_batch
-from stakewatch.streaming.sinks import accumulate
+from stakewatch.streaming.sinks import keep_current
 
-LIVE_DAILY_TOTALS = "live_daily_totals"
-DEPOSIT_WINDOWS = "deposit_windows"
+LIVE_DAILY_ACTIVITY = "live_daily_activity"
 DEPOSIT_ALERTS = "deposit_alerts"
 
 
 def track_daily_activity(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None, period: str = BY_MONTH
 ) -> StreamingQuery:
-    """Upsert the totals of each customer-day that a delivery adds to, however late it comes."""
-    combine = {**dict.fromkeys(DAY_TOTALS, "sum"), "min_wager": "min", "max_wager": "max"}
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        totals = with_period(batch.groupBy(*DAY_KEY).agg(*named(**DAY_TOTALS)), period)
-        accumulate(warehouse, LIVE_DAILY_TOTALS, totals, batch_id, DAY_KEY, combine)
-
-    activity = feed.where(IS_ACTIVITY).dropna(subset=list(DAY_KEY))
-    return for_each_batch(warehouse, LIVE_DAILY_TOTALS, activity, add, every)
-
-
-def live_daily_activity(warehouse: Warehouse) -> DataFrame:
-    """The tracked totals in the columns of the gold table, once per customer-day."""
-    totals = warehouse.read(LIVE_DAILY_TOTALS)
-    return money_as_double(totals.select(*DAY_KEY, *named(**DAY_MEASURES)))
+    """Upsert the gold columns of each customer-day that a delivery adds to, however late."""
+    days = (
+        feed.where(f"{IS_ACTIVITY} AND customer_id IS NOT NULL AND date IS NOT NULL")
+        .groupBy(*DAY_KEY)
+        .agg(*named(**DAY_TOTALS))
+        .select(*DAY_KEY, *named(**DAY_MEASURES))
+    )
+    dated = with_period(money_as_double(days), period)
+    return keep_current(warehouse, LIVE_DAILY_ACTIVITY, dated, DAY_KEY, every)
 
 
 def alert_on_deposits(
@@ -46,24 +38,16 @@ def alert_on_deposits(
     window: str = "24 hours",
     slide: str = "6 hours",
 ) -> StreamingQuery:
-    """Keep an alert for each customer and sliding window with ``least_deposits`` or more."""
-    key = ("customer_id", "window_start")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        totals = (
-            batch.groupBy("customer_id", F.window("received_at", window, slide))
-            .agg(*named(deposits="count(*)", deposited=total("deposit_amount")))
-            .selectExpr("customer_id", "window.start AS window_start", "deposits", "deposited")
-        )
-        dated = with_period(totals, BY_DAY, "window_start")
-        combine = {"deposits": "sum", "deposited": "sum"}
-        days = accumulate(warehouse, DEPOSIT_WINDOWS, dated, batch_id, key, combine)
-        # Counts only grow, so a day's new alerts include all its old ones.
-        windows = in_partitions(warehouse.read(DEPOSIT_WINDOWS), BY_DAY, days)
-        alerts = money_as_double(windows.where(f"deposits >= {least_deposits}"))
-        warehouse.overwrite_partitions(DEPOSIT_ALERTS, alerts, [BY_DAY])
-
-    deposits = feed.where(f"{IS_DEPOSIT} AND customer_id IS NOT NULL").select(
-        "customer_id", "received_at", "deposit_amount"
+    """Keep an alert for each customer and sliding window with ``least_deposits`` or more.
+
+    Counts only grow, so an alert may be updated but is never withdrawn.
+    """
+    alerts = (
+        feed.where(f"{IS_DEPOSIT} AND customer_id IS NOT NULL")
+        .groupBy("customer_id", F.window("received_at", window, slide))
+        .agg(*named(deposits="count(*)", deposited=f"double({total('deposit_amount')})"))
+        .where(f"deposits >= {least_deposits}")
+        .selectExpr("customer_id", "window.start AS window_start", "deposits", "deposited")
     )
-    return for_each_batch(warehouse, DEPOSIT_ALERTS, deposits, add, every)
+    dated = with_period(alerts, BY_DAY, "window_start")
+    return keep_current(warehouse, DEPOSIT_ALERTS, dated, ("customer_id", "window_start"), every)

@@ -7,7 +7,7 @@ from stakewatch.jobs.feature_store import FeatureTable
 from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.scoring import score_customers
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import BY_MONTH, with_period
+from stakewatch.operators.partitions import BY_MONTH, with_period
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 from stakewatch.streaming.runner import for_each_batch
 from stakewatch.streaming.sinks import unseen

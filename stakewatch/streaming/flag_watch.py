@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch.functions.events import IS_BET, IS_FLAG
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import BY_DAY, in_partitions, partitions_of, with_period
+from stakewatch.operators.partitions import BY_DAY, in_partitions, partitions_of, with_period
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming.runner import for_each_batch
 from stakewatch.streaming.sinks import BATCH, append_batch

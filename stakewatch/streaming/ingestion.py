@@ -10,7 +10,7 @@ from stakewatch.functions.events import IS_KNOWN_EVENT
 from stakewatch.functions.money import total
 from stakewatch.jobs.medallion import BRONZE
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import period_of, with_period
+from stakewatch.operators.partitions import period_of, with_period
 from stakewatch.plans import silver
 from stakewatch.schemas import EVENT_COLUMNS, MONEY
 from stakewatch.session import concurrently
@@ -69,20 +69,28 @@ def routed_deliveries(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_resends(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append to ``new_events`` each event that neither it nor the bronze history holds yet.
+def drop_resends(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    every: str | None = None,
+    history: DataFrame | None = None,
+) -> StreamingQuery:
+    """Append to ``new_events`` each event that neither it nor ``history`` holds yet.
 
-    Bronze must be partitioned by period. A resend has the date of its original, so only that
-    period is searched, however late the resend comes.
+    The history, by default bronze as it stands at each micro-batch, needs a period column. A
+    resend has the date of its original, so only that period is searched, however late it comes.
     """
-    history = warehouse.read(BRONZE)
-    period = period_of(history)
-    warehouse.create(NEW_EVENTS, history.schema, [period])
+
+    def known() -> DataFrame:
+        return warehouse.read(BRONZE) if history is None else history
+
+    period = period_of(known())
+    dated = with_period(feed.selectExpr(*EVENT_COLUMNS), period)
+    warehouse.create(NEW_EVENTS, dated.schema, [period])
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
-        with cached(with_period(batch.distinct(), period)) as events:
-            seen = warehouse.read(BRONZE).unionByName(warehouse.read(NEW_EVENTS))
-            fresh = unseen(events, seen, EVENT_COLUMNS)
+        with cached(batch.distinct()) as events:
+            fresh = unseen(events, known().unionByName(warehouse.read(NEW_EVENTS)), EVENT_COLUMNS)
             warehouse.append(NEW_EVENTS, grouped_for_writing(fresh, [period]), [period])
 
-    return for_each_batch(warehouse, NEW_EVENTS, feed.selectExpr(*EVENT_COLUMNS), pass_on, every)
+    return for_each_batch(warehouse, NEW_EVENTS, dated, pass_on, every)

@@ -5,15 +5,16 @@ it would under a scheduler.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch.functions.money import money_as_double
-from stakewatch.jobs.queries import published_features, stored_history
+from stakewatch.jobs.queries import published_features
 from stakewatch.ml.scoring import train_and_promote
-from stakewatch.operators.merge import BY_DAY, BY_MONTH
-from stakewatch.sources.datasets import read_feed, read_lines, read_requests
+from stakewatch.operators.partitions import BY_DAY, BY_MONTH, with_period
+from stakewatch.sources.datasets import read_events, read_feed, read_lines, read_requests
 from stakewatch.sources.raw_csv import stream_raw_events, write_exports
 from stakewatch.sources.replay import batches_by_key, batches_by_time
 from stakewatch.sources.warehouse import Warehouse
@@ -50,14 +51,16 @@ def stream_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each feed event once, unless the history already holds it."""
-    warehouse = _replay_feed(stored_history(spark, data_dir), data_dir, ingestion.drop_resends)
+    history = with_period(read_events(spark, data_dir), BY_MONTH)
+    job = partial(ingestion.drop_resends, history=history)
+    warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, job)
     return warehouse.read(ingestion.NEW_EVENTS).drop(BY_MONTH)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's daily activity current from the feed."""
     warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, activity.track_daily_activity)
-    return activity.live_daily_activity(warehouse)
+    return warehouse.read(activity.LIVE_DAILY_ACTIVITY).drop(BY_MONTH)
 
 
 def stream_deposit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

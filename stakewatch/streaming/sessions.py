@@ -8,7 +8,8 @@ from stakewatch.functions.columns import named
 from stakewatch.functions.events import IS_BET
 from stakewatch.functions.money import total
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import BY_DAY, DELETE, UPSERT, as_changes, with_period
+from stakewatch.operators.merge import DELETE, UPSERT, as_changes
+from stakewatch.operators.partitions import BY_DAY, with_period
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming.runner import for_each_batch
 from stakewatch.streaming.sinks import change_once

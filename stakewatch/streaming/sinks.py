@@ -1,26 +1,36 @@
 """Ways for a micro-batch to write to a table that are safe to repeat after a stop."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.functions.columns import named
-from stakewatch.operators.joins import rows_in, rows_not_in
+from stakewatch.operators.joins import rows_not_in
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import (
-    UPSERT,
-    apply_changes,
-    as_changes,
-    in_partitions,
-    partitions_of,
-    period_of,
-)
+from stakewatch.operators.merge import apply_changes, upsert
+from stakewatch.operators.partitions import KeyFilter, period_of
 from stakewatch.sources import files
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
+from stakewatch.streaming.runner import resumable_writer
 
 BATCH = "batch_id"
 
 
+def keep_current(
+    warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], every: str | None
+) -> StreamingQuery:
+    """Start mirroring a streaming aggregation in a table, upserting the rows that change."""
+    period = period_of(totals)
+    warehouse.create(table, totals.schema, [period])
+
+    def write(changed: DataFrame, _batch_id: int) -> None:
+        with cached(changed):
+            upsert(warehouse, table, changed, keys, period)
+
+    writer = resumable_writer(warehouse, table, totals, every)
+    return writer.outputMode("update").foreachBatch(write).start()
+
+
 def append_batch(
     warehouse: Warehouse,
     table: str,
@@ -34,13 +44,8 @@ def append_batch(
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cached, distinct ``rows`` whose key is not in ``seen``, a far larger table by period.
-
-    ``seen`` is first cut down to the batch's periods and keys. Spark broadcasts the batch for that
-    if its cached size allows, and the large table is then not shuffled.
-    """
-    period = period_of(seen)
-    repeats = rows_in(in_partitions(seen, period, partitions_of(rows, period)), rows, keys)
+    """The cached, distinct ``rows`` whose key is not in ``seen``, a far larger table by period."""
+    repeats = KeyFilter(rows, keys, period_of(seen)).inside(seen)
     return rows_not_in(rows, repeats.selectExpr(*keys).distinct(), keys)
 
 
@@ -53,42 +58,14 @@ def change_once(
 ) -> None:
     """Apply the upserts and deletes that ``plan_changes`` derives from the table's content.
 
-    They are logged before the table is touched. A repeated batch applies the logged changes again
-    instead of deriving new ones from a table that may already include it.
+    They are written down before the table is touched, in place of the batch before. A repeated
+    batch applies them again instead of deriving new ones from a table that may already include it.
     """
     spark, stored = warehouse.spark, warehouse.read(table)
-    log = warehouse.path("changes", table, f"{BATCH}={batch_id}")
-    if not files.exists(spark, f"{log}/_LOGGED"):
-        plan_changes(stored).write.mode("overwrite").parquet(log)
-        files.touch(spark, f"{log}/_LOGGED")
-    apply_changes(warehouse, table, spark.read.parquet(log), keys, period_of(stored))
-
-
-def accumulate(
-    warehouse: Warehouse,
-    table: str,
-    batch_totals: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    combine: Mapping[str, str],
-) -> list[int]:
-    """Fold a batch's totals per key into the stored ones, and return the periods touched.
-
-    ``combine`` names the aggregate function that merges two values of each column.
-    """
-    period = period_of(batch_totals)
-    combined = named(**{column: f"{function}({column})" for column, function in combine.items()})
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, period).agg(*combined)
-
-    warehouse.create(table, fold(batch_totals).schema, [period])
-    with cached(batch_totals):
-        periods = partitions_of(batch_totals, period)
-
-        def plan_changes(stored: DataFrame) -> DataFrame:
-            earlier = rows_in(in_partitions(stored, period, periods), batch_totals, keys)
-            return as_changes(fold(earlier.unionByName(batch_totals)), UPSERT)
-
-        change_once(warehouse, table, batch_id, keys, plan_changes)
-    return periods
+    pending = warehouse.path("changes", table)
+    marker = f"{pending}/_BATCH_{batch_id}"
+    if not files.exists(spark, marker):
+        plan_changes(stored).write.mode("overwrite").parquet(pending)
+        files.touch(spark, marker)
+    changes = spark.read.schema(f"{stored.schema.toDDL()}, action STRING").parquet(pending)
+    apply_changes(warehouse, table, changes, keys, period_of(stored))

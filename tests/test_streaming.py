@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 
 from stakewatch.functions.money import money_as_double
-from stakewatch.jobs.queries import published_features, stored_history
+from stakewatch.jobs import medallion
+from stakewatch.jobs.queries import published_features
 from stakewatch.ml.scoring import score_customers, train_and_promote
-from stakewatch.operators.merge import BY_DAY, BY_MONTH
-from stakewatch.sources.datasets import read_feed, read_requests
+from stakewatch.operators.partitions import BY_DAY, BY_MONTH
+from stakewatch.sources.datasets import read_events, read_feed, read_requests
 from stakewatch.sources.raw_csv import stream_raw_events
 from stakewatch.sources.replay import batches_by_key
 from stakewatch.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ JOBS = {
     "stream_drop_resends": (ingestion.drop_resends, stored(ingestion.NEW_EVENTS), "append"),
     "stream_daily_activity": (
         activity.track_daily_activity,
-        activity.live_daily_activity,
+        stored(activity.LIVE_DAILY_ACTIVITY),
         "overwrite_partitions",
     ),
     "stream_deposit_alerts": (
@@ -66,9 +67,9 @@ def reopened(warehouse):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, hostile_dir, name):
+def test_shuffled_batches_and_a_stop_change_nothing(spark, warehouse, hostile_dir, name):
     job, result, write = JOBS[name]
-    warehouse = stored_history(spark, hostile_dir)
+    medallion.store(warehouse, medallion.BRONZE, read_events(spark, hostile_dir), BY_MONTH)
     first, second, third = batches_by_key(read_feed(spark, hostile_dir), "delivery_id", 3)
     catch_up(warehouse, job, first)
     with stop_after(Warehouse, write):
