@@ -9,16 +9,19 @@ import pandas as pd
 import pytest
 
 from stakewatch.cli import available_queries
+from stakewatch.jobs.feature_store import FeatureTable
 from stakewatch.jobs.queries import published_features
-from stakewatch.ml import early_warning, metrics, queries, scoring, search, validation
+from stakewatch.ml import early_warning, metrics, proposals, queries, scoring, search, validation
 from stakewatch.ml.boosting import Settings, Trainer
 from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_fold, with_split
-from stakewatch.ml.tracking import TRIALS
+from stakewatch.ml.tracking import TRIALS, Trial
 from stakewatch.schemas import LABEL
 from stakewatch.sources.records import from_records
+from tests.comparing import assert_same_rows
 from tests.inventing import bet, event, events_frame
 from tests.judging import FEATURES, average_precision, lift, true_customers
+from tests.stopping import stop_after
 
 SMALL = Settings(n_estimators=3)
 
@@ -108,9 +111,20 @@ def test_the_first_trees_are_the_shorter_fit(labelled):
     assert scores(longer.first_trees(3), labelled) == expected
 
 
-def test_trials_cover_the_search_space():
-    families = search.draw_trials(100)
-    trials = pd.DataFrame({n: asdict(s) for family in families for n, s in family.items()}).T
+def proposed_trials(count, quality, **options) -> pd.DataFrame:
+    """The settings that a search tries, if ``quality`` gives each one's average precision."""
+    trials = []
+    while families := proposals.next_wave(trials, count, **options):
+        trials += [Trial(n, s, quality(s)) for family in families for n, s in family.items()]
+    return pd.DataFrame({trial.trial_id: asdict(trial.settings) for trial in trials}).T
+
+
+@pytest.mark.parametrize(
+    "quality",
+    [lambda s: 0.0, lambda s: s.passes * s.learning_rate, lambda s: s.n_estimators / s.max_depth],
+)
+def test_trials_cover_the_search_space(quality):
+    trials = proposed_trials(100, quality)
     assert list(trials.index) == list(range(1, 101))
     assert not trials.duplicated().any()
     assert set(trials.max_depth) == set(range(2, 9))
@@ -119,8 +133,37 @@ def test_trials_cover_the_search_space():
     assert trials.min_child_weight.between(0, 20).all()
     assert trials.n_estimators.between(50, 200).all()
     assert (trials.nunique() >= 5).all()
-    assert families == search.draw_trials(100)
-    assert [len(family) for family in search.draw_trials(3, family_size=1)] == [1, 1, 1]
+    assert trials.equals(proposed_trials(100, quality))
+    assert proposed_trials(3, quality, family_size=1).learning_rate.nunique() == 3
+
+
+def test_later_waves_close_in_on_what_works():
+    def miss(learning_rate):
+        return abs(math.log(learning_rate) + 2.5)
+
+    misses = proposed_trials(100, lambda s: -miss(s.learning_rate)).learning_rate.map(miss)
+    assert misses.tail(20).mean() < misses.head(40).mean() / 2
+    assert proposed_trials(100, lambda s: s.n_estimators).n_estimators.max() > 150
+
+
+def test_a_stopped_search_goes_on_from_its_last_wave(warehouse, features, monkeypatch):
+    monkeypatch.setattr(proposals, "FAMILIES_PER_WAVE", 1)
+    monkeypatch.setattr(proposals, "N_ESTIMATORS", (2, 4))
+    monkeypatch.setattr(proposals, "OPENING", SMALL)
+    table = FeatureTable(warehouse)
+    table.create(features.read(), "", {})
+
+    def run(run_id):
+        return search.search_and_promote(table, 4, family_size=2, run_id=run_id).collect()
+
+    with stop_after(search, "record_trials"):
+        run("stopped")
+    assert warehouse.read(TRIALS).count() == 2
+    with stop_after(search, "record_trials"):
+        run("stopped")
+    assert_same_rows(run("stopped"), run("unbroken"))
+    resumed, unbroken = (ModelRegistry(warehouse).load(version) for version in (1, 2))
+    assert scores(resumed, table.read()) == pytest.approx(scores(unbroken, table.read()))
 
 
 def test_a_search_promotes_the_model_of_its_best_trial(features, labelled):
