@@ -45,8 +45,8 @@ class FeatureTable:
 
     def create(self, rows: DataFrame, description: str, tags: Mapping[str, str]) -> None:
         """Drop any earlier table and store ``rows``. If they break the key, nothing changes."""
-        self.warehouse.replace(self.name, self._validated(rows), [_SHARD])
-        self.warehouse.describe(self.name, description, {"primary_key": self.key, **tags})
+        properties = {**tags, "primary_key": self.key}
+        self.warehouse.replace(self.name, self._validated(rows), [_SHARD], description, properties)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update ``rows`` by key. Returns the keys that changed, with a ``change_type``."""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stakewatch.functions.columns import named
-from stakewatch.operators.lineage import materialize
 from stakewatch.operators.partitions import KeyFilter, in_partitions, partitions_of
 from stakewatch.operators.repeat import repeat_rows
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
@@ -68,23 +67,20 @@ def apply_changes(
         warehouse.append(table, grouped_for_writing(new_rows, [partition]), [partition])
 
 
-def replace_rows(
-    warehouse: Warehouse, table: str, stored: DataFrame, wanted: DataFrame, partition: str
-) -> None:
-    """Swap ``stored``, a selection of the table's rows with all their copies, for ``wanted``.
+def changes_between(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The changes, keyed by whole rows, that turn ``stored`` into ``wanted``.
 
-    Only the difference between the two is applied. Partitions where they agree are not written,
-    so repeating the swap writes nothing.
+    ``stored`` is a selection of a table's rows with all their copies. Rows on which the two agree
+    need no change, so once the changes are applied, the same comparison finds none.
     """
     columns = stored.columns
-    action = f"CASE WHEN had = 0 THEN '{INSERT}' WHEN needs = 0 THEN '{DELETE}' ELSE '{UPSERT}' END"
+    action = f"CASE WHEN had = 0 THEN '{INSERT}' ELSE if(needs = 0, '{DELETE}', '{UPSERT}') END"
     differences = (
         stored.selectExpr("*", "true AS is_stored")
-        .unionByName(wanted.selectExpr("*", "false AS is_stored"))
+        .unionByName(wanted.selectExpr(*columns, "false AS is_stored"))
         .groupBy(*columns)
         .agg(*named(had="count_if(is_stored)", needs="count_if(NOT is_stored)"))
         .where("had != needs")
         .selectExpr(*columns, f"{action} AS action", "greatest(needs, 1) AS copies")
     )
-    changes = materialize(repeat_rows(differences, "copies"))
-    apply_changes(warehouse, table, changes, columns, partition)
+    return repeat_rows(differences, "copies")

@@ -29,18 +29,33 @@ def balance_breaks(events: DataFrame) -> DataFrame:
 
 
 def transaction_gaps(events: DataFrame) -> DataFrame:
-    """Runs of numbers missing between 1 and the highest transaction of each customer-day."""
-    numbers = distinct_transactions(events.where(f"{IS_MONEY_EVENT} AND date_transaction_id >= 1"))
+    """Runs of numbers missing between 1 and the highest transaction of each customer-day.
+
+    The numbers are folded into words of 64 bits before they are shuffled, and only the words that
+    account for too few numbers are unfolded again.
+    """
+    number = "date_transaction_id"
+    words = (
+        placed(events.where(f"{IS_MONEY_EVENT} AND {number} >= 1"))
+        .groupBy("customer_id", "day", *named(word=f"{number} div 64"))
+        .agg(*named(seen=f"bit_or(shiftleft(1L, {number} % 64))", highest=f"max({number})"))
+    )
+    before = "lag(highest, 1, 0) OVER (PARTITION BY customer_id, day ORDER BY word)"
+    numbers = "filter(sequence(int(word * 64), highest), n -> bit_get(seen, n % 64) = 1)"
+    steps = "inline(arrays_zip(array_prepend(numbers, before), numbers)) AS (previous, present)"
     return (
-        with_previous(numbers, ["customer_id", "day"], ["block"], ["date_transaction_id"])
+        words.select("*", *named(before=before))
+        .where("bit_count(seen) < highest - before")
+        .select("*", *named(numbers=numbers))
+        .selectExpr("customer_id", "day", steps)
+        .where("present - previous > 1")
         .selectExpr(
             "customer_id",
             "day",
-            "coalesce(previous.date_transaction_id, 0) + 1 AS first_missing",
-            "date_transaction_id - 1 AS last_missing",
+            "previous + 1 AS first_missing",
+            "present - 1 AS last_missing",
+            "present - previous - 1 AS missing",
         )
-        .where("first_missing <= last_missing")
-        .selectExpr("*", "last_missing - first_missing + 1 AS missing")
     )
 
 

@@ -1,13 +1,34 @@
 """A catalog database of Parquet tables under one storage folder."""
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stakewatch.sources import files
 
+_DEFINITIONS = "_definitions"
+
+
+class TableConflictError(ValueError):
+    """A write was refused because it would damage something else that lies in the table's place."""
+
+
+@dataclass(frozen=True)
+class _Definition:
+    """All that is needed to enter a table in a catalog."""
+
+    column_types: dict[str, str]
+    partition_by: list[str]
+    description: str = ""
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def holds(self, rows: DataFrame, partition_by: Sequence[str]) -> bool:
+        same_columns = set(self.column_types) == set(rows.columns)
+        return same_columns and self.partition_by == list(partition_by)
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -17,11 +38,17 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together to avoid small files. Big partitions are split."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 class Warehouse:
     """The tables of one deployment, readable in SQL as ``database.table``.
 
-    Table ``t`` lives in ``<root>/t``. The files outlast the catalog: a table that an earlier
-    session wrote is registered again on first use, so jobs resume without a lasting metastore.
+    Table ``t`` lives in ``<root>/t``, and its definition in ``<root>/_definitions/t.json``. A table
+    that an earlier session wrote is registered again on first use, so jobs resume without a
+    lasting metastore. A folder that has no definition is not ours, and is never written to.
     """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
@@ -45,13 +72,20 @@ class Warehouse:
         """A path inside the storage folder."""
         return "/".join([self.root, *parts])
 
+    def tables(self) -> list[str]:
+        """The names of all tables in the storage folder."""
+        stored = files.names_in(self.spark, self.path(_DEFINITIONS))
+        return sorted(name.removesuffix(".json") for name in stored)
+
     def use(self) -> None:
-        """Make this the session's current database, so that SQL may use bare table names."""
+        """Make this the session's current database, so that SQL finds every table by bare name."""
+        for table in self.tables():
+            self.read(table)
         self.spark.sql(f"USE {_identifier(self.database)}")
 
     def exists(self, table: str) -> bool:
-        """Whether the table is in the catalog, or was written by an earlier session."""
-        return self._is_registered(table) or files.exists(self.spark, self.path(table))
+        """Whether the storage folder holds the table."""
+        return files.exists(self.spark, self._definition_path(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's current content."""
@@ -59,25 +93,44 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         elif self.exists(table):
             self._register(table)
-            if any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table))):
-                self.spark.catalog.recoverPartitions(self.name(table))
         return self.spark.table(self.name(table))
 
-    def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create the table unless it exists. Rows already in its folder are kept."""
-        if self._is_registered(table):
-            return
-        files.make_folder(self.spark, self.path(table))
-        self._register(table, schema, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
+    def create(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty table with the columns of ``like``, unless just such a table exists."""
+        if self.exists(table):
+            if not self._definition(table).holds(like, partition_by):
+                raise TableConflictError(
+                    f"{self.name(table)} exists with other columns or partitions. "
+                    "Give this job a database and storage folder of its own."
+                )
+        elif self._is_registered(table):
+            raise TableConflictError(f"{self.name(table)} is stored outside {self.root}.")
+        else:
+            self._define(table, _Definition(dict(like.dtypes), list(partition_by)))
+        if not self._is_registered(table):
+            self._register(table)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the table's whole content and schema, and return it as read back."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        description: str = "",
+        properties: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Drop any earlier table, store ``rows`` in its place, and return them as read back."""
+        self._define(
+            table,
+            _Definition(dict(rows.dtypes), list(partition_by), description, dict(properties or {})),
+        )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        writer = grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
-        self.create(table, rows.schema, partition_by)
+        (
+            grouped_for_writing(rows, partition_by)
+            .write.partitionBy(*partition_by)
+            .option("partitionOverwriteMode", "static")
+            .parquet(self.path(table), mode="overwrite")
+        )
+        self._register(table)
         return self.spark.table(self.name(table))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -95,44 +148,50 @@ class Warehouse:
 
     def empty_partitions(self, table: str, column: str, values: Iterable[int]) -> None:
         """Take all rows out of the named partitions."""
-        fields = ", ".join(_identifier(c) for c in self.read(table).columns if c != column)
-        nothing = self.spark.createDataFrame([], self.read(table).schema)
+        others = ", ".join("NULL" for name in self.read(table).columns if name != column)
         for value in values:
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} PARTITION ({column} = {value}) "
-                f"SELECT {fields} FROM {{nothing}} WHERE false",
-                nothing=nothing,
+                f"SELECT {others} WHERE false"
             )
 
-    def describe(self, table: str, comment: str, properties: Mapping[str, str]) -> None:
-        """Record a description and properties in the catalog."""
-        pairs = {"comment": comment, **properties}
-        listed = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in pairs.items())
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({listed})")
+    def _definition_path(self, table: str) -> str:
+        return self.path(_DEFINITIONS, f"{table}.json")
+
+    def _definition(self, table: str) -> _Definition:
+        return _Definition(**json.loads(files.read_text(self.spark, self._definition_path(table))))
+
+    def _define(self, table: str, definition: _Definition) -> None:
+        folder = self.path(table)
+        if not self.exists(table) and files.names_in(self.spark, folder):
+            raise TableConflictError(f"{folder} holds files that are no table of this warehouse.")
+        files.make_folder(self.spark, folder)
+        files.write_text(self.spark, self._definition_path(table), json.dumps(asdict(definition)))
 
     def _is_registered(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
-    def _register(
-        self, table: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Enter the table's folder in the catalog. Without a schema, the files supply it."""
-        columns = f"({schema.toNullable().toDDL()})" if schema else ""
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    def _register(self, table: str) -> None:
+        stored = self._definition(table)
+        columns = ", ".join(f"{_identifier(n)} {kind}" for n, kind in stored.column_types.items())
+        clauses = ["USING parquet", "OPTIONS (partitionOverwriteMode 'dynamic')"]
+        if stored.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, stored.partition_by))})")
+        if stored.properties:
+            pairs = (f"{_text(key)} = {_text(value)}" for key, value in stored.properties.items())
+            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        if stored.description:
+            clauses.append(f"COMMENT {_text(stored.description)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {' '.join(clauses)} "
             f"LOCATION {_text(self.path(table))}"
         )
+        if stored.partition_by and files.names_in(self.spark, self.path(table)):
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def _insert(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool
     ) -> None:
-        self.create(table, rows.schema, partition_by)
+        self.create(table, rows, partition_by)
         columns = self.spark.table(self.name(table)).columns
         rows.selectExpr(*map(_identifier, columns)).write.insertInto(self.name(table), overwrite)
-
-
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together to avoid small files. Big partitions are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -41,5 +41,5 @@ def answer_requests(
             warehouse.append(ANSWERS, grouped_for_writing(fresh, [period]), [period])
 
     dated = with_period(requests, period, "requested_at").select("request_id", "customer_id", period)
-    warehouse.create(ANSWERS, answers(dated).schema, [period])
+    warehouse.create(ANSWERS, answers(dated), [period])
     return for_each_batch(warehouse, ANSWERS, dated, answer, every)

@@ -25,7 +25,7 @@ def ingest_files(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the rows of arriving CSV files to bronze. Spark's file sink loads each file once."""
-    warehouse.create(BRONZE, events.schema)
+    warehouse.create(BRONZE, events)
     writer = resumable_writer(warehouse, BRONZE, events, every)
     return writer.format("parquet").start(warehouse.path(BRONZE))
 
@@ -86,7 +86,7 @@ def drop_resends(
 
     period = period_of(known())
     dated = with_period(feed.selectExpr(*EVENT_COLUMNS), period)
-    warehouse.create(NEW_EVENTS, dated.schema, [period])
+    warehouse.create(NEW_EVENTS, dated, [period])
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as events:

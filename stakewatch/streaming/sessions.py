@@ -93,5 +93,5 @@ def track_sessions(
     bets = feed.where(f"{IS_BET} AND customer_id IS NOT NULL").select(
         "customer_id", "received_at", "wager_amount", "win_loss_amount"
     )
-    warehouse.create(SESSIONS, _joined_up(_fragments(bets, pause), pause).schema, [BY_DAY])
+    warehouse.create(SESSIONS, _joined_up(_fragments(bets, pause), pause), [BY_DAY])
     return for_each_batch(warehouse, SESSIONS, bets, add, every)

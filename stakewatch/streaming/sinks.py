@@ -21,7 +21,7 @@ def keep_current(
 ) -> StreamingQuery:
     """Start mirroring a streaming aggregation in a table, upserting the rows that change."""
     period = period_of(totals)
-    warehouse.create(table, totals.schema, [period])
+    warehouse.create(table, totals, [period])
 
     def write(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
@@ -58,14 +58,13 @@ def change_once(
 ) -> None:
     """Apply the upserts and deletes that ``plan_changes`` derives from the table's content.
 
-    They are written down before the table is touched, in place of the batch before. A repeated
-    batch applies them again instead of deriving new ones from a table that may already include it.
+    They go into the log ``<table>_changes`` before the table is touched. A repeated batch applies
+    them again instead of deriving new ones from a table that may already include it.
     """
-    spark, stored = warehouse.spark, warehouse.read(table)
-    pending = warehouse.path("changes", table)
-    marker = f"{pending}/_BATCH_{batch_id}"
-    if not files.exists(spark, marker):
-        plan_changes(stored).write.mode("overwrite").parquet(pending)
-        files.touch(spark, marker)
-    changes = spark.read.schema(f"{stored.schema.toDDL()}, action STRING").parquet(pending)
+    stored, log = warehouse.read(table), f"{table}_changes"
+    logged = warehouse.path("streams", log, f"{batch_id}.done")
+    if not files.exists(warehouse.spark, logged):
+        append_batch(warehouse, log, plan_changes(stored), batch_id)
+        files.write_text(warehouse.spark, logged)
+    changes = warehouse.read(log).where(f"{BATCH} = {batch_id}").drop(BATCH)
     apply_changes(warehouse, table, changes, keys, period_of(stored))

@@ -8,6 +8,12 @@ from stakewatch.session import build_session
 from stakewatch.sources.warehouse import Warehouse
 from tests import inventing
 
+# Keeps small inputs spread over many tasks and unbroadcast, as large ones would be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,13 +53,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Keep small inputs spread over many tasks and unbroadcast, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture

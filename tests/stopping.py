@@ -1,10 +1,12 @@
-"""Stopping a job part-way, as a crash would."""
+"""Stopping a job part-way, as a crash would, and coming back to its storage."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 
+from stakewatch.sources.warehouse import Warehouse
+
 
 class Stopped(RuntimeError):
     """The failure that a test injects."""
@@ -12,13 +14,19 @@ class Stopped(RuntimeError):
 
 @contextmanager
 def stop_after(owner: object, function: str) -> Iterator[None]:
-    """Expect the block to fail right after its first call of ``owner.function`` has done its work."""
+    """Expect the block to fail once its first call of ``owner.function`` has done its work."""
     original = getattr(owner, function)
 
     def work_then_fail(*args, **kwargs):
         original(*args, **kwargs)
         raise Stopped("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, function, work_then_fail)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same storage as a new session sees it, with none of its tables in the catalog."""
+    return Warehouse(warehouse.spark, f"{warehouse.database}_again", warehouse.root)

@@ -18,7 +18,7 @@ from stakewatch.streaming.runner import stream_feed, stream_requests
 from stakewatch.streaming.sinks import BATCH
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.inventing import FEED_START, as_line, bet, delivery, event, feed_frame
-from tests.stopping import stop_after
+from tests.stopping import reopened, stop_after
 
 DAY = 24 * 60
 
@@ -61,11 +61,6 @@ def catch_up(warehouse, job, *arrivals, read=stream_feed):
     job(warehouse, read(warehouse.spark, landing)).awaitTermination()
 
 
-def reopened(warehouse):
-    """The same storage as a new session sees it, with none of its tables in the catalog."""
-    return Warehouse(warehouse.spark, f"{warehouse.database}_again", warehouse.root)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_stop_change_nothing(spark, warehouse, hostile_dir, name):
     job, result, write = JOBS[name]

@@ -7,12 +7,12 @@ from stakewatch.jobs import dashboard, exploration, feature_store, medallion
 from stakewatch.jobs.feature_store import FeatureTable, PrimaryKeyError
 from stakewatch.plans.features import customer_features
 from stakewatch.schemas import EVENT_COLUMNS
-from stakewatch.sources import files
 from stakewatch.sources.datasets import read_events, read_lines
 from stakewatch.sources.raw_csv import write_exports
 from stakewatch.sources.records import from_records
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.inventing import as_line, bet, event
+from tests.stopping import reopened
 
 
 def keyed(spark, *rows):
@@ -64,10 +64,12 @@ def test_published_and_rejected_rows_make_up_all_features(spark, warehouse, host
         table.read().unionByName(rejects.drop("reason")).collect(),
         money_as_double(customer_features(events)).collect(),
     )
-    name = warehouse.name(table.name)
-    assert spark.catalog.getTable(name).description == feature_store.DESCRIPTION
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    assert (properties["primary_key"], properties["hasPII"]) == ("customer_id", "False")
+    for session in (warehouse, reopened(warehouse)):
+        session.read(table.name)
+        name = session.name(table.name)
+        assert spark.catalog.getTable(name).description == feature_store.DESCRIPTION
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        assert (properties["primary_key"], properties["hasPII"]) == ("customer_id", "False")
 
 
 def test_creating_a_feature_table_drops_the_earlier_one(spark, warehouse):
@@ -113,15 +115,3 @@ def test_dashboard_datasets_equal_the_reports(spark, warehouse, hostile_dir):
     assert listed.pop("dashboard_headline") == 1
     for table in listed:
         assert_matches_sql(warehouse.read(table), table.removeprefix("dashboard_"), hostile_dir)
-
-
-def test_scratch_space_lies_in_the_configured_shared_folder(spark):
-    assert files.scratch_folder(spark).startswith(files.shared_folder(spark))
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(files, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
-        files.shared_folder(spark)
