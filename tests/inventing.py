@@ -34,9 +34,8 @@ LARGEST_AMOUNT = "9999999999999999.99"
 
 def event(event_type, customer_id="a", date="2022-01-01", number=None, **fields) -> dict:
     """An event with the given fields, and null in all others."""
-    given = dict(
-        fields, event_type=event_type, customer_id=customer_id, date=date, date_transaction_id=number
-    )
+    key = {"customer_id": customer_id, "date": date, "date_transaction_id": number}
+    given = {**fields, **key, "event_type": event_type}
     return {
         name: Decimal(str(given[name]))
         if kind == schemas.MONEY and given.get(name) is not None
@@ -96,6 +95,7 @@ _ODD_LINES = [
     "#c1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,,",
     "c1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,,,surplus",
     ",,,,,,,,,,,,,",
+    "c1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,," * 2000,
     '"","","","2022-01-01","1","deposit","","","","","0","1","","1"',
     *(
         f"c2,,,2022-01-02,{number},bet,slots,{amount},win,1,5,6,,"
