@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, given as ``name="SQL expression"``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def restricted(condition: str, **aggregates: str) -> dict[str, str]:
+    """The named aggregate calls, each taken only over the rows that satisfy ``condition``."""
+    return {name: f"{call} FILTER (WHERE {condition})" for name, call in aggregates.items()}

@@ -12,23 +12,23 @@ MONEY_TOTAL = "DECIMAL(38,2)"
 
 def total(amount: str, where: str | None = None) -> str:
     """The sum of ``amount`` over the rows that satisfy ``where``; 0 without values."""
-    value = f"if({where}, {amount}, NULL)" if where else amount
-    return f"coalesce(sum({value}), 0)"
+    only = f" FILTER (WHERE {where})" if where else ""
+    return f"coalesce(sum({amount}){only}, 0)"
 
 
 def count_ratio(part: str, whole: str) -> str:
-    """``part / whole`` of two integers, rounded half away from zero to two decimals.
+    """``part / whole`` of two integers as a double, rounded half away from zero to two decimals.
 
     Null for a zero divisor. The quotient is cut after the third decimal, which alone decides the
     rounding, so 23/40 gives 0.58 although the nearest double lies below 0.575.
     """
-    return f"round((({part}) * 1000L div nullif({whole}, 0)) * 0.001, 2)"
+    return f"round(({part}) * 1000L div nullif({whole}, 0), -1) / 1000"
 
 
 def money_ratio(amount: str, divisor: str) -> str:
-    """Like :func:`count_ratio` for decimals, whose quotient may not fit a 64-bit integer."""
-    scaled = f"(({amount}) * 1000)"
-    return f"round(try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor}) * 0.001, 2)"
+    """Like :func:`count_ratio`, but all in decimals: the quotient may not fit 64 bits."""
+    divisible = f"({amount}) - try_mod({amount}, ({divisor}) * 0.001)"
+    return f"round(try_divide({divisible}, {divisor}), 2)"
 
 
 def money_as_double(frame: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class FeatureTable:
         self.warehouse.replace(self.name, self._validated(rows), [_SHARD], description, properties)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or update ``rows`` by key. Returns the keys that changed, with a ``change_type``."""
+        """Insert or update ``rows`` by key. Returns the changed keys with a ``change_type``."""
         fresh = self._validated(rows)
         whole_row = f"struct({', '.join(fresh.columns)})"
         stored = self.warehouse.read(self.name).selectExpr(self.key, f"{whole_row} AS stored")
@@ -114,7 +114,7 @@ def publish_from_tables(warehouse: Warehouse) -> FeatureTable:
 
 
 def set_aside_rejects(table: FeatureTable, events: DataFrame) -> DataFrame:
-    """Store the feature rows that were not published: repeat registrations, and those without id."""
+    """Store the unpublished feature rows: repeat registrations, and those without an id."""
     surplus = surplus_registrations(events).select("customer_id", *DEMOGRAPHICS)
     computed = [name for name in table.read().columns if name not in surplus.columns]
     reason = "if(customer_id IS NULL, 'null_key', 'duplicate_key') AS reason"

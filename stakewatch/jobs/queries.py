@@ -142,9 +142,9 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history's features, refresh the feed's customers, and tell what changed."""
-    table, feed = published_features(spark, data_dir), read_feed(spark, data_dir)
-    earlier = incremental.events_of_customers(read_events(spark, data_dir), feed)
-    changes = incremental.recompute_features(table.warehouse, merged_events(earlier, feed))
+    table = published_features(spark, data_dir)
+    history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
+    changes = incremental.merge_into_features(table.warehouse, history, feed)
     return table.read().join(changes, "customer_id", "left").fillna("unchanged", ["change_type"])
 
 

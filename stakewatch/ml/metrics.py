@@ -54,7 +54,7 @@ def average_precision(scored: DataFrame, by: Sequence[str] = (), score: str = "s
 def intervention_thresholds(
     scored: DataFrame, by: Sequence[str] = (), target_percents: Sequence[int] = (50, 80, 95)
 ) -> DataFrame:
-    """For each recall target, the highest threshold that meets it and the contacts that it takes."""
+    """For each recall target, the highest threshold that meets it and the contacts it takes."""
     targets = f"explode(array({', '.join(map(str, target_percents))})) AS target_recall_pct"
     return (
         _steps(scored, by, "score")

@@ -31,7 +31,8 @@ def best_trials(trials: DataFrame, labelled: DataFrame) -> DataFrame:
     Penalties are shown cut to whole numbers, which is how those models applied them. The windows
     see one row per trial.
     """
-    place = "row_number() OVER (PARTITION BY search_id ORDER BY round(avg_precision, 9) DESC, trial_id)"
+    by_quality = "ORDER BY round(avg_precision, 9) DESC, trial_id"
+    place = f"row_number() OVER (PARTITION BY search_id {by_quality})"
     by_age = "(ORDER BY started_at, search_id)"
     whole = {name: f"{name} - {name} % 1" for name in ("gamma", "reg_alpha", "reg_lambda")}
     return (

@@ -1,7 +1,8 @@
-"""The modelling jobs, ready to run on a data folder. What they store goes to a scratch warehouse."""
+"""The modelling jobs, ready to run on a data folder. They store to a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.jobs.incremental import merge_into_features
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml import (
     baseline,
@@ -19,7 +20,7 @@ from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_split
 from stakewatch.operators.lineage import checkpoint
 from stakewatch.plans.customers import labelled_customers
 from stakewatch.plans.features import labelled_features
-from stakewatch.sources.datasets import read_events, read_trial_scores, read_trials
+from stakewatch.sources.datasets import read_events, read_feed, read_trial_scores, read_trials
 from stakewatch.sources.warehouse import Warehouse
 
 
@@ -69,6 +70,16 @@ def predicted_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_batch_scoring(spark, data_dir).where("prediction = 1").drop("risk_score")
 
 
+def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the feed's deliveries move onto or off the high-risk list."""
+    features = published_features(spark, data_dir)
+    scoring.train_and_promote(features)
+    scoring.refresh_predictions(features)
+    history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
+    merge_into_features(features.warehouse, history, feed)
+    return scoring.rescore(features)
+
+
 def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict later flags from what was known before the cut-off day."""
     return early_warning.early_warning_scores(read_events(spark, data_dir))

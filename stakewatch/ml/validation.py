@@ -27,7 +27,9 @@ def split_and_score(
     return model.score(customers).select("customer_id", label, "split", "risk_score")
 
 
-def holdout(warehouse: Warehouse, labelled: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def holdout(
+    warehouse: Warehouse, labelled: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Return :func:`split_and_score`, having recorded its settings and held-out quality."""
     scored = split_and_score(labelled, settings=settings)
     quality = average_precision(scored.where(IS_TEST), score="risk_score").first().avg_precision
@@ -38,7 +40,7 @@ def holdout(warehouse: Warehouse, labelled: DataFrame, settings: Settings = Sett
 def cross_validate(
     warehouse: Warehouse, labelled: DataFrame, folds: int = 3, settings: Settings = Settings()
 ) -> DataFrame:
-    """Score each customer with a model fitted on the other folds. Each fold is recorded as a trial."""
+    """Score each customer with a model of the other folds. Each fold is recorded as a trial."""
     customers = checkpoint(with_fold(labelled, folds))
 
     def score_fold(fold: int) -> DataFrame:

@@ -27,8 +27,8 @@ _SAMPLE_ROWS_PER_CELL = 64
 # Ship this module's task code with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A cell's number, or a cut (axis, threshold, tree below, tree above). Broadcast values are unpickled
-# by class name, so the tree is made of built-in types only.
+# A cell's number, or a cut (axis, threshold, tree below, tree above). Broadcast values are
+# unpickled by class name, so the tree is made of built-in types only.
 _Tree = int | tuple
 
 
@@ -91,6 +91,14 @@ def _sent_to_cells(points: DataFrame, tree: Broadcast) -> DataFrame:
     return points.mapInPandas(route, f"{points.schema.toNullable().toDDL()}, cell BIGINT")
 
 
+def _own_strip(strips: str) -> str:
+    return f"pmod(xxhash64(id), {strips})"
+
+
+def _every_strip(strips: str) -> str:
+    return f"explode(sequence(0, {strips} - 1))"
+
+
 def _search_cells(probes: DataFrame, candidates: DataFrame, k: int, cell_rows: int) -> DataFrame:
     """The ``k`` nearest candidates of each probe in each tile of its cell.
 
@@ -120,11 +128,11 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, k: int, cell_rows: i
     # One row per cell, and there are fewer cells than SAMPLE_ROWS.
     grid = F.broadcast(strips(probes, "height").join(strips(candidates, "width"), "cell"))
     tile = ("cell", "y", "x")
-    probe_tiles = probes.join(grid, "cell").selectExpr(
-        "cell", "id", "vector", "pmod(xxhash64(id), height) AS y", "explode(sequence(0, width - 1)) AS x"
+    probe_tiles = probes.join(grid, "cell").select(
+        "cell", "id", "vector", *named(y=_own_strip("height"), x=_every_strip("width"))
     )
-    candidate_tiles = candidates.join(grid, "cell").selectExpr(
-        "cell", "id", "vector", "explode(sequence(0, height - 1)) AS y", "pmod(xxhash64(id), width) AS x"
+    candidate_tiles = candidates.join(grid, "cell").select(
+        "cell", "id", "vector", *named(y=_every_strip("height"), x=_own_strip("width"))
     )
     tiles = probe_tiles.groupBy(*tile).cogroup(candidate_tiles.groupBy(*tile))
     return tiles.applyInPandas(nearest, "id STRING, neighbour STRING, distance DOUBLE")

@@ -75,8 +75,8 @@ class KeyFilter:
 
     def inside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key the batch holds."""
-        named = in_partitions(table, self._partition, self.partitions)
-        return DataFrame.unionByName(*self._joined(named, rows_in))
+        searched = in_partitions(table, self._partition, self.partitions)
+        return DataFrame.unionByName(*self._joined(searched, rows_in))
 
     def outside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key the batch does not hold."""
@@ -89,12 +89,13 @@ class KeyFilter:
     def _joined(self, table: DataFrame, join: Callable) -> tuple[DataFrame, DataFrame]:
         heavy = _is_among(self._partition, self._heavy)
         light = f"NOT {heavy}"
+        few, many = (self._batch.where(part).selectExpr(*self._keys) for part in (light, heavy))
         return (
-            join(table.where(light), F.broadcast(self._batch.where(light)), self._keys),
-            join(table.where(heavy), self._batch.where(heavy), self._keys),
+            join(table.where(light), F.broadcast(few), self._keys),
+            join(table.where(heavy), many.distinct(), self._keys),
         )
 
 
 def keys_of(events: DataFrame, keys: Sequence[str], period: str) -> KeyFilter:
-    """The distinct ``keys`` of some events, ``date`` among them, for tables with that ``period``."""
+    """The distinct ``keys`` of some events, ``date`` among them, for tables of that period."""
     return KeyFilter(with_period(events.selectExpr(*keys).distinct(), period), keys, period)

@@ -75,7 +75,7 @@ def wager_spike_days(
 
 
 def loss_chasing(events: DataFrame) -> DataFrame:
-    """How often each customer raises the stake after a lost bet, and after any other, within a day."""
+    """How often each customer raises the stake within a day, after a lost bet and after others."""
     bets = with_previous(_settled_bets(events), ["customer_id", "day"], ["block"], _BET_ORDER)
     lost, raised = "previous.win_loss_amount < 0", "wager_amount > previous.wager_amount"
     return (

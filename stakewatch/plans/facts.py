@@ -42,6 +42,8 @@ def event_facts(events: DataFrame) -> DataFrame:
 
 
 def roll_up(facts: DataFrame, *keys: str | Column) -> DataFrame:
-    """Combine facts to one per key, without nulls in the measures. Unused ones are optimised away."""
+    """Combine facts to one per key. No measure is null, and unused ones are optimised away."""
     marks = {name: f"any({name} IS TRUE)" for name in _MARKS}
-    return facts.groupBy(*keys).agg(*named(**marks, **{name: total(name) for name in _AMOUNTS}))
+    # Without the filter, a decimal sum would be rewritten for every null as well.
+    amounts = {name: total(name, where=f"{name} IS NOT NULL") for name in _AMOUNTS}
+    return facts.groupBy(*keys).agg(*named(**marks, **amounts))

@@ -10,7 +10,7 @@ more than they measure, and are kept because models and reports depend on them:
 
 from pyspark.sql import DataFrame
 
-from stakewatch.functions.columns import named
+from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import IS_REGISTRATION, IS_SPORTS_BET
 from stakewatch.functions.money import MONEY_TOTAL, count_ratio, money_as_double, money_ratio
@@ -58,7 +58,6 @@ GAME_MIX_FEATURES = (
     "casino_pct_of_wagers",
 )
 _COMPUTED_FEATURES = (*ACTIVITY_FEATURES, *SPORTS_FEATURES, *GAME_MIX_FEATURES)
-_DATE_FEATURES = ("registration_date", "last_active_date")
 _GOLD_MONEY = ("total_wagered", "winnings_losses", "total_deposit_amt", "total_withdrawal_amt")
 
 # Totals over gold rows, each of which stands for ``copies`` equal rows.
@@ -81,12 +80,13 @@ _ACTIVITY_TOTALS = {
 }
 
 # Totals over events. All are null for a customer without sports bets.
-_SPORTS_TOTALS = {
-    "sports_num_bets": f"sum(if({IS_SPORTS_BET}, int(wager_amount IS NOT NULL), NULL))",
-    "sports_total_wagered": f"sum(if({IS_SPORTS_BET}, wager_amount, NULL))",
-    "sports_total_win_loss_amt": f"sum(if({IS_SPORTS_BET}, win_loss_amount, NULL))",
-    "sports_wins": f"sum(if({IS_SPORTS_BET}, int(win_loss <=> 'win'), NULL))",
-}
+_SPORTS_TOTALS = restricted(
+    IS_SPORTS_BET,
+    sports_num_bets="sum(int(wager_amount IS NOT NULL))",
+    sports_total_wagered="sum(wager_amount)",
+    sports_total_win_loss_amt="sum(win_loss_amount)",
+    sports_wins="sum(int(win_loss <=> 'win'))",
+)
 
 # Totals over the rows of ``_days_with_sports``.
 _TOTALS = {**_ACTIVITY_TOTALS, **{name: f"sum({name})" for name in _SPORTS_TOTALS}}
@@ -116,14 +116,9 @@ _DERIVED = {
 }
 
 
-def _features(names: tuple[str, ...], zero_if_null: bool = False) -> list[str]:
+def _features(names: tuple[str, ...]) -> list[str]:
     """Select expressions for the named features, over a frame of totals."""
-    selected = []
-    for name in names:
-        value = _DERIVED.get(name, name)
-        filled = zero_if_null and name not in _DATE_FEATURES
-        selected.append(f"coalesce({value}, 0) AS {name}" if filled else f"{value} AS {name}")
-    return selected
+    return [f"{_DERIVED.get(name, name)} AS {name}" for name in names]
 
 
 def _days_with_sports(events: DataFrame, dedupe_flags: bool = False) -> DataFrame:
@@ -140,11 +135,10 @@ def _sports_totals(bets: DataFrame) -> DataFrame:
     return bets.where(IS_SPORTS_BET).groupBy("customer_id").agg(*named(**_SPORTS_TOTALS))
 
 
-def _feature_rows(with_totals: DataFrame, casino_from_zero: bool = False) -> DataFrame:
+def _all_features(totals: DataFrame, casino_from_zero: bool = False) -> DataFrame:
     if casino_from_zero:
-        with_totals = with_totals.fillna(0, ["sports_num_bets", "sports_total_wagered"])
-    computed = _features(_COMPUTED_FEATURES, zero_if_null=True)
-    return with_totals.selectExpr("customer_id", *DEMOGRAPHICS, *computed)
+        totals = totals.fillna(0, ["sports_num_bets", "sports_total_wagered"])
+    return totals.selectExpr("customer_id", *_features(_COMPUTED_FEATURES))
 
 
 def customer_activity(events: DataFrame) -> DataFrame:
@@ -168,14 +162,14 @@ def customer_features(
     casino play, which is otherwise unknown and shown as 0.
     """
     registrations = events.where(IS_REGISTRATION).select("customer_id", *DEMOGRAPHICS)
-    totals = _customer_totals(events, dedupe_flags)
-    return _feature_rows(lookup_join(registrations, totals, ["customer_id"]), casino_from_zero)
+    computed = _all_features(_customer_totals(events, dedupe_flags), casino_from_zero)
+    return lookup_join(registrations, computed, ["customer_id"]).fillna(0)
 
 
 def keyed_features(events: DataFrame) -> DataFrame:
     """:func:`customer_features` with one row per customer, that of the first registration."""
-    totals = _customer_totals(events)
-    return _feature_rows(first_registrations(events).join(totals, "customer_id", "left"))
+    customers = first_registrations(events).select("customer_id", *DEMOGRAPHICS)
+    return customers.join(_all_features(_customer_totals(events)), "customer_id", "left").fillna(0)
 
 
 def compute_features(
@@ -193,14 +187,15 @@ def compute_features(
     activity = days.groupBy("customer_id").agg(*named(**_ACTIVITY_TOTALS))
     totals = activity.join(_sports_totals(bets), "customer_id", "left")
     customers = registrations.select("customer_id", *DEMOGRAPHICS)
-    return _feature_rows(lookup_join(customers, totals, ["customer_id"]), casino_from_zero)
+    computed = _all_features(totals, casino_from_zero)
+    return lookup_join(customers, computed, ["customer_id"]).fillna(0)
 
 
 def with_model_features(customers: DataFrame, events: DataFrame) -> DataFrame:
     """Add the model's features, as doubles, to a frame with one row per customer."""
-    joined = customers.join(_customer_totals(events), "customer_id", "left")
-    features = _features(MODEL_FEATURES, zero_if_null=True)
-    return money_as_double(joined.selectExpr(*customers.columns, *features))
+    computed = _customer_totals(events).selectExpr("customer_id", *_features(MODEL_FEATURES))
+    joined = customers.join(computed, "customer_id", "left")
+    return money_as_double(joined).fillna(0, MODEL_FEATURES)
 
 
 def labelled_features(events: DataFrame) -> DataFrame:
@@ -226,7 +221,8 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     active_days = (
         _days_with_sports(events).selectExpr("*", f"{readable_day()} AS day").dropna(subset="day")
     )
-    before = "PARTITION BY customer_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    by_day = "PARTITION BY customer_id ORDER BY day"
+    before = f"{by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     combine = {"registration_date": "min", "last_active_date": "max"}
     running = {name: f"{combine.get(name, 'sum')}({name}) OVER ({before})" for name in _TOTALS}
     snapshots = (
@@ -235,6 +231,7 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
         .agg(*named(**_TOTALS, asked="any(asked)"))
         .select("customer_id", "day", "asked", *named(**running))
         .where("asked")
-        .selectExpr("customer_id", "day", *_features(MODEL_FEATURES, zero_if_null=True))
+        .selectExpr("customer_id", "day", *_features(MODEL_FEATURES))
+        .fillna(0)
     )
     return lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")

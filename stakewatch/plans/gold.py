@@ -8,29 +8,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stakewatch.functions.columns import named
+from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.events import IS_ACTIVITY, IS_BET, IS_DEPOSIT, IS_FLAG, IS_WITHDRAWAL
 from stakewatch.functions.money import money_ratio
 from stakewatch.operators.repeat import repeat_rows
 
 DAY_KEY = ("customer_id", "date")
 
-_BET_TOTALS = {
-    "num_bets": f"count(if({IS_BET}, date_transaction_id, NULL))",
-    "num_wagers": f"count(if({IS_BET}, wager_amount, NULL))",
-    "total_wagered": f"sum(if({IS_BET}, wager_amount, NULL))",
-    "min_wager": f"min(if({IS_BET}, wager_amount, NULL))",
-    "max_wager": f"max(if({IS_BET}, wager_amount, NULL))",
-    "winnings_losses": f"sum(if({IS_BET}, win_loss_amount, NULL))",
-}
-_DEPOSIT_TOTALS = {
-    "num_deposits": f"count_if({IS_DEPOSIT})",
-    "total_deposit_amt": f"sum(if({IS_DEPOSIT}, deposit_amount, NULL))",
-}
-_WITHDRAWAL_TOTALS = {
-    "num_withdrawals": f"count_if({IS_WITHDRAWAL})",
-    "total_withdrawal_amt": f"sum(if({IS_WITHDRAWAL}, withdrawal_amount, NULL))",
-}
+_BET_TOTALS = restricted(
+    IS_BET,
+    num_bets="count(date_transaction_id)",
+    num_wagers="count(wager_amount)",
+    total_wagered="sum(wager_amount)",
+    min_wager="min(wager_amount)",
+    max_wager="max(wager_amount)",
+    winnings_losses="sum(win_loss_amount)",
+)
+_DEPOSIT_TOTALS = restricted(
+    IS_DEPOSIT, num_deposits="count(*)", total_deposit_amt="sum(deposit_amount)"
+)
+_WITHDRAWAL_TOTALS = restricted(
+    IS_WITHDRAWAL, num_withdrawals="count(*)", total_withdrawal_amt="sum(withdrawal_amount)"
+)
 DAY_TOTALS = {
     **_BET_TOTALS,
     **_DEPOSIT_TOTALS,

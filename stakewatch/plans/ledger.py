@@ -62,13 +62,16 @@ def transaction_gaps(events: DataFrame) -> DataFrame:
 def month_end_balances(events: DataFrame) -> DataFrame:
     """Every account's balance at the end of each month in which the site had transactions.
 
-    An idle account carries its last balance forward.
+    An idle account carries its last balance forward. Spark applies the rank limit before the
+    shuffle, so each task passes on one row per account and month.
     """
-    entries = placed(events.where(f"{IS_MONEY_EVENT} AND ending_balance IS NOT NULL"), "ending_balance")
+    from_last = """row_number() OVER (PARTITION BY customer_id, active_month
+        ORDER BY day DESC, date_transaction_id DESC, ending_balance DESC)"""
     closings = checkpoint(
-        entries.groupBy("customer_id", *named(active_month=month_of())).agg(
-            *named(closing="max(struct(day, date_transaction_id, ending_balance))")
-        )
+        placed(events.where(f"{IS_MONEY_EVENT} AND ending_balance IS NOT NULL"), "ending_balance")
+        .select("*", *named(active_month=month_of()))
+        .select("*", *named(from_last=from_last))
+        .where("from_last = 1")
     )
     # One array of report months, whose length the calendar bounds.
     months = closings.agg(F.expr("sort_array(collect_set(active_month))")).scalar()
@@ -81,7 +84,7 @@ def month_end_balances(events: DataFrame) -> DataFrame:
         .selectExpr(
             "customer_id",
             f"explode(slice(months, {start}, {end} - {start})) AS month",
-            "closing.ending_balance AS balance",
-            "closing.day AS last_day",
+            "ending_balance AS balance",
+            "day AS last_day",
         )
     )

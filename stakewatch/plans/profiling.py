@@ -35,7 +35,7 @@ def feature_contrast(labelled: DataFrame, features: Sequence[str] = MODEL_FEATUR
 def feature_correlations(
     labelled: DataFrame, columns: Sequence[str] = (*MODEL_FEATURES, LABEL)
 ) -> DataFrame:
-    """Pearson's coefficient for each two of ``columns``, in one pass. Null if either is constant."""
+    """Pearson's coefficient of each two ``columns``, in one pass. Null if either is constant."""
     pairs = list(combinations(sorted(columns), 2))
     stacked = ", ".join(f"{n}, double({a}), double({b})" for n, (a, b) in enumerate(pairs))
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"

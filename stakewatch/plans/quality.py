@@ -69,7 +69,7 @@ def key_violations(rows: DataFrame, keys: Sequence[str], details: Sequence[str]
     from conflicting ones.
     """
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    violation = f"CASE WHEN {has_null} THEN 'null_key' WHEN sum(copies) > 1 THEN 'duplicate_key' END"
+    violation = f"if({has_null}, 'null_key', if(sum(copies) > 1, 'duplicate_key', NULL))"
     return (
         rows.groupBy(*keys, *details)
         .agg(*named(copies="count(*)"))

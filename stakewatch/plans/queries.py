@@ -177,6 +177,11 @@ def time_to_first_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.time_to_first_flag(_facts(spark, data_dir))
 
 
+def deposit_limit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a monthly deposit limit would have stopped, for several candidate limits."""
+    return risk.deposit_limit_impact(_facts(spark, data_dir))
+
+
 def rolling_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's stakes, losses and deposits over the trailing 7 and 30 days."""
     return behaviour.rolling_exposure(_facts(spark, data_dir))

@@ -1,4 +1,6 @@
-"""Reports on who loses most, who gets flagged, and when."""
+"""Reports on who loses most, who gets flagged and when, and what limits would change."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,3 +135,37 @@ def time_to_first_flag(facts: DataFrame) -> DataFrame:
         .select("duration_days", *named(at_risk=at_risk), "flagged", "censored")
         .withColumn("survival", survival)
     )
+
+
+def deposit_limit_impact(
+    facts: DataFrame, limits: Sequence[int] = (100, 250, 500, 1000, 2500)
+) -> DataFrame:
+    """For each candidate monthly deposit limit, who exceeded it, how often and by how much.
+
+    ``flagged_reach`` and ``unflagged_reach`` are the shares of flagged and of unflagged depositors
+    whom the limit would have stopped at least once. A good limit sets the two far apart.
+    """
+    relevant = facts.where("(deposited != 0 OR flagged) AND customer_id IS NOT NULL")
+    over = "month IS NOT NULL AND deposited > monthly_limit"
+    depositors = (
+        roll_up(relevant, "customer_id", *named(month=month_of()))
+        .withColumn("monthly_limit", F.explode(F.lit(list(limits))))
+        .groupBy("customer_id", "monthly_limit")
+        .agg(
+            *named(
+                deposits="any(month IS NOT NULL AND deposited > 0)",
+                flagged="any(flagged)",
+                months_over=f"count_if({over})",
+                excess=total("deposited - monthly_limit", where=over),
+            )
+        )
+        .where("deposits")
+    )
+    figures = named(
+        customers_over="count_if(months_over > 0)",
+        months_over="sum(months_over)",
+        excess_deposits="sum(excess)",
+        flagged_reach="avg(int(months_over > 0)) FILTER (WHERE flagged)",
+        unflagged_reach="avg(int(months_over > 0)) FILTER (WHERE NOT flagged)",
+    )
+    return money_as_double(depositors.groupBy("monthly_limit").agg(*figures))

@@ -40,6 +40,7 @@ def answer_requests(
             fresh = answers(unseen(asked, warehouse.read(ANSWERS), ["request_id"]))
             warehouse.append(ANSWERS, grouped_for_writing(fresh, [period]), [period])
 
-    dated = with_period(requests, period, "requested_at").select("request_id", "customer_id", period)
+    columns = ("request_id", "customer_id", period)
+    dated = with_period(requests, period, "requested_at").select(*columns)
     warehouse.create(ANSWERS, answers(dated), [period])
     return for_each_batch(warehouse, ANSWERS, dated, answer, every)

@@ -1,5 +1,7 @@
 """Catching bets placed soon after a customer was flagged as high risk."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,17 +50,19 @@ def watch_flagged_customers(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None, hours: int = 24
 ) -> StreamingQuery:
     """Append each pair of a flag and a bet within ``hours`` after it, whichever is read first."""
-    reach = -(-hours // 24)
+    reach = math.ceil(hours / 24)
+    shifts = f"explode(sequence(-{reach}, {reach})) AS shift"
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             append_batch(warehouse, WATCHED, batch, batch_id, [BY_DAY])
-            around = batch.selectExpr("received_at", f"explode(sequence(-{reach}, {reach})) AS shift")
+            around = batch.selectExpr("received_at", shifts)
             days = with_period(around, BY_DAY, "CAST(received_at AS DATE) + shift")
             nearby = in_partitions(warehouse.read(WATCHED), BY_DAY, partitions_of(days, BY_DAY))
             earlier, new = (nearby.where(f"{BATCH} {op} {batch_id}") for op in ("<", "="))
-            pairs = bets_after_flags(new, nearby, hours).union(bets_after_flags(earlier, new, hours))
-            append_batch(warehouse, BETS_AFTER_FLAG, pairs, batch_id)
+            of_new_flags = bets_after_flags(new, nearby, hours)
+            of_earlier_flags = bets_after_flags(earlier, new, hours)
+            append_batch(warehouse, BETS_AFTER_FLAG, of_new_flags.union(of_earlier_flags), batch_id)
 
     watched = feed.where(f"({IS_FLAG} OR {IS_BET}) AND customer_id IS NOT NULL").select(
         "delivery_id", "received_at", "customer_id", "event_type", "game_type", "wager_amount"

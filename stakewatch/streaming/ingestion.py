@@ -12,7 +12,7 @@ from stakewatch.jobs.medallion import BRONZE
 from stakewatch.operators.lineage import cached
 from stakewatch.operators.partitions import period_of, with_period
 from stakewatch.plans import silver
-from stakewatch.schemas import EVENT_COLUMNS, MONEY
+from stakewatch.schemas import EVENT_COLUMNS, EVENT_KEY, MONEY
 from stakewatch.session import concurrently
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 from stakewatch.streaming.runner import for_each_batch, resumable_writer
@@ -90,7 +90,7 @@ def drop_resends(
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as events:
-            fresh = unseen(events, known().unionByName(warehouse.read(NEW_EVENTS)), EVENT_COLUMNS)
+            fresh = unseen(events, known().unionByName(warehouse.read(NEW_EVENTS)), EVENT_KEY)
             warehouse.append(NEW_EVENTS, grouped_for_writing(fresh, [period]), [period])
 
     return for_each_batch(warehouse, NEW_EVENTS, dated, pass_on, every)

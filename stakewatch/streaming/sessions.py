@@ -15,6 +15,7 @@ from stakewatch.streaming.runner import for_each_batch
 from stakewatch.streaming.sinks import change_once
 
 SESSIONS = "play_sessions"
+SESSION_KEY = ("customer_id", "session_start")
 
 
 def _fragments(bets: DataFrame, pause: str) -> DataFrame:
@@ -88,7 +89,7 @@ def track_sessions(
                 merged = _joined_up(nearby.drop(BY_DAY).unionByName(fragments), pause)
                 return as_changes(nearby, DELETE).unionByName(as_changes(merged, UPSERT))
 
-            change_once(warehouse, SESSIONS, batch_id, ["customer_id", "session_start"], plan_changes)
+            change_once(warehouse, SESSIONS, batch_id, SESSION_KEY, plan_changes)
 
     bets = feed.where(f"{IS_BET} AND customer_id IS NOT NULL").select(
         "customer_id", "received_at", "wager_amount", "win_loss_amount"

@@ -44,9 +44,12 @@ def append_batch(
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cached, distinct ``rows`` whose key is not in ``seen``, a far larger table by period."""
-    repeats = KeyFilter(rows, keys, period_of(seen)).inside(seen)
-    return rows_not_in(rows, repeats.selectExpr(*keys).distinct(), keys)
+    """The cached, distinct ``rows`` that are not in ``seen``, a far larger table by period.
+
+    The table is searched by ``keys``. Only the rows found are compared in all columns of ``rows``.
+    """
+    found = KeyFilter(rows, keys, period_of(seen)).inside(seen)
+    return rows_not_in(rows, found.selectExpr(*rows.columns).distinct(), rows.columns)
 
 
 def change_once(

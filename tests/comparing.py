@@ -1,7 +1,9 @@
-"""Comparing a Spark result with a DuckDB one, as multisets of typed rows."""
+"""Comparing a Spark result with a DuckDB one, as multisets of typed rows, and reading its plan."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data folder's tables as views."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 
 
@@ -39,7 +41,7 @@ def _same(a, b) -> bool:
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order; doubles to eleven digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
@@ -54,3 +56,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         columns = [(c, _SPARK_TYPE_NAMES.get(t, t)) for c, t in zip(expected.columns, types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``frame.explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()

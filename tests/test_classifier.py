@@ -17,6 +17,7 @@ from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_fold, with_split
 from stakewatch.ml.tracking import TRIALS, Trial
 from stakewatch.schemas import LABEL
+from stakewatch.sources.datasets import read_feed
 from stakewatch.sources.records import from_records
 from tests.comparing import assert_same_rows
 from tests.inventing import bet, event, events_frame
@@ -78,10 +79,8 @@ def test_held_out_labels_do_not_reach_the_model(labelled):
     flipped = with_split(labelled).selectExpr(
         "customer_id", *FEATURES, f"if({IS_TEST}, 1 - {LABEL}, {LABEL}) AS {LABEL}"
     )
-    honest, tampered = (
-        dict(validation.split_and_score(rows, settings=SMALL)["customer_id", "risk_score"].collect())
-        for rows in (labelled, flipped)
-    )
+    scored = (validation.split_and_score(rows, settings=SMALL) for rows in (labelled, flipped))
+    honest, tampered = (dict(rows["customer_id", "risk_score"].collect()) for rows in scored)
     assert tampered == pytest.approx(honest)
 
 
@@ -97,7 +96,9 @@ def test_cross_validation_scores_each_fold_from_the_others(warehouse, labelled):
     assert scored[scored.fold == 0].risk_score.to_dict() == pytest.approx(alone)
 
 
-@pytest.mark.parametrize(("rows", "predicted"), [(f"{LABEL} = 0", 0), (f"{LABEL} = 1", 1), ("false", 0)])
+@pytest.mark.parametrize(
+    ("rows", "predicted"), [(f"{LABEL} = 0", 0), (f"{LABEL} = 1", 1), ("false", 0)]
+)
 def test_one_class_or_none_gives_a_constant_score(labelled, rows, predicted):
     (score,) = set(scores(Trainer(labelled.where(rows)).fit(), labelled).values())
     assert (score > 0.5) == predicted
@@ -105,7 +106,8 @@ def test_one_class_or_none_gives_a_constant_score(labelled, rows, predicted):
 
 def test_the_first_trees_are_the_shorter_fit(labelled):
     trainer = Trainer(labelled)
-    longer, expected = trainer.fit(replace(SMALL, n_estimators=6)), scores(trainer.fit(SMALL), labelled)
+    longer = trainer.fit(replace(SMALL, n_estimators=6))
+    expected = scores(trainer.fit(SMALL), labelled)
     assert scores(longer, labelled) != expected
     assert scores(longer, labelled, trees=3) == expected
     assert scores(longer.first_trees(3), labelled) == expected
@@ -172,7 +174,8 @@ def test_a_search_promotes_the_model_of_its_best_trial(features, labelled):
     assert list(ranked.is_best) == [True, False, False, False]
     held_out = with_split(labelled).where(IS_TEST).select("customer_id", LABEL)
     test = scoring.score_customers(features, held_out).toPandas()
-    assert average_precision(test[LABEL], test.risk_score) == pytest.approx(trials.avg_precision.max())
+    best = trials.avg_precision.max()
+    assert average_precision(test[LABEL], test.risk_score) == pytest.approx(best)
     assert lift(test[LABEL], test.risk_score) >= 2
 
 
@@ -185,8 +188,8 @@ def test_the_registry_keeps_one_production_version(warehouse, labelled):
     def stages():
         return dict(registry.versions().select("version", "stage").collect())
 
-    versions = [registry.register(m, run) for m, run in ((first, "a"), (second, "b"), (second, "b"))]
-    assert versions == [1, 2, 2]
+    runs = ((first, "a"), (second, "b"), (second, "b"))
+    assert [registry.register(model, run) for model, run in runs] == [1, 2, 2]
     assert stages() == {1: "Archived", 2: "Production"}
     assert registry.load().features == FEATURES[:2]
     registry.promote(1)
@@ -212,6 +215,36 @@ def test_the_predicted_list_is_rich_in_flagged_customers(spark, sample_dir):
     assert listed.mean() >= 2 * labels.mean()
 
 
+def test_rescoring_lists_who_crossed_the_threshold(spark, warehouse):
+    def customers(**deposit_freqs):
+        records = [{"customer_id": name, "level": level} for name, level in deposit_freqs.items()]
+        rows = from_records(spark, records, "customer_id STRING, level DOUBLE")
+        values = (f"{'level' if name == 'deposit_freq' else '0D'} AS {name}" for name in FEATURES)
+        return rows.selectExpr("customer_id", *values, f"int(level > 0.5) AS {LABEL}")
+
+    table = FeatureTable(warehouse)
+    crowd = {f"c{n}": n % 2 for n in range(100)}
+    table.create(customers(**crowd, rising=0, easing=1, steady=1), "", {})
+    scoring.train_and_promote(table, SMALL)
+    scoring.refresh_predictions(table)
+    table.upsert(customers(rising=1, easing=0, steady=0.9, new_heavy=1, new_light=0))
+
+    changes = {row.customer_id: row for row in scoring.rescore(table).collect()}
+    moves = {"rising": "entered", "easing": "left", "new_heavy": "entered"}
+    assert {name: row.change for name, row in changes.items()} == moves
+    assert changes["rising"].previous_score == changes["easing"].risk_score < 0.5
+    assert changes["new_heavy"].previous_score is None
+    assert scoring.rescore(table).isEmpty()
+
+
+def test_only_customers_in_the_feed_change_their_prediction(spark, sample_dir):
+    changes = queries.prediction_changes(spark, sample_dir).toPandas().fillna(0)
+    assert 0 < len(changes) == changes.customer_id.nunique()
+    assert set(changes.customer_id) <= set(read_feed(spark, sample_dir).toPandas().customer_id)
+    assert ((changes.risk_score > 0.5) == (changes.change == "entered")).all()
+    assert ((changes.previous_score > 0.5) == (changes.change == "left")).all()
+
+
 def test_early_warning_knows_nothing_from_the_cut_off_on(spark):
     before, after = "2022-05-31", "2022-06-01"
     history = events_frame(

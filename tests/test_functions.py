@@ -71,7 +71,7 @@ def test_parse_integer(spark):
 def test_count_ratio_is_exact(spark):
     pairs = spark.range(121 * 121).selectExpr("id % 121 - 60 AS a", "id div 121 - 60 AS b")
     for a, b, ratio in pairs.selectExpr("*", count_ratio("a", "b")).collect():
-        assert ratio == half_away_from_zero(a, b)
+        assert ratio == (float(half_away_from_zero(a, b)) if b else None)
 
 
 def test_money_ratio_is_exact_next_to_ties_and_at_the_limits(spark):

@@ -19,8 +19,8 @@ def data_dir(request):
 def planted(spark):
     """Made-up customers who are flagged exactly if they deposit often; win_rate is constant."""
     noise = (f"pmod(hash(id, '{name}'), 100) / 100D AS {name}" for name in FEATURES[:-1])
-    customers = spark.range(1500).selectExpr("string(id) AS customer_id", *noise, "0.1D AS win_rate")
-    return customers.selectExpr("*", f"int(deposit_freq > 0.8) AS {LABEL}")
+    customers = spark.range(1500).selectExpr("string(id) AS customer_id", *noise)
+    return customers.selectExpr("*", "0.1D AS win_rate", f"int(deposit_freq > 0.8) AS {LABEL}")
 
 
 def newton_odds_ratios(customers: pd.DataFrame) -> dict[str, float]:
@@ -42,7 +42,8 @@ def test_odds_ratios_are_at_the_minimum(spark, data_dir):
 def test_a_constant_feature_has_odds_ratio_one(planted):
     ratios = dict(baseline.logistic_odds_ratios(planted).collect())
     assert ratios["win_rate"] == 1
-    assert ratios == pytest.approx(newton_odds_ratios(planted.toPandas().assign(win_rate=0)), rel=1e-6)
+    expected = newton_odds_ratios(planted.toPandas().assign(win_rate=0))
+    assert ratios == pytest.approx(expected, rel=1e-6)
 
 
 def test_one_class_has_no_odds_ratios(planted):
@@ -99,11 +100,13 @@ def test_explanations_name_the_planted_cause(planted):
 
 
 def test_contributions_add_up_to_the_log_odds(planted):
-    noisy = planted.withColumn(LABEL, (planted.avg_daily_bets + planted.deposit_freq > 1.2).cast("int"))
+    two_causes = planted.avg_daily_bets + planted.deposit_freq > 1.2
+    noisy = planted.withColumn(LABEL, two_causes.cast("int"))
     model = Trainer(noisy).fit(Settings(n_estimators=4))
     parts = explain.feature_contributions(model, model.score(noisy)).toPandas()
     customers = parts.groupby("customer_id").agg({"risk_score": "first", "log_odds_added": "sum"})
-    unexplained = np.log(customers.risk_score / (1 - customers.risk_score)) - customers.log_odds_added
+    log_odds = np.log(customers.risk_score / (1 - customers.risk_score))
+    unexplained = log_odds - customers.log_odds_added
     assert len(customers) == 1500 and customers.log_odds_added.std() > 0.5
     assert unexplained.std() == pytest.approx(0, abs=1e-9)
 

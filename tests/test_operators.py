@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from stakewatch.operators.cumulative import median, running_totals
 from stakewatch.operators.joins import lookup_join, rows_in, rows_not_in
 from stakewatch.operators.neighbours import nearest_neighbours
+from stakewatch.operators.partitions import KeyFilter
 from stakewatch.operators.repeat import repeat_rows
 from stakewatch.operators.sequences import with_next_value, with_previous
 from stakewatch.sources.records import from_records
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -111,7 +112,18 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, configure):
     )
     joined = lookup_join(rows, rows.groupBy("k").count(), ["k"])
     assert len(joined.collect()) == 90_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(0, True), (100, True), (10_000, False)])
+def test_a_key_filter_broadcasts_only_what_fits(spark, limit, shuffles):
+    table = spark.range(400).selectExpr("string(nullif(id, 0)) AS k", "int(id div 100) AS part")
+    chosen = "k IS NULL OR k = '150' OR (part = 2 AND int(k) % 2 = 0)"
+    keys = KeyFilter(table.where(chosen), ["k"], "part", limit)
+    assert keys.partitions == {0, 1, 2}
+    assert_same_rows(keys.inside(table).collect(), table.where(chosen).collect())
+    assert_same_rows(keys.outside(table).collect(), table.where(f"NOT ({chosen})").collect())
+    assert ("SortMergeJoin" in plan_of(keys.inside(table))) == shuffles
 
 
 def points_frame(spark, prefix, vectors):

@@ -16,8 +16,9 @@ from tests.inventing import LARGEST_AMOUNT, bet, events_frame
 @pytest.fixture(scope="module")
 def events(spark, hostile_dir):
     # Made-up bets: one account has a third, a few are heavy, and most appear once or twice.
+    account = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 240000 div id ELSE id div 5 END"
     many = spark.range(240_000, numPartitions=6).selectExpr(
-        "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 240000 div id ELSE id div 5 END) AS customer_id",
+        f"string({account}) AS customer_id",
         "string(date_add('2022-01-01', int(pmod(hash(id), 45)))) AS date",
         "'bet' AS event_type",
         "if(id % 4 = 0, NULL, 'slots') AS game_type",
@@ -56,12 +57,14 @@ def test_wager_quantiles_are_within_a_thousandth_in_rank(events):
 
 
 def test_a_quantile_keeps_every_cent_of_a_huge_stake(spark):
-    (row,) = sketches.approx_wager_quantiles(events_frame(spark, bet(wager=LARGEST_AMOUNT))).collect()
+    huge = events_frame(spark, bet(wager=LARGEST_AMOUNT))
+    (row,) = sketches.approx_wager_quantiles(huge).collect()
     assert row.p50 == Decimal(LARGEST_AMOUNT)
 
 
 def test_heavy_customers_are_all_found_and_light_ones_are_not(events):
-    money = events.where("event_type IN ('bet', 'deposit', 'withdrawal')").dropna(subset="customer_id")
+    attributed = events.dropna(subset="customer_id")
+    money = attributed.where("event_type IN ('bet', 'deposit', 'withdrawal')")
     totals = dict(money.groupBy("event_type").count().collect())
     reported = {row[:2]: row[2] for row in sketches.approx_heavy_customers(events).collect()}
     for kind, customer, true in money.groupBy("event_type", "customer_id").count().collect():

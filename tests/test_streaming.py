@@ -29,7 +29,11 @@ def stored(table):
 
 # Each job, the reader of its result, and the kind of write after which it is stopped.
 JOBS = {
-    "stream_silver_fanout": (ingestion.fan_out, ingestion.routed_deliveries, "overwrite_partitions"),
+    "stream_silver_fanout": (
+        ingestion.fan_out,
+        ingestion.routed_deliveries,
+        "overwrite_partitions",
+    ),
     "stream_drop_resends": (ingestion.drop_resends, stored(ingestion.NEW_EVENTS), "append"),
     "stream_daily_activity": (
         activity.track_daily_activity,
@@ -103,7 +107,8 @@ def test_a_running_stream_picks_up_new_deliveries(spark, warehouse):
     query = activity.alert_on_deposits(warehouse, stream_feed(spark, landing), every="1 second")
     try:
         for n, alerts in enumerate([0, 0, 4]):
-            feed_frame(spark, delivery(n, n, event("deposit"))).write.mode("append").parquet(landing)
+            deposit = feed_frame(spark, delivery(n, n, event("deposit")))
+            deposit.write.mode("append").parquet(landing)
             query.processAllAvailable()
             assert warehouse.read(activity.DEPOSIT_ALERTS).count() == alerts
     finally:
