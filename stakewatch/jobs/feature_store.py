@@ -11,8 +11,9 @@ from stakewatch.jobs.medallion import GOLD
 from stakewatch.operators.joins import lookup_join
 from stakewatch.operators.lineage import checkpoint, materialize
 from stakewatch.operators.merge import INSERT, UPSERT, apply_changes
+from stakewatch.operators.repeat import repeat_rows
 from stakewatch.plans import silver
-from stakewatch.plans.customers import DEMOGRAPHICS, first_registrations, surplus_registrations
+from stakewatch.plans.customers import first_registrations, surplus_registrations
 from stakewatch.plans.features import compute_features, keyed_features
 from stakewatch.plans.quality import key_violations
 from stakewatch.schemas import LABEL, MODEL_FEATURES
@@ -24,6 +25,7 @@ DESCRIPTION = "Customer demographics and activity features"
 TAGS = {"hasPII": "False"}
 
 _SHARD = "key_shard"
+_SHARD_COUNT = "key_shards"
 
 
 class PrimaryKeyError(ValueError):
@@ -34,23 +36,27 @@ class PrimaryKeyError(ValueError):
 class FeatureTable:
     """A table with one row per ``key``.
 
-    It is partitioned by a hash of the key, so that an upsert can swap in finished partitions and
-    a failed one leaves the old features in place. ``shards`` must not change between upserts.
+    It is partitioned into shards by a hash of the key, so that an upsert can swap in finished
+    shards and a failed one leaves the old features in place. Their number is fixed at creation.
     """
 
     warehouse: Warehouse
     name: str = FEATURES
     key: str = "customer_id"
-    shards: int = 8
+    rows_per_shard: int = 2_000_000
 
     def create(self, rows: DataFrame, description: str, tags: Mapping[str, str]) -> None:
         """Drop any earlier table and store ``rows``. If they break the key, nothing changes."""
-        properties = {**tags, "primary_key": self.key}
-        self.warehouse.replace(self.name, self._validated(rows), [_SHARD], description, properties)
+        valid = self._validated(rows)
+        shards = 1 + valid.count() // self.rows_per_shard
+        properties = {**tags, "primary_key": self.key, _SHARD_COUNT: str(shards)}
+        sharded = self._sharded(valid, shards)
+        self.warehouse.replace(self.name, sharded, [_SHARD], description, properties)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update ``rows`` by key. Returns the changed keys with a ``change_type``."""
-        fresh = self._validated(rows)
+        shards = int(self.warehouse.properties(self.name)[_SHARD_COUNT])
+        fresh = self._sharded(self._validated(rows), shards)
         whole_row = f"struct({', '.join(fresh.columns)})"
         stored = self.warehouse.read(self.name).selectExpr(self.key, f"{whole_row} AS stored")
         changes = materialize(
@@ -92,7 +98,10 @@ class FeatureTable:
         if examples:
             found = "; ".join(f"{row.violation} {row[self.key]!r}" for row in examples)
             raise PrimaryKeyError(f"{self.key} is not a key of {self.name}: {found}")
-        return fixed.selectExpr("*", f"{draw(self.key, self.shards, seed=0)} AS {_SHARD}")
+        return fixed
+
+    def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
+        return rows.selectExpr("*", f"{draw(self.key, shards, seed=0)} AS {_SHARD}")
 
 
 def _publish(warehouse: Warehouse, features: DataFrame) -> FeatureTable:
@@ -115,8 +124,8 @@ def publish_from_tables(warehouse: Warehouse) -> FeatureTable:
 
 def set_aside_rejects(table: FeatureTable, events: DataFrame) -> DataFrame:
     """Store the unpublished feature rows: repeat registrations, and those without an id."""
-    surplus = surplus_registrations(events).select("customer_id", *DEMOGRAPHICS)
+    surplus = surplus_registrations(events).drop("date")
     computed = [name for name in table.read().columns if name not in surplus.columns]
     reason = "if(customer_id IS NULL, 'null_key', 'duplicate_key') AS reason"
     rejects = table.lookup(surplus, computed).fillna(0).selectExpr("*", reason)
-    return table.warehouse.replace(REJECTS, rejects)
+    return table.warehouse.replace(REJECTS, repeat_rows(rejects, "copies", surplus.columns))

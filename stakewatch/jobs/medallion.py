@@ -20,6 +20,8 @@ BRONZE = "bronze_clickstream"
 GOLD = "gold_daily_activity"
 QUARANTINE = "quarantined_lines"
 CLEAN = "clean_clickstream"
+# The deliveries that were merged into bronze. It keeps a delayed batch from undoing a newer one.
+APPLIED = "bronze_applied_deliveries"
 
 
 def _gold_rows(events: DataFrame) -> DataFrame:
@@ -54,7 +56,12 @@ def store(
 
 
 def ingest(warehouse: Warehouse, raw_folder: str, period: str | None = None) -> DataFrame:
-    """Replace bronze with every line of the raw files, malformed ones included."""
+    """Replace bronze with every line of the raw files, malformed ones included.
+
+    Deliveries merged into the old table are forgotten, so that they can be merged again.
+    """
+    if warehouse.exists(APPLIED):
+        warehouse.clear(APPLIED)
     return store(warehouse, BRONZE, read_raw_events(warehouse.spark, raw_folder), period)
 
 

@@ -6,23 +6,37 @@ from stakewatch.functions.columns import named
 from stakewatch.ml.metrics import average_precision, confusion
 from stakewatch.ml.registry import ARCHIVED, PRODUCTION
 from stakewatch.operators.joins import lookup_join
-from stakewatch.plans.customers import DEMOGRAPHICS, UNKNOWN, first_registrations, with_label
+from stakewatch.plans.customers import (
+    DEMOGRAPHICS,
+    UNKNOWN,
+    first_registrations,
+    flagged_customers,
+    with_label,
+)
+from stakewatch.schemas import LABEL
 from stakewatch.sources.warehouse import Warehouse
 
 WINNERS = "trial_model_versions"
 
 
+def _usable(scores: DataFrame) -> DataFrame:
+    return scores.where("customer_id IS NOT NULL AND score BETWEEN 0 AND 1").distinct()
+
+
 def labelled_scores(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct usable log rows, each with whether its customer was ever flagged."""
-    usable = scores.where("customer_id IS NOT NULL AND score BETWEEN 0 AND 1").distinct()
-    return with_label(usable, events)
+    return with_label(_usable(scores), events)
 
 
 def errors_by_demographics(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """Each trial's missed and false predictions by gender and age band, to check for bias."""
-    profiles = first_registrations(events).select("customer_id", *DEMOGRAPHICS)
-    profiled = lookup_join(labelled_scores(scores, events), profiles, ["customer_id"])
-    return confusion(profiled.fillna(UNKNOWN, list(DEMOGRAPHICS)), ["trial_id", *DEMOGRAPHICS])
+    """Each trial's missed and false predictions by gender and age band, to check for bias.
+
+    Label and demographics come in one lookup, as Spark splits no hot key across two in a row.
+    """
+    profiles = first_registrations(events).join(flagged_customers(events), "customer_id", "full")
+    defaults = {LABEL: 0, **dict.fromkeys(DEMOGRAPHICS, UNKNOWN)}
+    profiled = lookup_join(_usable(scores), profiles, ["customer_id"]).fillna(defaults)
+    return confusion(profiled, ["trial_id", *DEMOGRAPHICS])
 
 
 def best_trials(trials: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from stakewatch.functions.columns import named
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import IS_FLAG, IS_REGISTRATION
 from stakewatch.operators.joins import lookup_join
-from stakewatch.operators.repeat import repeat_rows
 
 DEMOGRAPHICS = ("gender", "age_band")
 UNKNOWN = "unknown"
@@ -29,20 +28,21 @@ def first_registrations(events: DataFrame) -> DataFrame:
 
 
 def surplus_registrations(events: DataFrame) -> DataFrame:
-    """All registrations that :func:`first_registrations` leaves out, repeats included."""
-    details = f"struct(date, {', '.join(DEMOGRAPHICS)})"
-    counted = (
+    """The registrations that :func:`first_registrations` leaves out, with their ``copies``.
+
+    Repeats are counted first, so the window sees each of a customer's variants once.
+    """
+    details = ("date", *DEMOGRAPHICS)
+    order = ", ".join(f"{name} NULLS LAST" for name in details)
+    is_first = f"row_number() OVER (PARTITION BY customer_id ORDER BY {order}) = 1"
+    surplus = f"sent - int(customer_id IS NOT NULL AND {is_first})"
+    return (
         events.where(IS_REGISTRATION)
-        .groupBy("customer_id", "date", *DEMOGRAPHICS)
-        .agg(*named(copies="count(*)"))
-    )
-    firsts = first_registrations(events).select("customer_id", *named(kept=details))
-    left_over = (
-        lookup_join(counted, firsts, ["customer_id"])
-        .selectExpr("* EXCEPT (copies, kept)", f"copies - int(kept <=> {details}) AS surplus")
-        .where("surplus > 0")
+        .groupBy("customer_id", *details)
+        .agg(*named(sent="count(*)"))
+        .select("customer_id", *details, *named(copies=surplus))
+        .where("copies > 0")
     )
-    return repeat_rows(left_over, "surplus")
 
 
 def registration_history(events: DataFrame) -> DataFrame:
@@ -79,8 +79,12 @@ def labelled_customers(events: DataFrame) -> DataFrame:
     )
 
 
+def flagged_customers(events: DataFrame) -> DataFrame:
+    """Every flagged customer once, registered or not, with ``is_high_risk`` 1."""
+    flagged = events.where(IS_FLAG).select("customer_id").distinct()
+    return flagged.selectExpr("*", "1 AS is_high_risk")
+
+
 def with_label(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``is_high_risk``: 1 if ``events`` hold a flag for the row's customer, else 0."""
-    flagged = events.where(IS_FLAG).select("customer_id").distinct()
-    labelled = lookup_join(rows, flagged.selectExpr("*", "1 AS is_high_risk"), ["customer_id"])
-    return labelled.fillna(0, ["is_high_risk"])
+    return lookup_join(rows, flagged_customers(events), ["customer_id"]).fillna(0, ["is_high_risk"])

@@ -95,6 +95,10 @@ class Warehouse:
             self._register(table)
         return self.spark.table(self.name(table))
 
+    def properties(self, table: str) -> dict[str, str]:
+        """The properties that the table was stored with."""
+        return self._definition(table).properties
+
     def create(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like``, unless just such a table exists."""
         if self.exists(table):
@@ -133,6 +137,12 @@ class Warehouse:
         self._register(table)
         return self.spark.table(self.name(table))
 
+    def clear(self, table: str) -> None:
+        """Take all rows out of the table."""
+        stored = self._definition(table)
+        nothing = self.spark.createDataFrame([], self.read(table).schema).limit(0)
+        self.replace(table, nothing, stored.partition_by, stored.description, stored.properties)
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows, creating the table if it is absent."""
         self._insert(table, rows, partition_by, overwrite=False)

@@ -91,12 +91,13 @@ def test_rows_that_break_the_key_are_refused(spark, warehouse, rows):
     assert table.read().collect() == [("a", 1)]
 
 
-def test_an_upsert_reports_its_changes_once(spark, warehouse):
-    table = FeatureTable(warehouse)
+@pytest.mark.parametrize("rows_per_shard", [1, 100])
+def test_an_upsert_reports_its_changes_once(spark, warehouse, rows_per_shard):
+    table = FeatureTable(warehouse, rows_per_shard=rows_per_shard)
     table.create(keyed(spark, ("same", None), ("changed", None), ("unnamed", 1)), "", {})
     rows = keyed(spark, ("same", None), ("changed", 2), ("new", 3))
     assert dict(table.upsert(rows).collect()) == {"changed": "updated", "new": "inserted"}
-    assert table.upsert(rows).isEmpty()
+    assert FeatureTable(reopened(warehouse)).upsert(rows).isEmpty()
     assert dict(table.read().collect()) == {"same": None, "changed": 2, "new": 3, "unnamed": 1}
 
 
