@@ -1,13 +1,14 @@
 """A catalog database of Parquet tables under one storage folder."""
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.sources import files
+from stakewatch.sources.records import from_records
 
 _DEFINITIONS = "_definitions"
 
@@ -16,14 +17,23 @@ class TableConflictError(ValueError):
     """A write was refused because it would damage something else that lies in the table's place."""
 
 
-@dataclass(frozen=True)
+class IncompleteTableError(RuntimeError):
+    """The table is being replaced, or the job that was replacing it stopped."""
+
+
+@dataclasses.dataclass(frozen=True)
 class _Definition:
     """All that is needed to enter a table in a catalog."""
 
     column_types: dict[str, str]
     partition_by: list[str]
     description: str = ""
-    properties: dict[str, str] = field(default_factory=dict)
+    properties: dict[str, str] = dataclasses.field(default_factory=dict)
+    complete: bool = True
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{_identifier(name)} {kind}" for name, kind in self.column_types.items())
 
     def holds(self, rows: DataFrame, partition_by: Sequence[str]) -> bool:
         same_columns = set(self.column_types) == set(rows.columns)
@@ -80,7 +90,8 @@ class Warehouse:
     def use(self) -> None:
         """Make this the session's current database, so that SQL finds every table by bare name."""
         for table in self.tables():
-            self.read(table)
+            if self._definition(table).complete:
+                self.read(table)
         self.spark.sql(f"USE {_identifier(self.database)}")
 
     def exists(self, table: str) -> bool:
@@ -123,10 +134,10 @@ class Warehouse:
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Drop any earlier table, store ``rows`` in its place, and return them as read back."""
-        self._define(
-            table,
-            _Definition(dict(rows.dtypes), list(partition_by), description, dict(properties or {})),
+        definition = _Definition(
+            dict(rows.dtypes), list(partition_by), description, dict(properties or {})
         )
+        self._define(table, dataclasses.replace(definition, complete=False))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         (
             grouped_for_writing(rows, partition_by)
@@ -134,13 +145,14 @@ class Warehouse:
             .option("partitionOverwriteMode", "static")
             .parquet(self.path(table), mode="overwrite")
         )
+        self._define(table, definition)
         self._register(table)
         return self.spark.table(self.name(table))
 
     def clear(self, table: str) -> None:
         """Take all rows out of the table."""
         stored = self._definition(table)
-        nothing = self.spark.createDataFrame([], self.read(table).schema).limit(0)
+        nothing = from_records(self.spark, [], stored.schema)
         self.replace(table, nothing, stored.partition_by, stored.description, stored.properties)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -176,14 +188,16 @@ class Warehouse:
         if not self.exists(table) and files.names_in(self.spark, folder):
             raise TableConflictError(f"{folder} holds files that are no table of this warehouse.")
         files.make_folder(self.spark, folder)
-        files.write_text(self.spark, self._definition_path(table), json.dumps(asdict(definition)))
+        text = json.dumps(dataclasses.asdict(definition))
+        files.write_text(self.spark, self._definition_path(table), text)
 
     def _is_registered(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
     def _register(self, table: str) -> None:
         stored = self._definition(table)
-        columns = ", ".join(f"{_identifier(n)} {kind}" for n, kind in stored.column_types.items())
+        if not stored.complete:
+            raise IncompleteTableError(f"{self.name(table)} has not been written to the end.")
         clauses = ["USING parquet", "OPTIONS (partitionOverwriteMode 'dynamic')"]
         if stored.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, stored.partition_by))})")
@@ -193,7 +207,7 @@ class Warehouse:
         if stored.description:
             clauses.append(f"COMMENT {_text(stored.description)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {' '.join(clauses)} "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({stored.schema}) {' '.join(clauses)} "
             f"LOCATION {_text(self.path(table))}"
         )
         if stored.partition_by and files.names_in(self.spark, self.path(table)):
