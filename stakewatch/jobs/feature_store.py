@@ -10,7 +10,7 @@ from stakewatch.functions.money import money_as_double
 from stakewatch.jobs.medallion import GOLD
 from stakewatch.operators.joins import lookup_join
 from stakewatch.operators.lineage import checkpoint, materialize
-from stakewatch.operators.merge import INSERT, UPSERT, apply_changes
+from stakewatch.operators.merge import DELETE, INSERT, UPSERT, apply_changes
 from stakewatch.operators.repeat import repeat_rows
 from stakewatch.plans import silver
 from stakewatch.plans.customers import first_registrations, surplus_registrations
@@ -21,6 +21,8 @@ from stakewatch.sources.warehouse import Warehouse
 
 FEATURES = "customer_features"
 REJECTS = "customer_features_rejects"
+
+# What the catalog says about the customer feature table.
 DESCRIPTION = "Customer demographics and activity features"
 TAGS = {"hasPII": "False"}
 
@@ -53,20 +55,27 @@ class FeatureTable:
         sharded = self._sharded(valid, shards)
         self.warehouse.replace(self.name, sharded, [_SHARD], description, properties)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or update ``rows`` by key. Returns the changed keys with a ``change_type``."""
-        shards = int(self.warehouse.properties(self.name)[_SHARD_COUNT])
-        fresh = self._sharded(self._validated(rows), shards)
-        whole_row = f"struct({', '.join(fresh.columns)})"
-        stored = self.warehouse.read(self.name).selectExpr(self.key, f"{whole_row} AS stored")
+    def upsert(self, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:
+        """Insert or update ``rows`` by key. Returns the changed keys with a ``change_type``.
+
+        ``covering`` holds the distinct keys that ``rows`` were computed for. Those of them that
+        no longer have a row are deleted.
+        """
+        fresh = self._validated(rows).selectExpr("*", "true AS given")
+        if covering is not None:
+            fresh = fresh.join(covering, self.key, "full")
+        whole_row = f"struct({', '.join(rows.columns)})"
+        stored = self.read().selectExpr(self.key, f"{whole_row} AS stored")
+        action = f"if(stored IS NULL, '{INSERT}', if(given, '{UPSERT}', '{DELETE}')) AS action"
         changes = materialize(
             fresh.join(stored, self.key, "left")
-            .where(f"NOT stored <=> {whole_row}")
-            .selectExpr(*fresh.columns, f"if(stored IS NULL, '{INSERT}', '{UPSERT}') AS action")
+            .where(f"NOT stored <=> if(given, {whole_row}, NULL)")
+            .selectExpr(*rows.columns, action)
         )
-        apply_changes(self.warehouse, self.name, changes, [self.key], _SHARD)
-        change_type = f"if(action = '{INSERT}', 'inserted', 'updated') AS change_type"
-        return changes.selectExpr(self.key, change_type)
+        shards = int(self.warehouse.properties(self.name)[_SHARD_COUNT])
+        apply_changes(self.warehouse, self.name, self._sharded(changes, shards), [self.key], _SHARD)
+        change_type = f"decode(action, '{INSERT}', 'inserted', '{UPSERT}', 'updated', 'deleted')"
+        return changes.selectExpr(self.key, f"{change_type} AS change_type")
 
     def read(self) -> DataFrame:
         """All stored features."""

@@ -144,7 +144,7 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history's features, refresh the feed's customers, and tell what changed."""
     table = published_features(spark, data_dir)
     history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
-    changes = incremental.merge_into_features(table.warehouse, history, feed)
+    changes = incremental.recompute_features(table.warehouse, merged_events(history, feed), feed)
     return table.read().join(changes, "customer_id", "left").fillna("unchanged", ["change_type"])
 
 

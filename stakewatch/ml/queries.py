@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.jobs.incremental import merge_into_features
+from stakewatch.jobs.incremental import recompute_features
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml import (
     baseline,
@@ -19,6 +19,7 @@ from stakewatch.ml.boosting import RiskModel, Trainer
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_split
 from stakewatch.operators.lineage import checkpoint
 from stakewatch.plans.customers import labelled_customers
+from stakewatch.plans.deliveries import merged_events
 from stakewatch.plans.features import labelled_features
 from stakewatch.sources.datasets import read_events, read_feed, read_trial_scores, read_trials
 from stakewatch.sources.warehouse import Warehouse
@@ -76,7 +77,7 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring.train_and_promote(features)
     scoring.refresh_predictions(features)
     history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
-    merge_into_features(features.warehouse, history, feed)
+    recompute_features(features.warehouse, merged_events(history, feed), feed)
     return scoring.rescore(features)
 
 

@@ -11,6 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most key data that one join broadcasts.
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 8
+
+
+def key_bytes(rows: DataFrame, keys: Sequence[str]) -> str:
+    """Aggregate for the size of the ``keys`` columns, to hold against ``BROADCAST_BYTES``."""
+    texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+    lengths = "".join(f" + coalesce(octet_length({name}), 0)" for name in texts)
+    return f"coalesce(sum({_BYTES_PER_FIELD * len(keys)}L{lengths}), 0)"
+
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.dates import readable_day
-from stakewatch.operators.joins import rows_in, rows_not_in
+from stakewatch.operators.joins import BROADCAST_BYTES, key_bytes, rows_in, rows_not_in
 
 # Partition columns by time, as integers such as 202304 and 20230415. Undated rows get 0.
 BY_MONTH = "event_month"
@@ -17,10 +17,6 @@ _PERIOD_NUMBERS = {
     BY_DAY: "year(_day) * 10000 + month(_day) * 100 + dayofmonth(_day)",
 }
 
-# The most key data that one filter broadcasts.
-BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_FIELD = 8
-
 
 def with_period(rows: DataFrame, period: str, day: str | None = None) -> DataFrame:
     """Add the partition column ``period`` for ``day``, by default the day of the ``date`` text."""
@@ -65,9 +61,7 @@ class KeyFilter:
         self, batch: DataFrame, keys: Sequence[str], partition: str, limit: int = BROADCAST_BYTES
     ):
         self._batch, self._keys, self._partition = batch, keys, partition
-        texts = [name for name, kind in batch.dtypes if name in keys and kind == "string"]
-        lengths = "".join(f" + coalesce(octet_length({name}), 0)" for name in texts)
-        size = F.expr(f"sum({_BYTES_PER_FIELD * len(keys)}L{lengths}) AS size")
+        size = F.expr(f"{key_bytes(batch, keys)} AS size")
         measured = sorted(batch.groupBy(partition).agg(size).collect(), key=lambda row: row.size)
         so_far = accumulate(row.size for row in measured)
         self.partitions = {row[partition] for row in measured}

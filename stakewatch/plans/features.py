@@ -9,16 +9,18 @@ more than they measure, and are kept because models and reports depend on them:
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import IS_REGISTRATION, IS_SPORTS_BET
 from stakewatch.functions.money import MONEY_TOTAL, count_ratio, money_as_double, money_ratio
-from stakewatch.operators.joins import lookup_join
+from stakewatch.operators.joins import BROADCAST_BYTES, key_bytes, lookup_join, rows_in
 from stakewatch.plans.customers import DEMOGRAPHICS, first_registrations
 from stakewatch.plans.gold import counted_days
 from stakewatch.schemas import LABEL, MODEL_FEATURES
 
+# The columns of the feature table after its key and demographics, in stored order.
 ACTIVITY_FEATURES = (
     "active_betting_days",
     "total_num_of_bets",
@@ -172,6 +174,21 @@ def keyed_features(events: DataFrame) -> DataFrame:
     return customers.join(_all_features(_customer_totals(events)), "customer_id", "left").fillna(0)
 
 
+def features_of_customers(
+    events: DataFrame, customers: DataFrame, limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """:func:`keyed_features` of just the given customer ids.
+
+    Up to ``limit`` bytes of ids are broadcast, and all other events dropped where they are read.
+    Beyond that, rolling everyone up costs less than shuffling the events in order to filter them.
+    """
+    key = ["customer_id"]
+    (size,) = customers.selectExpr(key_bytes(customers, key)).first()
+    if size <= limit:
+        return keyed_features(rows_in(events, F.broadcast(customers), key))
+    return rows_in(keyed_features(events), customers, key)
+
+
 def compute_features(
     registrations: DataFrame,
     bets: DataFrame,

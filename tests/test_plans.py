@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stakewatch.operators.lineage import materialize
 from stakewatch.plans import behaviour, deliveries, features, gold, queries, silver
 from stakewatch.plans.facts import event_facts
 from stakewatch.sources.datasets import read_events, read_feed
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from tests.inventing import events_frame
 
 # The JVM interprets methods longer than this instead of compiling them.
@@ -37,6 +38,20 @@ def test_filters_and_projections_reach_the_scan(events):
     assert "EqualTo(game_type,sports betting)" in plan
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("limit", "filters_events"), [(2**20, True), (100, False)])
+def test_refreshing_some_customers_shuffles_no_events(events, limit, filters_events):
+    flagged = materialize(silver.FLAGS.rows(events).select("customer_id").distinct())
+    refreshed = features.features_of_customers(events, flagged, limit)
+    plan = plan_of(refreshed)
+    below_roll_up = plan[plan.rindex("partial_count") :]
+    above_events = below_roll_up[: below_roll_up.index("FileScan")]
+    assert "Exchange" not in above_events
+    assert ("LeftSemi" in above_events) == ("Broadcast" in plan) == filters_events
+    expected = features.keyed_features(events).join(flagged, "customer_id")
+    assert_same_rows(refreshed.collect(), expected.collect())
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
     latest = deliveries.latest_deliveries(read_feed(spark, sample_dir))
     for ranked in (latest, queries.top_monthly_losses(spark, sample_dir)):
