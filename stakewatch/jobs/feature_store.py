@@ -17,7 +17,7 @@ from stakewatch.plans.customers import first_registrations, surplus_registration
 from stakewatch.plans.features import compute_features, keyed_features
 from stakewatch.plans.quality import key_violations
 from stakewatch.schemas import LABEL, MODEL_FEATURES
-from stakewatch.sources.warehouse import Warehouse
+from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 
 FEATURES = "customer_features"
 REJECTS = "customer_features_rejects"
@@ -52,7 +52,7 @@ class FeatureTable:
         valid = self._validated(rows)
         shards = 1 + valid.count() // self.rows_per_shard
         properties = {**tags, "primary_key": self.key, _SHARD_COUNT: str(shards)}
-        sharded = self._sharded(valid, shards)
+        sharded = grouped_for_writing(self._sharded(valid, shards), [_SHARD])
         self.warehouse.replace(self.name, sharded, [_SHARD], description, properties)
 
     def upsert(self, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from stakewatch.schemas import EVENT_COLUMNS
 from stakewatch.session import concurrently
 from stakewatch.sources.raw_csv import judge_lines, read_raw_events
 from stakewatch.sources.records import from_records
-from stakewatch.sources.warehouse import Warehouse
+from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
 
 BRONZE = "bronze_clickstream"
 GOLD = "gold_daily_activity"
@@ -33,6 +33,10 @@ DERIVED_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     GOLD: _gold_rows,
     **{table.name: table.rows for table in silver.TABLES},
 }
+# These would leave a tiny file for every split of bronze, unless they are gathered first.
+_RARE_EVENTS = (silver.FLAGS.name, silver.REGISTRATIONS.name, silver.WITHDRAWALS.name)
+# These are too many to shuffle again when bronze already has them grouped by period.
+_COMMON_EVENTS = (silver.BETS.name, silver.DEPOSITS.name)
 
 # Each control total, and the columns that hold it in event tables and in gold.
 _CONTROL_TOTALS = {
@@ -52,7 +56,8 @@ def store(
     """
     if period is None:
         return warehouse.replace(table, rows)
-    return warehouse.replace(table, with_period(rows, period), [period])
+    dated = with_period(rows, period)
+    return warehouse.replace(table, grouped_for_writing(dated, [period]), [period])
 
 
 def ingest(warehouse: Warehouse, raw_folder: str, period: str | None = None) -> DataFrame:
@@ -69,7 +74,12 @@ def derive(
     warehouse: Warehouse, table: str, events: DataFrame, period: str | None = None
 ) -> DataFrame:
     """Replace one silver or gold table with what follows from ``events``."""
-    return store(warehouse, table, DERIVED_TABLES[table](events), period)
+    rows = DERIVED_TABLES[table](events)
+    if table in _RARE_EVENTS and period is None:
+        return warehouse.replace(table, grouped_for_writing(rows))
+    if table in _COMMON_EVENTS and period in events.columns:
+        return warehouse.replace(table, with_period(rows, period), [period])
+    return store(warehouse, table, rows, period)
 
 
 def refresh(warehouse: Warehouse, raw_folder: str, period: str | None = None) -> None:
@@ -121,7 +131,7 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
     judged = materialize(verdicts)
     outputs = {
-        QUARANTINE: judged.where("reason IS NOT NULL").drop(*EVENT_COLUMNS),
+        QUARANTINE: grouped_for_writing(judged.where("reason IS NOT NULL").drop(*EVENT_COLUMNS)),
         CLEAN: judged.where("reason IS NULL").drop("line", "reason"),
     }
     quarantine, _ = concurrently(

@@ -48,9 +48,9 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together to avoid small files. Big partitions are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Bring scattered rows together, by partition, to avoid small files. Big groups are split."""
+    return rows.hint("rebalance", *partition_by)
 
 
 class Warehouse:
@@ -139,12 +139,8 @@ class Warehouse:
         )
         self._define(table, dataclasses.replace(definition, complete=False))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        (
-            grouped_for_writing(rows, partition_by)
-            .write.partitionBy(*partition_by)
-            .option("partitionOverwriteMode", "static")
-            .parquet(self.path(table), mode="overwrite")
-        )
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table), mode="overwrite")
         self._define(table, definition)
         self._register(table)
         return self.spark.table(self.name(table))

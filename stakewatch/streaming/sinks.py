@@ -39,7 +39,9 @@ def append_batch(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Add ``rows`` in partitions of this batch's own, which a repeat of the batch replaces."""
-    stamped = grouped_for_writing(rows, partition_by).selectExpr("*", f"{batch_id} AS {BATCH}")
+    if partition_by:
+        rows = grouped_for_writing(rows, partition_by)
+    stamped = rows.selectExpr("*", f"{batch_id} AS {BATCH}")
     warehouse.overwrite_partitions(table, stamped, [*partition_by, BATCH])
 
 

@@ -5,6 +5,7 @@ import pytest
 from stakewatch.functions.money import money_as_double
 from stakewatch.jobs import dashboard, exploration, feature_store, medallion
 from stakewatch.jobs.feature_store import FeatureTable, PrimaryKeyError
+from stakewatch.plans import silver
 from stakewatch.plans.features import customer_features
 from stakewatch.schemas import EVENT_COLUMNS
 from stakewatch.sources.datasets import read_events, read_lines
@@ -35,6 +36,12 @@ def test_a_refresh_replaces_tables_that_sql_reads_by_name(spark, warehouse, tmp_
         spark.sql("USE default")
 
 
+def test_rare_events_are_not_scattered_over_tiny_files(spark, warehouse, hostile_dir):
+    bronze = warehouse.replace(medallion.BRONZE, read_events(spark, hostile_dir).repartition(6))
+    flags = medallion.derive(warehouse, silver.FLAGS.name, bronze)
+    assert (len(bronze.inputFiles()), len(flags.inputFiles())) == (6, 1)
+
+
 def test_months_come_in_order_with_unreadable_first(spark, warehouse, hostile_dir):
     medallion.derive(warehouse, medallion.GOLD, read_events(spark, hostile_dir))
     answer = exploration.avg_bets_by_month(spark, warehouse.name(medallion.GOLD))
