@@ -27,6 +27,7 @@ def logistic_odds_ratios(
     ratios = [None] * len(terms)
     if examples.selectExpr(f"min({LABEL}) < max({LABEL})").first()[0]:
         # MLlib halves its penalty, and would otherwise apply it on a scale of its own.
+        # At this tolerance it may log a failed line search once it has reached the minimum.
         model = LogisticRegression(
             labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=200
         ).fit(examples)
