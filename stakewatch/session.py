@@ -1,5 +1,6 @@
 """Spark sessions, and running independent Spark jobs side by side."""
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hadoop commits all finished task files under this number, by default 0. With one of its own,
+    # a session does not adopt the files of one that was killed, and so doubles no rows.
+    "spark.hadoop.mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
     # Merges and micro-batches generate the same code again and again; keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep their totals for good, so these belong on disk and not in the heap.
