@@ -25,6 +25,8 @@ SAMPLE_BYTES = 20 * 2**20
 BUCKET_BITS = 18
 DIMENSIONS = 8
 EPOCHS = 6
+# A small sample is gone through more often, so that a fit has at least so many steps.
+LEAST_STEPS = 12_000
 LEARNING_RATE = 0.05
 NGRAM_LENGTHS = range(2, 5)
 
@@ -108,6 +110,7 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int =
     weights = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     biases = np.zeros(2, np.float32)
     bags = [bag_of(text) for text in texts]
+    epochs = max(epochs, LEAST_STEPS // max(len(texts), 1))
     visits = [example for _ in range(epochs) for example in random.permutation(len(texts))]
     for step, example in enumerate(visits):
         buckets, shares = bags[example]
