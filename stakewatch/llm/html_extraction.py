@@ -183,8 +183,10 @@ def _dense_lines(lines: list[_Line], sigma: float) -> list[int]:
     # On a log scale, one very long paragraph does not make a cluster of its own.
     ratios = usable * np.log1p([len(line.text) / max(line.tags, 1) for line in lines])
     smoothed = smooth(ratios, sigma)
-    threshold = min(two_means_threshold(smoothed), smoothed[usable].max())
-    return np.flatnonzero(usable & (smoothed >= threshold)).tolist()
+    # Smoothing also lifts the lines next to the content, so a line's own ratio must agree.
+    density = np.minimum(ratios, smoothed)
+    threshold = min(two_means_threshold(smoothed), density.max())
+    return np.flatnonzero(usable & (density >= threshold)).tolist()
 
 
 def _content_regions(lines: list[_Line], dense: list[int]) -> list[range]:
