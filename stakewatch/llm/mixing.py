@@ -62,9 +62,10 @@ def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     """
     totals = sizes.groupBy("name").agg(F.sum("words").alias("source_size"))
     sources = materialize(totals.join(_integrated(schedules), "name", "left").fillna({"weight": 0}))
-    weighted = sources.where("weight > 0").selectExpr("*", "source_size / weight AS full_at")
+    by_room = [F.try_divide("source_size", "weight").asc_nulls_last(), "name"]
     (words_per_weight,) = (
-        running_totals(weighted, [], ["full_at", "name"], ["source_size", "weight"])
+        running_totals(sources, [], by_room, ["source_size", "weight"])
+        .where("weight > 0")
         .selectExpr(
             f"""max(try_divide(
                 {budget}D * total_source_size - {max_epochs} * (running_source_size - source_size),
