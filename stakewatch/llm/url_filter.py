@@ -126,16 +126,19 @@ def host_reputation(
     (overall,) = _totals(sites).selectExpr("coalesce((bad + 0.5D) / (labelled + 1), 0.5D)").first()
 
     nested = sites.selectExpr("*", "labelled AS site_labelled", "bad AS site_bad")
-    prior = F.lit(overall)
+    prior, strength = F.lit(overall), F.lit(strengths["suffix"])
     for level, member in zip(_LEVELS, _LEVELS[1:]):
         totals = _totals(sites, level).toDF(level, f"{level}_labelled", f"{level}_bad")
         nested = lookup_join(nested, totals, [level])
         # A member's own pages enter at its own level, so that no page counts twice.
         bad, labelled = (F.expr(f"{level}_{n} - {member}_{n}") for n in ("bad", "labelled"))
-        prior = (bad + strengths[level] * prior) / (labelled + strengths[level])
+        evidence = labelled + strength
+        prior = (bad + strength * prior) / evidence
+        # Doubt about the parent's rate adds to the spread among its members.
+        strength = strengths[member] * evidence / (strengths[member] + evidence + 1)
 
-    total = F.col("labelled") + strengths["site"]
-    alpha = F.col("bad") + strengths["site"] * prior
+    total = F.col("labelled") + strength
+    alpha = F.col("bad") + strength * prior
     mean = alpha / total
     floor = F.greatest(mean - deviations * F.sqrt(mean * (1 - mean) / (total + 1)), F.lit(0.0))
     posterior = {"alpha": alpha, "beta": total - alpha, "bad_rate": mean, "bad_rate_floor": floor}
