@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ _ASSIGNMENT = re.compile(
 )
 _SHORTEST_ASSIGNED = 12
 _BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+# No rule finds anything in a text without this.
+_MAY_MATCH = "|".join(["[:=]", *(rule.pattern for rule in _BARE_RULES.values())])
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9]))?"
 _LONGEST_EXAMPLE = 256
 _NOISE = -math.log(len(automata.ALPHABET))
@@ -94,10 +97,10 @@ def rule_credentials(documents: DataFrame) -> DataFrame:
     """``kind, value`` of all that the fixed rules find, to learn from where no labels exist."""
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (batch["text"] for batch in batches):
             if rows := [
                 {"kind": span.kind, "value": text[span.start : span.end]}
-                for text in (scalar.as_py() or "" for scalar in batch["text"])
+                for text in texts.filter(pc.match_substring_regex(texts, _MAY_MATCH)).to_pylist()
                 for span in rule_spans(text, re.finditer(_TOKEN, text))
             ]:
                 yield pa.RecordBatch.from_pylist(rows)
