@@ -91,6 +91,10 @@ _ODD_LINES = [
     ",".join(schemas.EVENT_COLUMNS),
     "",
     "   ",
+    "\t",
+    "\x1a",
+    "\x00\x00",
+    *["\ufeffc1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,,"] * 40,
     "upload interrupted",
     "#c1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,,",
     "c1,,,2022-01-01,1,bet,slots,1,loss,-1,5,4,,,surplus",
@@ -107,6 +111,7 @@ _ODD_LINES = [
     ),
 ]
 _FILE_NAMES = ["a.csv", "b b+c.csv", "_hidden.csv", "100%=é#?.csv", "007", "x.csv.gz"]
+_FILE_NAMES += ["выгрузка_событий_игроков_за_январь_" * 3 + ".csv"]
 
 
 def _hostile_event(chance: random.Random) -> dict:
