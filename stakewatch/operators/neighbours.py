@@ -1,12 +1,13 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Nearest neighbours by Euclidean distance, at a cost per query that does not grow with the data.
 
 A k-d tree cuts the space into cells with about equally many candidates. Each probe first searches
-its own cell, which gives it a radius, and then only the other cells that reach into that radius.
-Spark shuffles probes and candidates to their cells; NumPy compares them there, in tiles of bounded
-size.
+its own cell, which gives it a radius, and then the closest of the other cells that reach into that
+radius. Spark shuffles probes and candidates to their cells; NumPy compares them there, in tiles of
+bounded size.
 """
 
 import sys
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,73 +21,79 @@ from stakewatch.operators.joins import lookup_join
 from stakewatch.operators.lineage import checkpoint
 
 CELL_ROWS = 2048
-# The most candidates that are collected to place the cuts. It affects balance, never results.
+# In ten dimensions a radius grazes ever more cells, but the closest few hold nearly all neighbours.
+CELLS_PER_PROBE = 16
+# The most candidates that are collected to place the cuts. Beyond, cells grow and are tiled.
 SAMPLE_ROWS = 500_000
 _SAMPLE_ROWS_PER_CELL = 64
 
 # Ship this module's task code with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A cell's number, or a cut (axis, threshold, tree below, tree above). Broadcast values are
-# unpickled by class name, so the tree is made of built-in types only.
-_Tree = int | tuple
+# A tree is an array of these. Points below the threshold go to node ``below``, and others to the
+# next one. A cell is a node whose ``below`` is 0.
+_CUT = np.dtype([("axis", "i4"), ("threshold", "f8"), ("below", "i8")])
 
 
-def _grow(sample: np.ndarray, most: float, least: int, first_cell: int = 0) -> _Tree:
+def grow_tree(sample: np.ndarray, most: float, least: int) -> np.ndarray:
     """Halve ``sample`` until a cell has at most ``most`` points, never leaving under ``least``."""
-    if len(sample) > most:
-        for axis in np.argsort(-np.abs(sample - np.median(sample, axis=0)).mean(axis=0)):
-            values, counts = np.unique(sample[:, axis], return_counts=True)
-            smaller = np.cumsum(counts) - counts
-            middle = np.argmin(np.abs(2 * smaller - len(sample)))
-            size = int(smaller[middle])
-            if least <= size <= len(sample) - least:
-                is_below = sample[:, axis] < values[middle]
-                below = _grow(sample[is_below], most, least, first_cell)
-                above = _grow(sample[~is_below], most, least, first_cell + size)
-                return int(axis), float(values[middle]), below, above
-    return first_cell
-
-
-def _cells_in_reach(
-    tree: _Tree, points: np.ndarray, radius: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell, with the indexes of the points that lie in it or under their radius away."""
-    pending = [(tree, np.arange(len(points)), np.zeros_like(points))]
+    nodes, pending = [], deque([sample])
     while pending:
-        node, rows, gaps = pending.pop()
-        if isinstance(node, int):
-            yield node, rows
-            continue
-        axis, threshold, below, above = node
-        offset = points[rows, axis] - threshold
-        for child, outside in ((below, offset >= 0), (above, offset < 0)):
-            child_gaps = gaps.copy()
-            child_gaps[outside, axis] = offset[outside]
-            reaches = ~outside | (np.linalg.norm(child_gaps, axis=1) < radius[rows])
-            if reaches.any():
-                pending.append((child, rows[reaches], child_gaps[reaches]))
-
-
-def _build_tree(candidates: DataFrame, k: int, cell_rows: int) -> _Tree:
+        points, cut = pending.popleft(), (0, 0.0, 0)
+        spread = np.abs(points - np.median(points, axis=0)).mean(axis=0)
+        for axis in np.argsort(-spread) if len(points) > most else ():
+            values, counts = np.unique(points[:, axis], return_counts=True)
+            smaller = np.cumsum(counts) - counts
+            middle = np.argmin(np.abs(2 * smaller - len(points)))
+            if least <= smaller[middle] <= len(points) - least:
+                cut = (axis, values[middle], len(nodes) + len(pending) + 1)
+                is_below = points[:, axis] < values[middle]
+                pending += [points[is_below], points[~is_below]]
+                break
+        nodes.append(cut)
+    return np.array(nodes, _CUT)
+
+
+def cells_in_reach(
+    tree: np.ndarray, points: np.ndarray, radius: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and cells: each point's own, and the closest under its radius away, ``most`` in all."""
+    rows, nodes, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros_like(points)
+    while len(inner := np.flatnonzero(tree["below"][nodes])):
+        cuts = tree[nodes[inner]]
+        offset = points[rows[inner], cuts["axis"]] - cuts["threshold"]
+        beyond = gaps[inner]
+        beyond[np.arange(len(inner)), cuts["axis"]] = offset
+        reaches = np.linalg.norm(beyond, axis=1) < radius[rows[inner]]
+        nodes[inner] = cuts["below"] + (offset >= 0)
+        rows = np.concatenate([rows, rows[inner][reaches]])
+        nodes = np.concatenate([nodes, (cuts["below"] + (offset < 0))[reaches]])
+        gaps = np.concatenate([gaps, beyond[reaches]])
+
+        order = np.lexsort((np.linalg.norm(gaps, axis=1), rows))
+        closest = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < most]
+        rows, nodes, gaps = rows[closest], nodes[closest], gaps[closest]
+    return rows, nodes
+
+
+def _build_tree(candidates: DataFrame, k: int, cell_rows: int) -> np.ndarray:
     """A tree whose every cell holds ``k`` or more candidates, unless there is only one cell."""
     count = candidates.count()
     if count <= cell_rows:
-        return 0
+        return np.zeros(1, _CUT)
     fraction = min(1.0, _SAMPLE_ROWS_PER_CELL / cell_rows, SAMPLE_ROWS / count)
     sample = [vector for (vector,) in candidates.select("vector").sample(fraction, 0).collect()]
-    return _grow(np.array(sample), cell_rows * fraction, k)
+    return grow_tree(np.array(sample), cell_rows * fraction, k)
 
 
-def _sent_to_cells(points: DataFrame, tree: Broadcast) -> DataFrame:
-    """One copy of each point for every ``cell`` within its ``radius``, or for its own if none."""
+def _sent_to_cells(points: DataFrame, tree: Broadcast, most: int = 1) -> DataFrame:
+    """One copy of each point for its own ``cell``, and for others within its ``radius``."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             radius = batch["radius"].to_numpy() if "radius" in batch else np.zeros(len(batch))
-            cells, rows = zip(*_cells_in_reach(tree.value, np.stack(batch["vector"]), radius))
-            copies = batch.iloc[np.concatenate(rows)]
-            yield copies.assign(cell=np.repeat(cells, [len(part) for part in rows]))
+            rows, cells = cells_in_reach(tree.value, np.stack(batch["vector"]), radius, most)
+            yield batch.iloc[rows].assign(cell=cells)
 
     return points.mapInPandas(route, f"{points.schema.toNullable().toDDL()}, cell BIGINT")
 
@@ -139,12 +146,19 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, k: int, cell_rows: i
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int = CELL_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    cell_rows: int = CELL_ROWS,
+    cells_per_probe: int = CELLS_PER_PROBE,
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, as ``id``, ``rank``, ``neighbour``, ``distance``.
 
     Both inputs have a unique text ``id`` and a ``vector``, an array of doubles. Equal queries are
     searched for once. Of equal candidates ``k`` take part, as no answer can hold more of them.
+
+    Every query is answered, with true distances. The answer is exact unless its radius reaches more
+    than ``cells_per_probe`` cells, and otherwise may hold a neighbour that is not quite the nearest.
     """
     contenders = checkpoint(
         candidates.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS twin")
@@ -158,7 +172,7 @@ def nearest_neighbours(
     at_home = checkpoint(_search_cells(probes, placed, k, cell_rows))
     radii = at_home.groupBy("id").agg(*named(radius="max(distance)"))
     travellers = probes.withColumnRenamed("cell", "home").join(radii, "id")
-    visits = checkpoint(_sent_to_cells(travellers, tree).where("cell != home"))
+    visits = checkpoint(_sent_to_cells(travellers, tree, cells_per_probe).where("cell != home"))
 
     rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour)"
     answers = (
