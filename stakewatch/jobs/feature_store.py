@@ -1,89 +1,102 @@
-"""The keyed feature table: publishing it, upserting into it, and looking features up."""
+"""Keyed feature tables: publishing them, upserting into them, and looking features up."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stakewatch.functions.hashing import draw
 from stakewatch.functions.money import money_as_double
 from stakewatch.jobs.medallion import GOLD
-from stakewatch.operators.joins import lookup_join
-from stakewatch.operators.lineage import checkpoint, materialize
-from stakewatch.operators.merge import DELETE, INSERT, UPSERT, apply_changes
+from stakewatch.operators.joins import lookup_join, salted_lookup_join
+from stakewatch.operators.lineage import materialize, materialized
 from stakewatch.operators.repeat import repeat_rows
 from stakewatch.plans import silver
 from stakewatch.plans.customers import first_registrations, surplus_registrations
+from stakewatch.plans.facts import event_facts
 from stakewatch.plans.features import compute_features, keyed_features
 from stakewatch.plans.quality import key_violations
+from stakewatch.plans.revenue import MONTH_KEY, SPEND, monthly_spend
 from stakewatch.schemas import LABEL, MODEL_FEATURES
-from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
+from stakewatch.sources.warehouse import Warehouse
 
 FEATURES = "customer_features"
+MONTHLY_FEATURES = "customer_monthly_features"
 REJECTS = "customer_features_rejects"
 
 # What the catalog says about the customer feature table.
 DESCRIPTION = "Customer demographics and activity features"
 TAGS = {"hasPII": "False"}
 
-_SHARD = "key_shard"
-_SHARD_COUNT = "key_shards"
+_PRIMARY_KEY = "primary_key"
 
 
 class PrimaryKeyError(ValueError):
-    """Rows were refused because their key is null or repeated."""
+    """Columns were taken for a table's key, but are null or repeated there."""
+
+
+class FeatureLookup(NamedTuple):
+    """Where some of a model's features come from: a table, its key columns and their names."""
+
+    table: str
+    keys: Sequence[str]
+    features: Sequence[str]
+
+
+CUSTOMER_LOOKUP = FeatureLookup(FEATURES, ("customer_id",), MODEL_FEATURES)
+MONTHLY_LOOKUP = FeatureLookup(MONTHLY_FEATURES, MONTH_KEY, SPEND)
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """A table with one row per ``key``.
-
-    It is partitioned into shards by a hash of the key, so that an upsert can swap in finished
-    shards and a failed one leaves the old features in place. Their number is fixed at creation.
-    """
+    """A table with one row for each value of its ``keys``."""
 
     warehouse: Warehouse
     name: str = FEATURES
-    key: str = "customer_id"
-    rows_per_shard: int = 2_000_000
+    keys: Sequence[str] = ("customer_id",)
 
     def create(self, rows: DataFrame, description: str, tags: Mapping[str, str]) -> None:
         """Drop any earlier table and store ``rows``. If they break the key, nothing changes."""
-        valid = self._validated(rows)
-        shards = 1 + valid.count() // self.rows_per_shard
-        properties = {**tags, "primary_key": self.key, _SHARD_COUNT: str(shards)}
-        sharded = grouped_for_writing(self._sharded(valid, shards), [_SHARD])
-        self.warehouse.replace(self.name, sharded, [_SHARD], description, properties)
+        properties = {**tags, _PRIMARY_KEY: ",".join(self.keys)}
+        self.warehouse.replace(self.name, rows, (), description, properties, check=self._check_key)
 
     def upsert(self, rows: DataFrame, covering: DataFrame | None = None) -> DataFrame:
         """Insert or update ``rows`` by key. Returns the changed keys with a ``change_type``.
 
         ``covering`` holds the distinct keys that ``rows`` were computed for. Those of them that
-        no longer have a row are deleted.
+        no longer have a row are deleted. Only what differs is written.
         """
-        fresh = self._validated(rows).selectExpr("*", "true AS given")
-        if covering is not None:
-            fresh = fresh.join(covering, self.key, "full")
-        whole_row = f"struct({', '.join(rows.columns)})"
-        stored = self.read().selectExpr(self.key, f"{whole_row} AS stored")
-        action = f"if(stored IS NULL, '{INSERT}', if(given, '{UPSERT}', '{DELETE}')) AS action"
-        changes = materialize(
-            fresh.join(stored, self.key, "left")
-            .where(f"NOT stored <=> if(given, {whole_row}, NULL)")
-            .selectExpr(*rows.columns, action)
+        keys, whole_row = list(self.keys), f"struct({', '.join(rows.columns)})"
+        stored = self.read().selectExpr(*keys, f"{whole_row} AS stored")
+        change_type = "if(stored IS NULL, 'inserted', if(given, 'updated', 'deleted'))"
+        with materialized(rows) as given:
+            self._check_key(given)
+            fresh = given.selectExpr("*", "true AS given")
+            if covering is not None:
+                fresh = fresh.join(covering, keys, "full")
+            changes = materialize(
+                fresh.join(stored, keys, "left")
+                .where(f"NOT stored <=> if(given, {whole_row}, NULL)")
+                .selectExpr(*rows.columns, f"{change_type} AS change_type")
+            )
+        self.warehouse.change(
+            self.name,
+            added=changes.where("change_type != 'deleted'").drop("change_type"),
+            removed=changes.where("change_type != 'inserted'").select(*keys),
         )
-        shards = int(self.warehouse.properties(self.name)[_SHARD_COUNT])
-        apply_changes(self.warehouse, self.name, self._sharded(changes, shards), [self.key], _SHARD)
-        change_type = f"decode(action, '{INSERT}', 'inserted', '{UPSERT}', 'updated', 'deleted')"
-        return changes.selectExpr(self.key, f"{change_type} AS change_type")
+        return changes.select(*keys, "change_type")
 
     def read(self) -> DataFrame:
         """All stored features."""
-        return self.warehouse.read(self.name).drop(_SHARD)
+        return self.warehouse.read(self.name)
+
+    def source_of(self, features: Sequence[str] = MODEL_FEATURES) -> FeatureLookup:
+        """The lookup of the named features in this table."""
+        return FeatureLookup(self.name, self.keys, features)
 
     def lookup(self, keys: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-        """Add the named features to ``keys``. No row is added or lost; unknown keys get nulls."""
-        return lookup_join(keys, self.read().selectExpr(self.key, *features), [self.key])
+        """:func:`look_up` in this table alone."""
+        return look_up(self.warehouse, keys, [self.source_of(features)])
 
     def training_set(
         self,
@@ -91,26 +104,48 @@ class FeatureTable:
         features: Sequence[str] = MODEL_FEATURES,
         exclude: Sequence[str] = (),
     ) -> DataFrame:
-        """Key, looked-up features and labels, less the columns in ``exclude``.
+        """:func:`training_set` from this table alone.
 
         By default the labels are the table's own: 1 for a customer with any flag, else 0.
         """
         if labels is None:
-            labels = self.read().selectExpr(self.key, f"int({LABEL} > 0) AS {LABEL}")
-        label_columns = [name for name in labels.columns if name != self.key]
-        looked_up = self.lookup(labels, features)
-        return looked_up.selectExpr(self.key, *features, *label_columns).drop(*exclude)
+            labels = self.read().selectExpr(*self.keys, f"int({LABEL} > 0) AS {LABEL}")
+        return training_set(self.warehouse, labels, [self.source_of(features)], exclude)
+
+    def _check_key(self, rows: DataFrame) -> None:
+        if examples := key_violations(rows, self.keys).take(3):
+            found = "; ".join(f"{row.violation} {row[: len(self.keys)]}" for row in examples)
+            raise PrimaryKeyError(f"{', '.join(self.keys)} is not a key of {self.name}: {found}")
 
-    def _validated(self, rows: DataFrame) -> DataFrame:
-        fixed = checkpoint(rows)
-        examples = key_violations(fixed, [self.key]).take(3)
-        if examples:
-            found = "; ".join(f"{row.violation} {row[self.key]!r}" for row in examples)
-            raise PrimaryKeyError(f"{self.key} is not a key of {self.name}: {found}")
-        return fixed
 
-    def _sharded(self, rows: DataFrame, shards: int) -> DataFrame:
-        return rows.selectExpr("*", f"{draw(self.key, shards, seed=0)} AS {_SHARD}")
+def look_up(
+    warehouse: Warehouse, keys: DataFrame, lookups: Sequence[FeatureLookup], repeats: bool = True
+) -> DataFrame:
+    """Add each lookup's features to ``keys``. No row is added or lost; unknown keys get nulls.
+
+    Keys that are asked for very often are spread over many tasks. If none can be, turning
+    ``repeats`` off saves counting them.
+    """
+    join = salted_lookup_join if repeats else lookup_join
+    for table, key, features in lookups:
+        if warehouse.properties(table).get(_PRIMARY_KEY) != ",".join(key):
+            raise PrimaryKeyError(f"{', '.join(key)} is not the primary key of {table}.")
+        keys = join(keys, warehouse.read(table).select(*key, *features), key)
+    return keys
+
+
+def training_set(
+    warehouse: Warehouse,
+    labels: DataFrame,
+    lookups: Sequence[FeatureLookup],
+    exclude: Sequence[str] = (),
+) -> DataFrame:
+    """Keys, looked-up features and labels of each example, less the columns in ``exclude``."""
+    keys = dict.fromkeys(key for lookup in lookups for key in lookup.keys)
+    features = [name for lookup in lookups for name in lookup.features]
+    others = [name for name in labels.columns if name not in keys]
+    examples = look_up(warehouse, labels, lookups, repeats=False)
+    return examples.select(*keys, *features, *others).drop(*exclude)
 
 
 def _publish(warehouse: Warehouse, features: DataFrame) -> FeatureTable:
@@ -131,10 +166,17 @@ def publish_from_tables(warehouse: Warehouse) -> FeatureTable:
     return _publish(warehouse, compute_features(customers, bets, gold))
 
 
+def publish_monthly(warehouse: Warehouse, events: DataFrame) -> FeatureTable:
+    """Publish what each customer staked, lost, paid in and took out in each month of activity."""
+    table = FeatureTable(warehouse, MONTHLY_FEATURES, MONTH_KEY)
+    table.create(monthly_spend(event_facts(events)), "Customer spend by month", TAGS)
+    return table
+
+
 def set_aside_rejects(table: FeatureTable, events: DataFrame) -> DataFrame:
     """Store the unpublished feature rows: repeat registrations, and those without an id."""
     surplus = surplus_registrations(events).drop("date")
-    computed = [name for name in table.read().columns if name not in surplus.columns]
+    computed = table.read().drop(*(name for name in surplus.columns if name not in table.keys))
     reason = "if(customer_id IS NULL, 'null_key', 'duplicate_key') AS reason"
-    rejects = table.lookup(surplus, computed).fillna(0).selectExpr("*", reason)
+    rejects = lookup_join(surplus, computed, table.keys).fillna(0).selectExpr("*", reason)
     return table.warehouse.replace(REJECTS, repeat_rows(rejects, "copies", surplus.columns))

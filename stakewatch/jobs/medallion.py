@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stakewatch.functions.columns import named
 from stakewatch.functions.money import MONEY_TOTAL, money_as_double, total
-from stakewatch.operators.lineage import materialize
+from stakewatch.operators.lineage import materialized
 from stakewatch.operators.partitions import with_period
 from stakewatch.plans import gold, silver
 from stakewatch.schemas import EVENT_COLUMNS
@@ -52,11 +52,14 @@ def store(
     """Replace a table of dated rows, and return it as read back.
 
     With a ``period`` the table is partitioned by it, which costs a shuffle now and lets
-    :mod:`stakewatch.jobs.incremental` maintain it later.
+    :mod:`stakewatch.jobs.incremental` maintain it later. Bronze is then also clustered by customer,
+    so that the search for a late event reads one file of its period.
     """
     if period is None:
         return warehouse.replace(table, rows)
     dated = with_period(rows, period)
+    if table == BRONZE:
+        return warehouse.replace(table, dated, [period], cluster_by="customer_id")
     return warehouse.replace(table, grouped_for_writing(dated, [period]), [period])
 
 
@@ -65,9 +68,10 @@ def ingest(warehouse: Warehouse, raw_folder: str, period: str | None = None) ->
 
     Deliveries merged into the old table are forgotten, so that they can be merged again.
     """
+    bronze = store(warehouse, BRONZE, read_raw_events(warehouse.spark, raw_folder), period)
     if warehouse.exists(APPLIED):
         warehouse.clear(APPLIED)
-    return store(warehouse, BRONZE, read_raw_events(warehouse.spark, raw_folder), period)
+    return bronze
 
 
 def derive(
@@ -84,7 +88,8 @@ def derive(
 
 def refresh(warehouse: Warehouse, raw_folder: str, period: str | None = None) -> None:
     """Rebuild all seven tables. The CSV is parsed once; the rest reads bronze's columns."""
-    bronze = ingest(warehouse, raw_folder, period)
+    ingest(warehouse, raw_folder, period)
+    bronze = warehouse.read_partitioned(BRONZE)
     concurrently(
         warehouse.spark,
         lambda table: derive(warehouse, table, bronze, period),
@@ -129,12 +134,13 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     verdicts = judge_lines(lines).selectExpr(
         "line_id", "file_name", "if(reason IS NULL, NULL, line) AS line", "reason", *EVENT_COLUMNS
     )
-    judged = materialize(verdicts)
-    outputs = {
-        QUARANTINE: grouped_for_writing(judged.where("reason IS NOT NULL").drop(*EVENT_COLUMNS)),
-        CLEAN: judged.where("reason IS NULL").drop("line", "reason"),
-    }
-    quarantine, _ = concurrently(
-        warehouse.spark, lambda table: warehouse.replace(table, outputs[table]), outputs
-    )
+    with materialized(verdicts) as judged:
+        bad = judged.where("reason IS NOT NULL").drop(*EVENT_COLUMNS)
+        outputs = {
+            QUARANTINE: grouped_for_writing(bad),
+            CLEAN: judged.where("reason IS NULL").drop("line", "reason"),
+        }
+        quarantine, _ = concurrently(
+            warehouse.spark, lambda table: warehouse.replace(table, outputs[table]), outputs
+        )
     return quarantine

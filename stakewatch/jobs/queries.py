@@ -9,7 +9,7 @@ from stakewatch.jobs import dashboard, exploration, feature_store, incremental,
 from stakewatch.jobs.medallion import BRONZE, GOLD
 from stakewatch.operators.partitions import BY_MONTH, keys_of, with_period
 from stakewatch.plans import silver
-from stakewatch.plans.deliveries import merged_events
+from stakewatch.plans.deliveries import merged_events, monthly_turnover
 from stakewatch.plans.gold import DAY_KEY
 from stakewatch.sources.datasets import read_events, read_feed, read_lines, read_requests
 from stakewatch.sources.raw_csv import write_exports
@@ -120,13 +120,24 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_features(spark, data_dir).training_set(exclude=["customer_id"])
 
 
-def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as bronze, merge the feed into it batch by batch, and read it back."""
+def _with_merged_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     medallion.store(warehouse, BRONZE, read_events(spark, data_dir), BY_MONTH)
     for batch in batches_by_time(read_feed(spark, data_dir), "received_at"):
         incremental.merge_into_bronze(warehouse, batch)
-    return warehouse.read(BRONZE).drop(BY_MONTH)
+    return warehouse
+
+
+def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as bronze, merge the feed into it batch by batch, and read it back."""
+    return _with_merged_bronze(spark, data_dir).read(BRONZE)
+
+
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact bronze after merging the feed, and account per month for the rows that changed."""
+    warehouse = _with_merged_bronze(spark, data_dir)
+    warehouse.compact(BRONZE)
+    return monthly_turnover(read_events(spark, data_dir), warehouse.read(BRONZE))
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +148,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     days = keys_of(feed, DAY_KEY, BY_MONTH)
     earlier = days.inside(with_period(history, BY_MONTH)).drop(BY_MONTH)
     incremental.recompute_days(warehouse, GOLD, days, merged_events(earlier, feed))
-    return warehouse.read(GOLD).drop(BY_MONTH)
+    return warehouse.read(GOLD)
 
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from stakewatch.ml.scaling import standardised
 from stakewatch.schemas import LABEL, MODEL_FEATURES
 from stakewatch.sources.records import from_records
 
+_MOST_STEPS = 10_000
+
 
 def logistic_odds_ratios(
     labelled: DataFrame, features: Sequence[str] = MODEL_FEATURES, penalty: float = 0.005
@@ -29,8 +31,14 @@ def logistic_odds_ratios(
         # MLlib halves its penalty, and would otherwise apply it on a scale of its own.
         # At this tolerance it may log a failed line search once it has reached the minimum.
         model = LogisticRegression(
-            labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=200
+            labelCol=LABEL,
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-14,
+            maxIter=_MOST_STEPS,
         ).fit(examples)
+        if model.summary.totalIterations >= _MOST_STEPS:
+            raise RuntimeError(f"The logistic fit has not settled after {_MOST_STEPS} steps.")
         ratios = [math.exp(weight) for weight in (model.intercept, *model.coefficients.toArray())]
     records = [{"term": term, "odds_ratio": ratio} for term, ratio in zip(terms, ratios)]
     return from_records(labelled.sparkSession, records, "term STRING, odds_ratio DOUBLE")

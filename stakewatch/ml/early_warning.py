@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stakewatch.functions.columns import named
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.money import total
-from stakewatch.ml.boosting import Settings
+from stakewatch.ml.trees import Settings
 from stakewatch.ml.validation import split_and_score
 from stakewatch.plans.facts import IS_ATTRIBUTED, event_facts
 from stakewatch.plans.features import with_model_features
@@ -25,7 +25,7 @@ _RECENT_PLAY = {
 FEATURES = (*MODEL_FEATURES, *_RECENT_PLAY)
 
 # Later flags are few and hard to foresee, so the trees are kept small.
-SETTINGS = Settings(max_depth=2, learning_rate=0.2, min_child_weight=20, n_estimators=20)
+SETTINGS = Settings(max_depth=2, min_child_weight=5, n_estimators=50)
 
 
 def customers_at(events: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:

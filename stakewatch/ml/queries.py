@@ -1,7 +1,9 @@
 """The modelling jobs, ready to run on a data folder. They store to a scratch warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stakewatch.jobs import feature_store
 from stakewatch.jobs.incremental import recompute_features
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml import (
@@ -9,19 +11,30 @@ from stakewatch.ml import (
     early_warning,
     explain,
     metrics,
+    monthly,
     past_trials,
+    retraining,
     scoring,
     search,
     similarity,
     validation,
 )
 from stakewatch.ml.boosting import RiskModel, Trainer
+from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_split
 from stakewatch.operators.lineage import checkpoint
 from stakewatch.plans.customers import labelled_customers
 from stakewatch.plans.deliveries import merged_events
 from stakewatch.plans.features import labelled_features
-from stakewatch.sources.datasets import read_events, read_feed, read_trial_scores, read_trials
+from stakewatch.schemas import LABEL
+from stakewatch.session import concurrently
+from stakewatch.sources.datasets import (
+    read_events,
+    read_feed,
+    read_requests,
+    read_trial_scores,
+    read_trials,
+)
 from stakewatch.sources.warehouse import Warehouse
 
 
@@ -39,6 +52,12 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[RiskModel, DataFrame]:
     return Trainer(customers.where(IS_TRAIN)).fit(), customers
 
 
+def _merge_feed(features: feature_store.FeatureTable, data_dir: str) -> None:
+    spark = features.warehouse.spark
+    history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
+    recompute_features(features.warehouse, merged_events(history, feed), feed)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled customers repeatably, 67% for training and 33% for testing."""
     return with_split(labelled_customers(read_events(spark, data_dir)))
@@ -54,6 +73,11 @@ def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate(Warehouse.scratch(spark), _customers(spark, data_dir))
 
 
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the classifier until it stops improving on held-out customers, and list its rounds."""
+    return validation.early_stopping_curve(Warehouse.scratch(spark), _customers(spark, data_dir))
+
+
 def risk_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the classifier over a hundred trials, promote the best, and list the trials."""
     return search.search_and_promote(published_features(spark, data_dir))
@@ -63,7 +87,8 @@ def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a model into production, then load it and score every customer by key."""
     features = published_features(spark, data_dir)
     scoring.train_and_promote(features)
-    return scoring.score_customers(features, features.read().select("customer_id"))
+    keys = features.read().select("customer_id")
+    return scoring.score_customers(features.warehouse, keys, repeats=False)
 
 
 def predicted_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +101,35 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     features = published_features(spark, data_dir)
     scoring.train_and_promote(features)
     scoring.refresh_predictions(features)
-    history, feed = read_events(spark, data_dir), read_feed(spark, data_dir)
-    recompute_features(features.warehouse, merged_events(history, feed), feed)
+    _merge_feed(features, data_dir)
     return scoring.rescore(features)
 
 
+def model_retrain_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train again after merging the feed, promote the new model if it is better, and show both."""
+    features = published_features(spark, data_dir)
+    scoring.train_and_promote(features)
+    _merge_feed(features, data_dir)
+    decision, registry = retraining.retrain(features), ModelRegistry(features.warehouse)
+    return with_split(features.training_set()).select(
+        "customer_id",
+        LABEL,
+        "split",
+        registry.load(decision.incumbent).chance().alias("incumbent_score"),
+        registry.load(decision.candidate).chance().alias("candidate_score"),
+        F.lit(decision.promoted).alias("promoted"),
+    )
+
+
+def multi_table_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a monthly model on two feature tables, and score each request from its keys alone."""
+    warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
+    tables = (feature_store.publish_from_events, feature_store.publish_monthly)
+    concurrently(spark, lambda publish: publish(warehouse, events), tables)
+    monthly.train_and_promote(warehouse, events)
+    return monthly.score_requests(warehouse, read_requests(spark, data_dir))
+
+
 def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict later flags from what was known before the cut-off day."""
     return early_warning.early_warning_scores(read_events(spark, data_dir))

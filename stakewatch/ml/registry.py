@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from stakewatch.functions.columns import named
 from stakewatch.ml.boosting import RiskModel
+from stakewatch.sources import files
 from stakewatch.sources.records import from_records
 from stakewatch.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ ARCHIVED = "Archived"
 
 PROMOTIONS = "model_promotions"
 _PROMOTION_SCHEMA = (
-    "name STRING, promotion INT, version INT, run_id STRING, folder STRING, "
+    "name STRING, entry INT, version INT, promoted BOOLEAN, run_id STRING, file STRING, "
     "features ARRAY<STRING>, avg_precision DOUBLE"
 )
 
@@ -33,9 +34,13 @@ class ModelRegistry:
     name: str = MODEL_NAME
 
     def register(
-        self, model: RiskModel, run_id: str | None = None, avg_precision: float | None = None
+        self,
+        model: RiskModel,
+        run_id: str | None = None,
+        avg_precision: float | None = None,
+        promote: bool = True,
     ) -> int:
-        """Save ``model`` as the next version and put it into production. Returns the version.
+        """Save ``model`` as the next version, by default in production. Returns the version.
 
         A ``run_id`` registers once: a run that is repeated gets its earlier version back.
         """
@@ -44,14 +49,15 @@ class ModelRegistry:
             if run_id is not None and entry["run_id"] == run_id:
                 return entry["version"]
         version = 1 + max((entry["version"] for entry in log), default=0)
-        folder = f"models/{self.name}/{version}-{uuid.uuid4().hex[:8]}"
-        model.save(self.warehouse.path(folder))
+        file = f"models/{self.name}/{version}-{uuid.uuid4().hex[:8]}.json"
+        files.write_text(self.warehouse.spark, self.warehouse.path(file), model.to_json())
         self._append(
             name=self.name,
-            promotion=len(log) + 1,
+            entry=len(log) + 1,
             version=version,
+            promoted=promote,
             run_id=run_id,
-            folder=folder,
+            file=file,
             features=model.features,
             avg_precision=avg_precision,
         )
@@ -60,15 +66,20 @@ class ModelRegistry:
     def promote(self, version: int) -> None:
         """Put an earlier version back into production, archiving the current one."""
         log = self._log()
-        self._append(**{**self._find(log, version), "promotion": len(log) + 1})
+        self._append(**{**self._find(log, version), "entry": len(log) + 1, "promoted": True})
 
     def load(self, version: int | None = None) -> RiskModel:
         """A saved model, by default the one in production."""
-        return RiskModel.load(self.warehouse.path(self._find(self._log(), version)["folder"]))
+        path = self.warehouse.path(self._find(self._log(), version)["file"])
+        return RiskModel.from_json(files.read_text(self.warehouse.spark, path))
+
+    def production_version(self) -> int:
+        """The number of the version that is in production."""
+        return self._find(self._log(), None)["version"]
 
     def versions(self) -> DataFrame:
         """Each version with its run, features, held-out quality and stage."""
-        is_current = "promotion = max(promotion) OVER (PARTITION BY name)"
+        is_current = "entry = max(if(promoted, entry, 0)) OVER (PARTITION BY name)"
         return (
             from_records(self.warehouse.spark, self._log(), _PROMOTION_SCHEMA)
             .select("*", *named(is_current=is_current))
@@ -81,11 +92,11 @@ class ModelRegistry:
             return []
         log = self.warehouse.read(PROMOTIONS)
         entries = (row.asDict() for row in log.where(log["name"] == self.name).collect())
-        return sorted(entries, key=lambda entry: entry["promotion"])
+        return sorted(entries, key=lambda entry: entry["entry"])
 
     def _find(self, log: list[dict], version: int | None) -> dict:
         for entry in reversed(log):
-            if version in (None, entry["version"]):
+            if entry["promoted"] if version is None else entry["version"] == version:
                 return entry
         raise LookupError(f"Model {self.name} has no version {version or 'in production'}.")
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import named
-from stakewatch.ml.boosting import sized_for_iteration
 from stakewatch.ml.scaling import standardised
 from stakewatch.ml.splits import SEED
+from stakewatch.operators.lineage import checkpoint
 from stakewatch.operators.neighbours import nearest_neighbours
 from stakewatch.schemas import LABEL, MODEL_FEATURES
 
 _STARTS = 10
+_MOST_STEPS = 10_000
+# Each step is a Spark job, so smaller tasks cost more than they save.
+_ROWS_PER_TASK = 25_000
 
 
 def _k_means(points: DataFrame, segments: int) -> KMeansModel:
@@ -24,10 +27,12 @@ def _k_means(points: DataFrame, segments: int) -> KMeansModel:
             initSteps=segments,
             weightCol="weight",
             predictionCol="segment",
-            maxIter=300,
+            maxIter=_MOST_STEPS,
             tol=1e-4,
             seed=SEED + start,
         ).fit(points)
+        if model.summary.numIter >= _MOST_STEPS:
+            raise RuntimeError(f"k-means has not settled after {_MOST_STEPS} steps.")
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a segment empty in each of {_STARTS} starts.")
@@ -37,11 +42,13 @@ def _with_segment(customers: DataFrame, segments: int) -> DataFrame:
     """Add ``segment``. Equal vectors are clustered once, weighted by their number."""
     features = array_to_vector("vector").alias("features")
     counted = customers.groupBy("vector").agg(*named(weight="count(*)"))
-    points, distinct = sized_for_iteration(counted.select("*", features))
+    points = checkpoint(counted.select("*", features))
+    distinct = points.count()
     if distinct <= segments:
         one_each = points.selectExpr("vector", "row_number() OVER (ORDER BY vector) - 1 AS segment")
         return customers.join(F.broadcast(one_each), "vector")
-    return _k_means(points, segments).transform(customers.select("*", features))
+    model = _k_means(points.coalesce(1 + distinct // _ROWS_PER_TASK), segments)
+    return model.transform(customers.select("*", features))
 
 
 def behaviour_segments(labelled: DataFrame, segments: int = 5) -> DataFrame:

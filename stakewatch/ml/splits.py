@@ -10,6 +10,9 @@ TEST_SHARE = 0.33
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
+# The sixth of the training customers that tells a fit when to stop.
+IS_WATCHED = f"{draw('customer_id', 6, SEED + 1)} = 0"
+
 _TICKETS = 1_000_000
 
 

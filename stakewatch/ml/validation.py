@@ -5,10 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from stakewatch.ml.boosting import Settings, Trainer
+from stakewatch.jobs.feature_store import CUSTOMER_LOOKUP
+from stakewatch.ml.boosting import Trainer
 from stakewatch.ml.metrics import average_precision
+from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_fold, with_split
-from stakewatch.ml.tracking import Trial, new_run_id, record_trials
+from stakewatch.ml.tracking import Trial, new_run_id, record_rounds, record_trials
+from stakewatch.ml.trees import Settings
 from stakewatch.operators.lineage import checkpoint
 from stakewatch.schemas import LABEL, MODEL_FEATURES
 from stakewatch.session import concurrently
@@ -37,6 +40,23 @@ def holdout(
     return scored
 
 
+def early_stopping_curve(
+    warehouse: Warehouse, labelled: DataFrame, settings: Settings = Settings(n_estimators=200)
+) -> DataFrame:
+    """Add trees until the held-out error has not fallen for 50 rounds, and return each round.
+
+    The rounds are recorded, and the model is saved as of its best one. If either side of the split
+    is empty there is nothing to measure, and so there are no rounds and no model.
+    """
+    trainer = Trainer(checkpoint(with_split(labelled)), watch=IS_TEST, lookups=[CUSTOMER_LOOKUP])
+    run_id = new_run_id()
+    if not (trainer.fitted_rows and trainer.watched_rows):
+        return record_rounds(warehouse, run_id, settings, errors=[], best=0)
+    model = trainer.fit(settings)
+    ModelRegistry(warehouse).register(model, run_id)
+    return record_rounds(warehouse, run_id, settings, model.errors, len(model.trees))
+
+
 def cross_validate(
     warehouse: Warehouse, labelled: DataFrame, folds: int = 3, settings: Settings = Settings()
 ) -> DataFrame:

@@ -8,12 +8,16 @@ keys: both sides get their own shuffle, and hot keys are split.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most key data that one join broadcasts.
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 8
+# A salted join gives a key one more task for so many rows. Its hottest keys get this, at most.
+ROWS_PER_SALT = 10_000
+_MOST_SALTED_KEYS = 1_000
+_MOST_SALTS = 1_000
 
 
 def key_bytes(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -35,6 +39,29 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return _join(rows, table.dropna(subset=list(keys)), keys, "left")
 
 
+def salted_lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """:func:`lookup_join` for narrow rows, whose hot keys compress too well to look skewed.
+
+    The keys are counted first. A hot key's rows are dealt over several tasks, each of which gets a
+    copy of its entry in ``table``. Null is dealt out like any key, and has no entry to copy.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MOST_SALTS)).cast("int")
+    counted = rows.groupBy(digest).agg(salts.alias("_salts")).where("_salts > 1")
+    hot = F.broadcast(counted.orderBy(F.desc("_salts"), "_digest").limit(_MOST_SALTED_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", digest).join(hot, "_digest", "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    # Equal rows are told apart by the task that read them.
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_salts"))
+    copied = salted(table, F.explode(F.expr("sequence(0, _salts - 1)")))
+    return lookup_join(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, null equal to null."""
     return _join(rows, others.selectExpr(*keys), keys, "left_semi")

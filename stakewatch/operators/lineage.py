@@ -20,10 +20,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a measured size. A later join broadcasts it if it is under
     Spark's threshold, sparing the other side a shuffle, and shuffles it otherwise.
     """
-    spark = frame.sparkSession
-    path = f"{files.scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, files.scratch_folder(frame.sparkSession))
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, after which the files are removed."""
+    folder = files.scratch_folder(frame.sparkSession)
+    try:
+        yield _written(frame, folder)
+    finally:
+        files.release(frame.sparkSession, folder)
 
 
 @contextmanager

@@ -1,86 +1,41 @@
-"""Keyed changes to a partitioned table that leave the other partitions alone."""
+"""Bringing some rows of a stored table in line with what they should be."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stakewatch.functions.columns import named
-from stakewatch.operators.partitions import KeyFilter, in_partitions, partitions_of
+from stakewatch.operators.joins import rows_in
+from stakewatch.operators.lineage import materialized
 from stakewatch.operators.repeat import repeat_rows
-from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
+from stakewatch.sources.warehouse import Warehouse
 
-INSERT = "insert"
-UPSERT = "upsert"
-DELETE = "delete"
 
-
-def _rewrite(
-    warehouse: Warehouse, table: str, removed: KeyFilter, added: DataFrame, partition: str
-) -> None:
-    """Write the partitions that ``removed`` names anew, without its keys and with ``added``."""
-    if not removed.partitions:
-        return
-    stored = in_partitions(warehouse.read(table), partition, removed.partitions)
-    in_place, shuffled = removed.outside_parts(stored)
-    regrouped = grouped_for_writing(shuffled.unionByName(added), [partition])
-    warehouse.overwrite_partitions(table, in_place.unionByName(regrouped), [partition])
-
-
-def upsert(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], partition: str
+def reconcile(
+    warehouse: Warehouse,
+    table: str,
+    stored: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    removable: str = "true",
 ) -> None:
-    """Put ``rows`` in place of the stored rows with their keys. Repeating this changes nothing."""
-    _rewrite(warehouse, table, KeyFilter(rows, keys, partition), rows, partition)
-
-
-def as_changes(rows: DataFrame, action: str) -> DataFrame:
-    """Mark rows with what :func:`apply_changes` shall do with them."""
-    return rows.selectExpr("*", f"'{action}' AS action")
-
-
-def apply_changes(
-    warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str], partition: str
-) -> None:
-    """Apply ``changes``, which has the table's columns and an ``action``.
-
-    ``delete`` removes the stored rows with the same key, ``insert`` adds the row, and ``upsert``
-    does both. Upserts and deletes may be applied twice. A partition that only gains inserts is
-    appended to, and the others named in ``changes`` are rewritten. ``changes`` is read several
-    times while the table changes, so it must be stored.
-    """
-    removed = KeyFilter(changes.where(f"action != '{INSERT}'"), keys, partition)
-    added = changes.where(f"action != '{DELETE}'").drop("action")
-    growing = partitions_of(added, partition)
-
-    # An overwrite passes over a partition for which it has no rows, so those are emptied apart.
-    emptied = removed.partitions - growing
-    if emptied:
-        left = removed.outside(in_partitions(warehouse.read(table), partition, emptied))
-        emptied -= partitions_of(left, partition)
-
-    replacing = in_partitions(added, partition, removed.partitions)
-    _rewrite(warehouse, table, removed, replacing, partition)
-    if emptied:
-        warehouse.empty_partitions(table, partition, emptied)
-    if appended := growing - removed.partitions:
-        new_rows = in_partitions(added, partition, appended)
-        warehouse.append(table, grouped_for_writing(new_rows, [partition]), [partition])
-
-
-def changes_between(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The changes, keyed by whole rows, that turn ``stored`` into ``wanted``.
+    """Change ``table`` so that it holds ``wanted`` in place of ``stored``.
 
-    ``stored`` is a selection of a table's rows with all their copies. Rows on which the two agree
-    need no change, so once the changes are applied, the same comparison finds none.
+    ``stored`` are all the table's rows with some ``keys``, which need not be unique. Rows on which
+    the two agree are not written, so doing this again changes nothing. A key that loses a row is
+    removed as a whole, and the rows that it keeps are added again. Keys that do not satisfy
+    ``removable`` only gain rows.
     """
     columns = stored.columns
-    action = f"CASE WHEN had = 0 THEN '{INSERT}' ELSE if(needs = 0, '{DELETE}', '{UPSERT}') END"
-    differences = (
+    counted = (
         stored.selectExpr("*", "true AS is_stored")
         .unionByName(wanted.selectExpr(*columns, "false AS is_stored"))
         .groupBy(*columns)
         .agg(*named(had="count_if(is_stored)", needs="count_if(NOT is_stored)"))
-        .where("had != needs")
-        .selectExpr(*columns, f"{action} AS action", "greatest(needs, 1) AS copies")
     )
-    return repeat_rows(differences, "copies")
+    with materialized(counted) as rows:
+        removed = rows.where(f"needs < had AND {removable}").select(*keys)
+        gained = rows.selectExpr(*columns, "needs - had AS copies")
+        kept = rows_in(rows, removed, keys).selectExpr(*columns, "least(needs, had) AS copies")
+        added = repeat_rows(gained.unionByName(kept).where("copies > 0"), "copies")
+        warehouse.change(table, added, removed)

@@ -6,12 +6,15 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.columns import named
 from stakewatch.functions.dates import readable_day
 from stakewatch.operators.joins import BROADCAST_BYTES, key_bytes, rows_in, rows_not_in
 
 # Partition columns by time, as integers such as 202304 and 20230415. Undated rows get 0.
 BY_MONTH = "event_month"
 BY_DAY = "event_day"
+# The most keys that are written into a scan's filter.
+SCAN_FILTER_KEYS = 5_000
 _PERIOD_NUMBERS = {
     BY_MONTH: "year(_day) * 100 + month(_day)",
     BY_DAY: "year(_day) * 10000 + month(_day) * 100 + dayofmonth(_day)",
@@ -61,33 +64,45 @@ class KeyFilter:
         self, batch: DataFrame, keys: Sequence[str], partition: str, limit: int = BROADCAST_BYTES
     ):
         self._batch, self._keys, self._partition = batch, keys, partition
-        size = F.expr(f"{key_bytes(batch, keys)} AS size")
-        measured = sorted(batch.groupBy(partition).agg(size).collect(), key=lambda row: row.size)
-        so_far = accumulate(row.size for row in measured)
+        figures = named(size=key_bytes(batch, keys), keys="count(*)")
+        measured = sorted(batch.groupBy(partition).agg(*figures).collect(), key=lambda r: r.size)
         self.partitions = {row[partition] for row in measured}
-        self._heavy = {row[partition] for row, total in zip(measured, so_far) if total > limit}
+
+        def lightest(figure: str, most: int) -> set[int]:
+            so_far = accumulate(row[figure] for row in measured)
+            return {row[partition] for row, total in zip(measured, so_far) if total <= most}
+
+        self._heavy = self.partitions - lightest("size", limit)
+        self._sparse = lightest("keys", SCAN_FILTER_KEYS) - self._heavy
+
+    def narrowed(self, table: DataFrame) -> DataFrame:
+        """``table`` less rows that cannot match, by filters that reach its Parquet scan.
+
+        In partitions that the batch touches with few keys, the scan asks for just their values of
+        the first key column. If the table is clustered by it, the files of all others are skipped.
+        """
+        sparse, first = _is_among(self._partition, self._sparse), F.col(self._keys[0])
+        values = [value for (value,) in self._batch.where(sparse).select(first).distinct().collect()]
+        wanted = first.isin(values) | first.isNull() if None in values else first.isin(values)
+        return table.where(sparse).where(wanted).unionByName(table.where(f"NOT {sparse}"))
 
     def inside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key the batch holds."""
         searched = in_partitions(table, self._partition, self.partitions)
-        return DataFrame.unionByName(*self._joined(searched, rows_in))
+        return self._joined(searched, rows_in)
 
     def outside(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key the batch does not hold."""
-        return DataFrame.unionByName(*self.outside_parts(table))
-
-    def outside_parts(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """:meth:`outside`, as the rows that stayed in place and those that were shuffled."""
         return self._joined(table, rows_not_in)
 
-    def _joined(self, table: DataFrame, join: Callable) -> tuple[DataFrame, DataFrame]:
+    def _joined(self, table: DataFrame, join: Callable) -> DataFrame:
         heavy = _is_among(self._partition, self._heavy)
         light = f"NOT {heavy}"
         few, many = (self._batch.where(part).selectExpr(*self._keys) for part in (light, heavy))
-        return (
-            join(table.where(light), F.broadcast(few), self._keys),
-            join(table.where(heavy), many.distinct(), self._keys),
-        )
+        in_place = join(table.where(light), F.broadcast(few), self._keys)
+        if not self._heavy:
+            return in_place
+        return in_place.unionByName(join(table.where(heavy), many.distinct(), self._keys))
 
 
 def keys_of(events: DataFrame, keys: Sequence[str], period: str) -> KeyFilter:

@@ -21,3 +21,16 @@ def repeat_rows(
     size = f"CAST(least({copies} - _emitted, {chunk}) AS INT)"
     expanded = spread.selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy")
     return expanded.drop(copies, "_emitted", "_copy")
+
+
+def repeat_in_place(
+    rows: DataFrame, copies: str, keys: Sequence[str], chunk: int = COPIES_PER_CHUNK
+) -> DataFrame:
+    """:func:`repeat_rows` for counts that are nearly all small. ``rows`` is read twice.
+
+    Each row's first chunk is emitted where the row is, so only what exceeds that is shuffled.
+    """
+    size = f"CAST(least({copies}, {chunk}) AS INT)"
+    first = rows.selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy").drop(copies, "_copy")
+    excess = rows.where(f"{copies} > {chunk}").withColumn(copies, rows[copies] - chunk)
+    return first.unionByName(repeat_rows(excess, copies, keys, chunk))

@@ -9,13 +9,12 @@ more than they measure, and are kept because models and reports depend on them:
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import IS_REGISTRATION, IS_SPORTS_BET
 from stakewatch.functions.money import MONEY_TOTAL, count_ratio, money_as_double, money_ratio
-from stakewatch.operators.joins import BROADCAST_BYTES, key_bytes, lookup_join, rows_in
+from stakewatch.operators.joins import lookup_join, rows_in, salted_lookup_join
 from stakewatch.plans.customers import DEMOGRAPHICS, first_registrations
 from stakewatch.plans.gold import counted_days
 from stakewatch.schemas import LABEL, MODEL_FEATURES
@@ -143,6 +142,13 @@ def _all_features(totals: DataFrame, casino_from_zero: bool = False) -> DataFram
     return totals.selectExpr("customer_id", *_features(_COMPUTED_FEATURES))
 
 
+def _for_each_registration(registrations: DataFrame, computed: DataFrame) -> DataFrame:
+    """Registrations without an id bypass the join, in which they would all meet in one task."""
+    known = lookup_join(registrations.where("customer_id IS NOT NULL"), computed, ["customer_id"])
+    anonymous = registrations.where("customer_id IS NULL")
+    return known.unionByName(anonymous, allowMissingColumns=True).fillna(0)
+
+
 def customer_activity(events: DataFrame) -> DataFrame:
     """Lifetime totals, averages and frequencies of every active customer, registered or not."""
     totals = counted_days(events).groupBy("customer_id").agg(*named(**_ACTIVITY_TOTALS))
@@ -165,7 +171,7 @@ def customer_features(
     """
     registrations = events.where(IS_REGISTRATION).select("customer_id", *DEMOGRAPHICS)
     computed = _all_features(_customer_totals(events, dedupe_flags), casino_from_zero)
-    return lookup_join(registrations, computed, ["customer_id"]).fillna(0)
+    return _for_each_registration(registrations, computed)
 
 
 def keyed_features(events: DataFrame) -> DataFrame:
@@ -174,19 +180,12 @@ def keyed_features(events: DataFrame) -> DataFrame:
     return customers.join(_all_features(_customer_totals(events)), "customer_id", "left").fillna(0)
 
 
-def features_of_customers(
-    events: DataFrame, customers: DataFrame, limit: int = BROADCAST_BYTES
-) -> DataFrame:
-    """:func:`keyed_features` of just the given customer ids.
+def features_of_customers(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`keyed_features` of just the given customer ids. No other events are rolled up.
 
-    Up to ``limit`` bytes of ids are broadcast, and all other events dropped where they are read.
-    Beyond that, rolling everyone up costs less than shuffling the events in order to filter them.
+    ``customers`` should be stored, so that Spark can choose the join by their measured size.
     """
-    key = ["customer_id"]
-    (size,) = customers.selectExpr(key_bytes(customers, key)).first()
-    if size <= limit:
-        return keyed_features(rows_in(events, F.broadcast(customers), key))
-    return rows_in(keyed_features(events), customers, key)
+    return keyed_features(rows_in(events, customers, ["customer_id"]))
 
 
 def compute_features(
@@ -205,7 +204,7 @@ def compute_features(
     totals = activity.join(_sports_totals(bets), "customer_id", "left")
     customers = registrations.select("customer_id", *DEMOGRAPHICS)
     computed = _all_features(totals, casino_from_zero)
-    return lookup_join(customers, computed, ["customer_id"]).fillna(0)
+    return _for_each_registration(customers, computed)
 
 
 def with_model_features(customers: DataFrame, events: DataFrame) -> DataFrame:
@@ -251,4 +250,4 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
         .selectExpr("customer_id", "day", *_features(MODEL_FEATURES))
         .fillna(0)
     )
-    return lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")
+    return salted_lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.events import IS_ACTIVITY, IS_BET, IS_DEPOSIT, IS_FLAG, IS_WITHDRAWAL
 from stakewatch.functions.money import money_ratio
-from stakewatch.operators.repeat import repeat_rows
+from stakewatch.operators.repeat import repeat_in_place
 
 DAY_KEY = ("customer_id", "date")
 
@@ -79,7 +79,7 @@ def daily_activity(events: DataFrame, dedupe_flags: bool = False) -> DataFrame:
     date cannot be tied to each other, so there each event type keeps a row of its own.
     """
     days = counted_days(events, dedupe_flags)
-    return days.drop("copies") if dedupe_flags else repeat_rows(days, "copies", DAY_KEY)
+    return days.drop("copies") if dedupe_flags else repeat_in_place(days, "copies", DAY_KEY)
 
 
 def _daily(rows: DataFrame, totals: Mapping[str, str], measures: Mapping[str, str]) -> DataFrame:

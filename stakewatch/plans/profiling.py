@@ -37,19 +37,12 @@ def feature_correlations(
 ) -> DataFrame:
     """Pearson's coefficient of each two ``columns``, in one pass. Null if either is constant."""
     pairs = list(combinations(sorted(columns), 2))
-    stacked = ", ".join(f"{n}, double({a}), double({b})" for n, (a, b) in enumerate(pairs))
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    coefficients = (
-        labelled.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
-        .groupBy("pair")
-        .agg(*named(correlation=f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL)"))
+    deviations = {f"sd_{c}": f"if(min({c}) < max({c}), stddev_pop({c}), NULL)" for c in columns}
+    covariances = {f"cov_{n}": f"covar_pop({a}, {b})" for n, (a, b) in enumerate(pairs)}
+    rows = (f"'{a}', '{b}', try_divide(cov_{n}, sd_{a} * sd_{b})" for n, (a, b) in enumerate(pairs))
+    return labelled.agg(*named(**deviations, **covariances)).selectExpr(
+        f"stack({len(pairs)}, {', '.join(rows)}) AS (column_a, column_b, correlation)"
     )
-    names = from_records(
-        labelled.sparkSession,
-        [{"pair": n, "column_a": a, "column_b": b} for n, (a, b) in enumerate(pairs)],
-        "pair INT, column_a STRING, column_b STRING",
-    )
-    return names.join(coefficients, "pair", "left").drop("pair")
 
 
 def feature_drift(

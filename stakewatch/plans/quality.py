@@ -1,7 +1,6 @@
 """Checks for the faults that distort the silver, gold and feature tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,12 +9,13 @@ from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import (
     IS_BET,
     IS_DEPOSIT,
+    IS_FLAG,
     IS_KNOWN_EVENT,
     IS_MONEY_EVENT,
     IS_REGISTRATION,
     IS_WITHDRAWAL,
 )
-from stakewatch.functions.money import MONEY_TOTAL, money_as_double, total
+from stakewatch.functions.money import money_as_double, total
 from stakewatch.schemas import EVENT_COLUMNS
 
 _OWN_AMOUNT = f"""CASE WHEN {IS_BET} THEN wager_amount WHEN {IS_DEPOSIT} THEN deposit_amount
@@ -79,36 +79,29 @@ def key_violations(rows: DataFrame, keys: Sequence[str], details: Sequence[str]
     )
 
 
-def layer_reconciliation(
-    bets: DataFrame, deposits: DataFrame, gold: DataFrame, features: DataFrame
-) -> DataFrame:
-    """Customers whose stakes or deposits differ between the silver, gold and feature tables."""
-    sources = [
-        (bets, {"silver_wagered": "wager_amount"}),
-        (deposits, {"silver_deposited": "deposit_amount"}),
-        (gold, {"gold_wagered": "total_wagered", "gold_deposited": "total_deposit_amt"}),
-        (
-            features,
-            {"feature_wagered": "total_wagered_amt", "feature_deposited": "total_deposit_amt"},
-        ),
-    ]
-    amounts = [
-        table.selectExpr(
-            "customer_id",
-            *(f"CAST({column} AS {MONEY_TOTAL}) AS {name}" for name, column in columns.items()),
-        )
-        for table, columns in sources
-    ]
-    measures = ("wagered", "deposited")
-    sums = {
-        f"{layer}_{measure}": total(f"{layer}_{measure}")
-        for measure in measures
-        for layer in ("silver", "gold", "feature")
+def layer_reconciliation(events: DataFrame) -> DataFrame:
+    """Customers whose stakes or deposits differ between the silver, gold and feature tables.
+
+    One roll-up gives all three. Silver holds each event once, gold holds a day once for each of
+    its flags, and the feature table holds gold's sums once for each registration.
+    """
+    amounts = {
+        "wagered": total("wager_amount", where=IS_BET),
+        "deposited": total("deposit_amount", where=IS_DEPOSIT),
+    }
+    # Flags without a date cannot be tied to a day, so they repeat no money.
+    copies = f"if(date IS NULL, 1, greatest(count_if({IS_FLAG}), 1))"
+    layers = {
+        "silver": "sum({})",
+        "gold": "sum({} * copies)",
+        "feature": "sum({} * copies) * sum(registrations)",
     }
+    sums = {f"{layer}_{m}": formula.format(m) for m in amounts for layer, formula in layers.items()}
     return money_as_double(
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), amounts)
-        .where("customer_id IS NOT NULL")
+        events.where(f"{IS_KNOWN_EVENT} AND customer_id IS NOT NULL")
+        .groupBy("customer_id", "date")
+        .agg(*named(**amounts, copies=copies, registrations=f"count_if({IS_REGISTRATION})"))
         .groupBy("customer_id")
         .agg(*named(**sums))
-        .where(" OR ".join(f"silver_{m} != gold_{m} OR gold_{m} != feature_{m}" for m in measures))
+        .where(" OR ".join(f"silver_{m} != gold_{m} OR gold_{m} != feature_{m}" for m in amounts))
     )

@@ -102,13 +102,7 @@ def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose money is doubled or lost between silver, gold and features."""
-    events = read_events(spark, data_dir)
-    return quality.layer_reconciliation(
-        silver.BETS.rows(events),
-        silver.DEPOSITS.rows(events),
-        gold.daily_activity(events),
-        features.customer_features(events),
-    )
+    return quality.layer_reconciliation(read_events(spark, data_dir))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,25 @@ from stakewatch.functions.events import IS_BET
 from stakewatch.functions.money import money_as_double, total
 from stakewatch.plans.facts import IS_ATTRIBUTED, roll_up
 
+SPEND = ("wagered", "net_loss", "deposited", "withdrawn")
+MONTH_KEY = ("customer_id", "month")
+
 
 def customer_spend(facts: DataFrame) -> DataFrame:
     """The money that each customer has staked, lost, paid in and taken out."""
     spend = roll_up(facts.where("transacted AND customer_id IS NOT NULL"), "customer_id")
-    amounts = ("wagered", "net_loss", "deposited", "withdrawn")
     return money_as_double(
-        spend.selectExpr("customer_id", *amounts, "deposited - withdrawn AS net_deposited")
+        spend.selectExpr("customer_id", *SPEND, "deposited - withdrawn AS net_deposited")
     )
 
 
+def monthly_spend(facts: DataFrame) -> DataFrame:
+    """The same amounts for each month in which the customer has a money event."""
+    dated = facts.where(f"transacted AND {IS_ATTRIBUTED}")
+    months = roll_up(dated, "customer_id", *named(month=month_of()))
+    return money_as_double(months.select(*MONTH_KEY, *SPEND))
+
+
 def daily_kpis(facts: DataFrame) -> DataFrame:
     """The site's active, new and flagged customers, bets, stakes, revenue and cash flow per day."""
     customer_days = roll_up(

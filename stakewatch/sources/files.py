@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,6 +36,41 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that did not exist, which :func:`release` may remove later, and return it."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    _own_folders.add(path)
+    return path
+
+
+def release(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it with :func:`new_folder`, and tell whether it did."""
+    if path not in _own_folders:
+        return False
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)
+
+
+@contextmanager
+def released_on_failure(spark: SparkSession, path: str) -> Iterator[None]:
+    """:func:`release` a folder if the ``with`` block that fills it raises."""
+    try:
+        yield
+    except Exception:
+        release(spark, path)
+        raise
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -47,6 +86,14 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    file_system, draft = _locate(spark, f"{path}.draft")
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a file that :func:`write_text` wrote."""
     file_system, location = _locate(spark, path)
@@ -72,8 +119,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/stakewatch-{uuid.uuid4().hex}"
+    path = new_folder(spark, f"{shared_folder(spark)}/stakewatch-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path

@@ -1,49 +1,34 @@
 """A catalog database of Parquet tables under one storage folder."""
 
 import dataclasses
-import json
+import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.sources import files
-from stakewatch.sources.records import from_records
+from stakewatch.sources import files, versions
+from stakewatch.sources.versions import Definition, Version
 
-_DEFINITIONS = "_definitions"
+# A file of this size is not worth combining with others.
+FULL_FILE_BYTES = 16 * 2**20
+_FEWEST_BATCHES_TO_COMPACT = 10
+
+_log = logging.getLogger(__name__)
 
 
 class TableConflictError(ValueError):
     """A write was refused because it would damage something else that lies in the table's place."""
 
 
-class IncompleteTableError(RuntimeError):
-    """The table is being replaced, or the job that was replacing it stopped."""
-
-
-@dataclasses.dataclass(frozen=True)
-class _Definition:
-    """All that is needed to enter a table in a catalog."""
-
-    column_types: dict[str, str]
-    partition_by: list[str]
-    description: str = ""
-    properties: dict[str, str] = dataclasses.field(default_factory=dict)
-    complete: bool = True
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{_identifier(name)} {kind}" for name, kind in self.column_types.items())
-
-    def holds(self, rows: DataFrame, partition_by: Sequence[str]) -> bool:
-        same_columns = set(self.column_types) == set(rows.columns)
-        return same_columns and self.partition_by == list(partition_by)
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(map(_identifier, names))
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -53,21 +38,39 @@ def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str] = ()) -> Da
     return rows.hint("rebalance", *partition_by)
 
 
+def _write(rows: DataFrame, folder: str, definition: Definition) -> None:
+    options = {}
+    if definition.cluster_by:
+        order = [*definition.partition_by, definition.cluster_by]
+        # The other columns split a value that fills more than one file.
+        rest = (name for name in rows.columns if name not in order)
+        rows = rows.repartitionByRange(*order, *rest).sortWithinPartitions(*order)
+        options = {
+            f"parquet.bloom.filter.enabled#{definition.cluster_by}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
+    rows.write.partitionBy(*definition.partition_by).options(**options).parquet(folder)
+
+
 class Warehouse:
     """The tables of one deployment, readable in SQL as ``database.table``.
 
-    Table ``t`` lives in ``<root>/t``, and its definition in ``<root>/_definitions/t.json``. A table
-    that an earlier session wrote is registered again on first use, so jobs resume without a
-    lasting metastore. A folder that has no definition is not ours, and is never written to.
+    Each name is a plain view of the table's Parquet folders, which are registered in a second
+    database. The view hides partition columns and applies the batches of changes that have not been
+    compacted yet. All definitions lie with the data, so jobs resume without a lasting metastore.
+
+    A table has one writer at a time. Files that it no longer needs are removed if this process
+    wrote them, and otherwise listed by :meth:`retired_folders`.
     """
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
         self.database = database
         self.root = files.qualified(spark, root)
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(self.root)}"
-        )
+        self._files_database = _identifier(f"{database}_files")
+        self._registered: dict[str, Version] = {}
+        for name in (_identifier(database), self._files_database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(self.root)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -84,46 +87,45 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables in the storage folder."""
-        stored = files.names_in(self.spark, self.path(_DEFINITIONS))
-        return sorted(name.removesuffix(".json") for name in stored)
+        return sorted(filter(self.exists, files.names_in(self.spark, self.root)))
 
     def use(self) -> None:
         """Make this the session's current database, so that SQL finds every table by bare name."""
         for table in self.tables():
-            if self._definition(table).complete:
-                self.read(table)
+            self._open(table)
         self.spark.sql(f"USE {_identifier(self.database)}")
 
     def exists(self, table: str) -> bool:
         """Whether the storage folder holds the table."""
-        return files.exists(self.spark, self._definition_path(table))
+        return self._version(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table's current content."""
-        if self._is_registered(table):
-            self.spark.catalog.refreshTable(self.name(table))
-        elif self.exists(table):
-            self._register(table)
+        """The table's current content, as SQL shows it by name."""
+        self._open(table)
         return self.spark.table(self.name(table))
 
+    def read_partitioned(self, table: str) -> DataFrame:
+        """:meth:`read` with the partition columns, by which a job can skip most of the table."""
+        version = self._open(table)
+        return self.spark.sql(self._select(version, version.definition.column_types))
+
     def properties(self, table: str) -> dict[str, str]:
         """The properties that the table was stored with."""
-        return self._definition(table).properties
+        return self._open(table).definition.properties
 
     def create(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like``, unless just such a table exists."""
-        if self.exists(table):
-            if not self._definition(table).holds(like, partition_by):
+        if version := self._version(table):
+            stored = version.definition
+            if set(stored.column_types) != set(like.columns) or stored.partition_by != [*partition_by]:
                 raise TableConflictError(
                     f"{self.name(table)} exists with other columns or partitions. "
                     "Give this job a database and storage folder of its own."
                 )
-        elif self._is_registered(table):
+        elif self.spark.catalog.tableExists(self.name(table)):
             raise TableConflictError(f"{self.name(table)} is stored outside {self.root}.")
         else:
-            self._define(table, _Definition(dict(like.dtypes), list(partition_by)))
-        if not self._is_registered(table):
-            self._register(table)
+            self._rebuild(table, None, Definition(dict(like.dtypes), list(partition_by)))
 
     def replace(
         self,
@@ -132,86 +134,202 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         description: str = "",
         properties: Mapping[str, str] | None = None,
+        cluster_by: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Drop any earlier table, store ``rows`` in its place, and return them as read back."""
-        definition = _Definition(
-            dict(rows.dtypes), list(partition_by), description, dict(properties or {})
+        """Store ``rows`` in place of any earlier table, and return them as read back.
+
+        The earlier table stays readable until all rows are written, and ``check`` has seen them
+        without raising. With ``cluster_by``, each file holds a narrow range of that column, so that
+        a search for some values can skip the others.
+        """
+        definition = Definition(
+            dict(rows.dtypes), list(partition_by), description, dict(properties or {}), cluster_by
         )
-        self._define(table, dataclasses.replace(definition, complete=False))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite")
-        self._define(table, definition)
-        self._register(table)
+        self._rebuild(table, rows, definition, check)
         return self.spark.table(self.name(table))
 
     def clear(self, table: str) -> None:
         """Take all rows out of the table."""
-        stored = self._definition(table)
-        nothing = from_records(self.spark, [], stored.schema)
-        self.replace(table, nothing, stored.partition_by, stored.description, stored.properties)
+        self._rebuild(table, None, self._open(table).definition)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows, creating the table if it is absent."""
-        self._insert(table, rows, partition_by, overwrite=False)
+        """Add rows to a table that never loses any, creating it if it is absent."""
+        self.create(table, rows, partition_by)
+        target = self._rows_table(self._open(table))
+        rows.selectExpr(*map(_identifier, self.spark.table(target).columns)).write.insertInto(target)
+        self.spark.catalog.refreshTable(target)
 
-    def overwrite_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str]
+    def change(
+        self,
+        table: str,
+        added: DataFrame,
+        removed: DataFrame | None = None,
+        batch: int | None = None,
     ) -> None:
-        """Replace just the partitions that ``rows`` fall in, creating the table if it is absent.
+        """Remove the rows that have a key in ``removed`` and add others, all at once or not at all.
 
-        ``rows`` may be computed from the table: old files go only once every task has finished.
+        Only the change is written, so the cost follows its size and not the table's. The columns of
+        ``removed`` are the key, the same in every call, and null equals null. A micro-batch that
+        gives its number as ``batch`` has no effect when it comes a second time.
         """
-        self._insert(table, rows, partition_by, overwrite=True)
-
-    def empty_partitions(self, table: str, column: str, values: Iterable[int]) -> None:
-        """Take all rows out of the named partitions."""
-        others = ", ".join("NULL" for name in self.read(table).columns if name != column)
-        for value in values:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} PARTITION ({column} = {value}) "
-                f"SELECT {others} WHERE false"
-            )
+        version = self._open(table)
+        if batch is not None and batch == version.last_batch:
+            return
+        rows, keys = added.selectExpr("*", "'add' AS change_kind"), version.keys
+        if removed is not None:
+            keys = tuple(removed.columns)
+            if version.keys not in ((), keys):
+                raise TableConflictError(f"{self.name(table)} has changes by {version.keys}.")
+            removals = removed.selectExpr("*", "'remove' AS change_kind")
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        typed = [rows[name].cast(kind) for name, kind in version.definition.column_types.items()]
+
+        folder = versions.next_folder(self.spark, f"{version.folder}/changes")
+        with files.released_on_failure(self.spark, folder):
+            groups = ["change_kind", *version.definition.partition_by]
+            grouped = grouped_for_writing(rows.select(*typed, "change_kind"), groups)
+            grouped.write.partitionBy("change_kind").parquet(folder, mode="append")
+        if any(name.startswith("change_kind") for name in files.names_in(self.spark, folder)):
+            versions.commit_changes(self.spark, version, folder, keys, batch)
+            self._open(table)
+        else:
+            files.release(self.spark, folder)
 
-    def _definition_path(self, table: str) -> str:
-        return self.path(_DEFINITIONS, f"{table}.json")
-
-    def _definition(self, table: str) -> _Definition:
-        return _Definition(**json.loads(files.read_text(self.spark, self._definition_path(table))))
-
-    def _define(self, table: str, definition: _Definition) -> None:
-        folder = self.path(table)
-        if not self.exists(table) and files.names_in(self.spark, folder):
-            raise TableConflictError(f"{folder} holds files that are no table of this warehouse.")
-        files.make_folder(self.spark, folder)
-        text = json.dumps(dataclasses.asdict(definition))
-        files.write_text(self.spark, self._definition_path(table), text)
-
-    def _is_registered(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
-
-    def _register(self, table: str) -> None:
-        stored = self._definition(table)
-        if not stored.complete:
-            raise IncompleteTableError(f"{self.name(table)} has not been written to the end.")
-        clauses = ["USING parquet", "OPTIONS (partitionOverwriteMode 'dynamic')"]
-        if stored.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, stored.partition_by))})")
-        if stored.properties:
-            pairs = (f"{_text(key)} = {_text(value)}" for key, value in stored.properties.items())
+    def compact(self, table: str) -> bool:
+        """Write the table anew in full files, without its replaced rows. No row changes.
+
+        Returns whether there was anything to gain, and otherwise does nothing.
+        """
+        version, rows = self._open(table), self.read_partitioned(table)
+        if not version.changes:
+            folders = [path.rpartition("/")[0] for path in rows.inputFiles()]
+            full_files = files.size_of(self.spark, version.folder) // FULL_FILE_BYTES
+            if len(folders) <= len(set(folders)) + full_files:
+                return False
+        definition = dataclasses.replace(version.definition, last_batch=version.last_batch)
+        if not definition.cluster_by:
+            rows = grouped_for_writing(rows, definition.partition_by)
+        self._rebuild(table, rows, definition)
+        return True
+
+    def compact_if_due(self, table: str) -> None:
+        """Compact once the changes outweigh the rest, which at most doubles what was written."""
+        version = self._open(table)
+        if len(version.changes) >= _FEWEST_BATCHES_TO_COMPACT:
+            changed = files.size_of(self.spark, f"{version.folder}/changes")
+            if changed >= files.size_of(self.spark, f"{version.folder}/rows"):
+                self.compact(table)
+
+    def retired_folders(self, table: str) -> list[str]:
+        """The superseded versions that earlier runs wrote. Nothing reads them any more."""
+        names = versions.numbered(self.spark, self.path(table))
+        folders = [self.path(table, name) for name in names]
+        return folders[: folders.index(self._open(table).folder)]
+
+    def _version(self, table: str) -> Version | None:
+        return versions.current_version(self.spark, self.path(table))
+
+    def _rebuild(
+        self,
+        table: str,
+        rows: DataFrame | None,
+        definition: Definition,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        spark, home, earlier = self.spark, self.path(table), self._version(table)
+        if len(files.names_in(spark, home)) > len(versions.numbered(spark, home)):
+            raise TableConflictError(f"{home} holds files that are no table of this warehouse.")
+        folder = versions.next_folder(spark, home)
+        with files.released_on_failure(spark, folder):
+            if rows is None:
+                files.make_folder(spark, f"{folder}/rows")
+            else:
+                _write(rows, f"{folder}/rows", definition)
+            if check:
+                check(spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
+        versions.finish_version(spark, folder, definition)
+        self._open(table)
+        if earlier:
+            for name in (self._rows_table(earlier), self._changes_table(earlier)):
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if not files.release(spark, earlier.folder):
+                _log.info("%s is no longer read, and may be deleted", earlier.folder)
+
+    def _rows_table(self, version: Version, suffix: str = "") -> str:
+        table, name = version.folder.split("/")[-2:]
+        return f"{self._files_database}.{_identifier(f'{table}_{name}{suffix}')}"
+
+    def _changes_table(self, version: Version) -> str:
+        return self._rows_table(version, "_changes")
+
+    def _select(self, version: Version, columns: Iterable[str]) -> str:
+        """The stored and the added rows, less those whose key a later batch removed."""
+        rows, changes = self._rows_table(version), self._changes_table(version)
+        if not version.changes:
+            return f"SELECT {_listed(columns)} FROM {rows}"
+        everything, keys = _listed(version.definition.column_types), _listed(version.keys)
+        statement = f"""SELECT {_listed(columns)} FROM (
+            SELECT {everything}, 0 AS change_number FROM {rows}
+            UNION ALL
+            SELECT {everything}, change_number FROM {changes} WHERE change_kind = 'add') AS held"""
+        if not version.keys:
+            return statement
+        same_key = (f"held.{key} <=> removed.{key}" for key in map(_identifier, version.keys))
+        return f"""{statement} LEFT ANTI JOIN (
+            SELECT {keys}, max(change_number) AS removed_by FROM {changes}
+            WHERE change_kind = 'remove' GROUP BY {keys}) AS removed
+            ON {' AND '.join(same_key)} AND change_number < removed_by"""
+
+    def _open(self, table: str) -> Version:
+        """Bring the catalog up to date with the table's folders."""
+        version = self._version(table)
+        if version is None:
+            raise LookupError(f"{self.root} holds no table {table}.")
+        if self._registered.get(table) == version:
+            self.spark.catalog.refreshTable(self._rows_table(version))
+        else:
+            self._register_files(version)
+            self._register_view(table, version)
+            self._registered[table] = version
+        return version
+
+    def _register_files(self, version: Version) -> None:
+        spark, definition = self.spark, version.definition
+        schema = ", ".join(f"{_identifier(n)} {kind}" for n, kind in definition.column_types.items())
+        rows, changes = self._rows_table(version), self._changes_table(version)
+        if not spark.catalog.tableExists(rows):
+            partitions = _listed(definition.partition_by)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {rows} ({schema}) USING parquet "
+                f"{partitions and f'PARTITIONED BY ({partitions})'} "
+                f"LOCATION {_text(f'{version.folder}/rows')}"
+            )
+            if partitions:
+                spark.catalog.recoverPartitions(rows)
+        if version.changes:
+            folder = f"{version.folder}/changes"
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {changes} ({schema}) USING parquet "
+                f"PARTITIONED BY (change_number INT, change_kind STRING) LOCATION {_text(folder)}"
+            )
+            committed = (
+                f"PARTITION (change_number = {versions.number_of(name)}, change_kind = '{kind}') "
+                f"LOCATION {_text(f'{folder}/{name}/change_kind={kind}')}"
+                for name in version.changes
+                for kind in ("add", "remove")
+            )
+            spark.sql(f"ALTER TABLE {changes} ADD IF NOT EXISTS {' '.join(committed)}")
+
+    def _register_view(self, table: str, version: Version) -> None:
+        definition, clauses = version.definition, []
+        if definition.description:
+            clauses.append(f"COMMENT {_text(definition.description)}")
+        if definition.properties:
+            pairs = (f"{_text(key)} = {_text(text)}" for key, text in definition.properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        if stored.description:
-            clauses.append(f"COMMENT {_text(stored.description)}")
+        shown = [name for name in definition.column_types if name not in definition.partition_by]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({stored.schema}) {' '.join(clauses)} "
-            f"LOCATION {_text(self.path(table))}"
+            f"CREATE OR REPLACE VIEW {self.name(table)} {' '.join(clauses)} "
+            f"AS {self._select(version, shown)}"
         )
-        if stored.partition_by and files.names_in(self.spark, self.path(table)):
-            self.spark.catalog.recoverPartitions(self.name(table))
-
-    def _insert(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool
-    ) -> None:
-        self.create(table, rows, partition_by)
-        columns = self.spark.table(self.name(table)).columns
-        rows.selectExpr(*map(_identifier, columns)).write.insertInto(self.name(table), overwrite)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.jobs.feature_store import FeatureTable
 from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.scoring import score_customers
 from stakewatch.operators.lineage import cached
@@ -23,10 +22,10 @@ def answer_requests(
     Each micro-batch sees the current feature table. A retry repeats the request's time, so earlier
     answers are searched in that period only.
     """
-    features, model = FeatureTable(warehouse), ModelRegistry(warehouse).load()
+    model = ModelRegistry(warehouse).load()
 
     def answers(asked: DataFrame) -> DataFrame:
-        return score_customers(features, asked, model).selectExpr(
+        return score_customers(warehouse, asked, model).selectExpr(
             "request_id",
             "customer_id",
             "risk_score IS NOT NULL AS known",
@@ -37,7 +36,7 @@ def answer_requests(
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as asked:
-            fresh = answers(unseen(asked, warehouse.read(ANSWERS), ["request_id"]))
+            fresh = answers(unseen(asked, warehouse.read_partitioned(ANSWERS), ["request_id"]))
             warehouse.append(ANSWERS, grouped_for_writing(fresh, [period]), [period])
 
     columns = ("request_id", "customer_id", period)

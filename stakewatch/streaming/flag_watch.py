@@ -10,7 +10,7 @@ from stakewatch.operators.lineage import cached
 from stakewatch.operators.partitions import BY_DAY, in_partitions, partitions_of, with_period
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming.runner import for_each_batch
-from stakewatch.streaming.sinks import BATCH, append_batch
+from stakewatch.streaming.sinks import append_batch
 
 BETS_AFTER_FLAG = "bets_after_flag"
 WATCHED = "watched_deliveries"
@@ -55,11 +55,13 @@ def watch_flagged_customers(
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(warehouse, WATCHED, batch, batch_id, [BY_DAY])
+            stamped = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+            append_batch(warehouse, WATCHED, stamped, batch_id, [BY_DAY])
             around = batch.selectExpr("received_at", shifts)
             days = with_period(around, BY_DAY, "CAST(received_at AS DATE) + shift")
-            nearby = in_partitions(warehouse.read(WATCHED), BY_DAY, partitions_of(days, BY_DAY))
-            earlier, new = (nearby.where(f"{BATCH} {op} {batch_id}") for op in ("<", "="))
+            stored = warehouse.read_partitioned(WATCHED)
+            nearby = in_partitions(stored, BY_DAY, partitions_of(days, BY_DAY))
+            earlier, new = (nearby.where(f"batch_id {op} {batch_id}") for op in ("<", "="))
             of_new_flags = bets_after_flags(new, nearby, hours)
             of_earlier_flags = bets_after_flags(earlier, new, hours)
             append_batch(warehouse, BETS_AFTER_FLAG, of_new_flags.union(of_earlier_flags), batch_id)

@@ -1,6 +1,6 @@
 """Getting live data into bronze and silver, each row exactly once."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from stakewatch.plans import silver
 from stakewatch.schemas import EVENT_COLUMNS, EVENT_KEY, MONEY
 from stakewatch.session import concurrently
 from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
-from stakewatch.streaming.runner import for_each_batch, resumable_writer
+from stakewatch.streaming.runner import for_each_batch
 from stakewatch.streaming.sinks import append_batch, unseen
 
 NEW_EVENTS = "new_events"
@@ -24,10 +24,9 @@ NEW_EVENTS = "new_events"
 def ingest_files(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of arriving CSV files to bronze. Spark's file sink loads each file once."""
+    """Append the rows of arriving CSV files to bronze, each file once."""
     warehouse.create(BRONZE, events)
-    writer = resumable_writer(warehouse, BRONZE, events, every)
-    return writer.format("parquet").start(warehouse.path(BRONZE))
+    return for_each_batch(warehouse, BRONZE, events, partial(append_batch, warehouse, BRONZE), every)
 
 
 def file_contributions(warehouse: Warehouse) -> DataFrame:
@@ -69,28 +68,20 @@ def routed_deliveries(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_resends(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    every: str | None = None,
-    history: DataFrame | None = None,
-) -> StreamingQuery:
-    """Append to ``new_events`` each event that neither it nor ``history`` holds yet.
+def drop_resends(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append to ``new_events`` each event that neither it nor bronze holds yet.
 
-    The history, by default bronze as it stands at each micro-batch, needs a period column. A
-    resend has the date of its original, so only that period is searched, however late it comes.
+    Bronze must have been stored with a period. A resend has the date and customer of its original,
+    so however late it comes, only that period is searched, and in it that customer's files.
     """
-
-    def known() -> DataFrame:
-        return warehouse.read(BRONZE) if history is None else history
-
-    period = period_of(known())
+    period = period_of(warehouse.read_partitioned(BRONZE))
     dated = with_period(feed.selectExpr(*EVENT_COLUMNS), period)
     warehouse.create(NEW_EVENTS, dated, [period])
 
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
+        history, passed_on = map(warehouse.read_partitioned, (BRONZE, NEW_EVENTS))
         with cached(batch.distinct()) as events:
-            fresh = unseen(events, known().unionByName(warehouse.read(NEW_EVENTS)), EVENT_KEY)
+            fresh = unseen(events, history.unionByName(passed_on), EVENT_KEY)
             warehouse.append(NEW_EVENTS, grouped_for_writing(fresh, [period]), [period])
 
     return for_each_batch(warehouse, NEW_EVENTS, dated, pass_on, every)

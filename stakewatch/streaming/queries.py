@@ -5,22 +5,21 @@ it would under a scheduler.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch.functions.money import money_as_double
+from stakewatch.jobs import medallion
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml.scoring import train_and_promote
-from stakewatch.operators.partitions import BY_DAY, BY_MONTH, with_period
+from stakewatch.operators.partitions import BY_MONTH
 from stakewatch.sources.datasets import read_events, read_feed, read_lines, read_requests
 from stakewatch.sources.raw_csv import stream_raw_events, write_exports
 from stakewatch.sources.replay import batches_by_key, batches_by_time
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming import activity, answering, flag_watch, ingestion, sessions
 from stakewatch.streaming.runner import stream_feed, stream_requests
-from stakewatch.streaming.sinks import BATCH
 
 
 def _replay_feed(
@@ -51,34 +50,33 @@ def stream_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each feed event once, unless the history already holds it."""
-    history = with_period(read_events(spark, data_dir), BY_MONTH)
-    job = partial(ingestion.drop_resends, history=history)
-    warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, job)
-    return warehouse.read(ingestion.NEW_EVENTS).drop(BY_MONTH)
+    warehouse = Warehouse.scratch(spark)
+    medallion.store(warehouse, medallion.BRONZE, read_events(spark, data_dir), BY_MONTH)
+    return _replay_feed(warehouse, data_dir, ingestion.drop_resends).read(ingestion.NEW_EVENTS)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's daily activity current from the feed."""
     warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, activity.track_daily_activity)
-    return warehouse.read(activity.LIVE_DAILY_ACTIVITY).drop(BY_MONTH)
+    return warehouse.read(activity.LIVE_DAILY_ACTIVITY)
 
 
 def stream_deposit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on customers who deposit three or more times within 24 hours."""
     warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, activity.alert_on_deposits)
-    return warehouse.read(activity.DEPOSIT_ALERTS).drop(BY_DAY)
+    return warehouse.read(activity.DEPOSIT_ALERTS)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's bets in the feed into playing sessions."""
     warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, sessions.track_sessions)
-    return money_as_double(warehouse.read(sessions.SESSIONS).drop(BY_DAY))
+    return money_as_double(warehouse.read(sessions.SESSIONS))
 
 
 def stream_bets_after_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the bets that arrive in the 24 hours after a customer was flagged."""
     warehouse = _replay_feed(Warehouse.scratch(spark), data_dir, flag_watch.watch_flagged_customers)
-    return warehouse.read(flag_watch.BETS_AFTER_FLAG).drop(BATCH)
+    return warehouse.read(flag_watch.BETS_AFTER_FLAG)
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +88,4 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in batches_by_time(read_requests(spark, data_dir), "requested_at"):
         batch.write.mode("append").parquet(landing)
         answering.answer_requests(warehouse, stream_requests(spark, landing)).awaitTermination()
-    return warehouse.read(answering.ANSWERS).drop(BY_MONTH)
+    return warehouse.read(answering.ANSWERS)

@@ -8,11 +8,9 @@ from stakewatch.functions.columns import named
 from stakewatch.functions.events import IS_BET
 from stakewatch.functions.money import total
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import DELETE, UPSERT, as_changes
 from stakewatch.operators.partitions import BY_DAY, with_period
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming.runner import for_each_batch
-from stakewatch.streaming.sinks import change_once
 
 SESSIONS = "play_sessions"
 SESSION_KEY = ("customer_id", "session_start")
@@ -83,13 +81,10 @@ def track_sessions(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with cached(_fragments(batch, pause)) as fragments:
-
-            def plan_changes(stored: DataFrame) -> DataFrame:
-                nearby = _within_reach(stored, fragments, pause)
-                merged = _joined_up(nearby.drop(BY_DAY).unionByName(fragments), pause)
-                return as_changes(nearby, DELETE).unionByName(as_changes(merged, UPSERT))
-
-            change_once(warehouse, SESSIONS, batch_id, SESSION_KEY, plan_changes)
+            nearby = _within_reach(warehouse.read_partitioned(SESSIONS), fragments, pause)
+            merged = _joined_up(nearby.drop(BY_DAY).unionByName(fragments), pause)
+            warehouse.change(SESSIONS, merged, nearby.select(*SESSION_KEY), batch_id)
+        warehouse.compact_if_due(SESSIONS)
 
     bets = feed.where(f"{IS_BET} AND customer_id IS NOT NULL").select(
         "customer_id", "received_at", "wager_amount", "win_loss_amount"

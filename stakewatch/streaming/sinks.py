@@ -1,31 +1,30 @@
-"""Ways for a micro-batch to write to a table that are safe to repeat after a stop."""
+"""Ways for a micro-batch to write to a table that are safe to repeat after a stop.
 
-from collections.abc import Callable, Sequence
+Each writes only its own rows. A table is compacted whenever those have come to outweigh the rest.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch.operators.joins import rows_not_in
 from stakewatch.operators.lineage import cached
-from stakewatch.operators.merge import apply_changes, upsert
 from stakewatch.operators.partitions import KeyFilter, period_of
-from stakewatch.sources import files
-from stakewatch.sources.warehouse import Warehouse, grouped_for_writing
+from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming.runner import resumable_writer
 
-BATCH = "batch_id"
-
 
 def keep_current(
     warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
     """Start mirroring a streaming aggregation in a table, upserting the rows that change."""
-    period = period_of(totals)
-    warehouse.create(table, totals, [period])
+    warehouse.create(table, totals, [period_of(totals)])
 
     def write(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
-            upsert(warehouse, table, changed, keys, period)
+            warehouse.change(table, changed, changed.select(*keys))
+        warehouse.compact_if_due(table)
 
     writer = resumable_writer(warehouse, table, totals, every)
     return writer.outputMode("update").foreachBatch(write).start()
@@ -38,11 +37,10 @@ def append_batch(
     batch_id: int,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Add ``rows`` in partitions of this batch's own, which a repeat of the batch replaces."""
-    if partition_by:
-        rows = grouped_for_writing(rows, partition_by)
-    stamped = rows.selectExpr("*", f"{batch_id} AS {BATCH}")
-    warehouse.overwrite_partitions(table, stamped, [*partition_by, BATCH])
+    """Add ``rows`` to a table, which is created if absent, unless this batch already has."""
+    warehouse.create(table, rows, partition_by)
+    warehouse.change(table, rows, batch=batch_id)
+    warehouse.compact_if_due(table)
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,26 +48,6 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The table is searched by ``keys``. Only the rows found are compared in all columns of ``rows``.
     """
-    found = KeyFilter(rows, keys, period_of(seen)).inside(seen)
+    wanted = KeyFilter(rows, keys, period_of(seen))
+    found = wanted.inside(wanted.narrowed(seen))
     return rows_not_in(rows, found.selectExpr(*rows.columns).distinct(), rows.columns)
-
-
-def change_once(
-    warehouse: Warehouse,
-    table: str,
-    batch_id: int,
-    keys: Sequence[str],
-    plan_changes: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Apply the upserts and deletes that ``plan_changes`` derives from the table's content.
-
-    They go into the log ``<table>_changes`` before the table is touched. A repeated batch applies
-    them again instead of deriving new ones from a table that may already include it.
-    """
-    stored, log = warehouse.read(table), f"{table}_changes"
-    logged = warehouse.path("streams", log, f"{batch_id}.done")
-    if not files.exists(warehouse.spark, logged):
-        append_batch(warehouse, log, plan_changes(stored), batch_id)
-        files.write_text(warehouse.spark, logged)
-    changes = warehouse.read(log).where(f"{BATCH} = {batch_id}").drop(BATCH)
-    apply_changes(warehouse, table, changes, keys, period_of(stored))

@@ -63,3 +63,11 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that the file scans of a frame gave when it was collected, adaptivity being off."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(n) for n in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -2,7 +2,8 @@
 
 import math
 import os
-from dataclasses import asdict, replace
+import threading
+from dataclasses import asdict
 from datetime import date
 
 import pandas as pd
@@ -12,10 +13,11 @@ from stakewatch.cli import available_queries
 from stakewatch.jobs.feature_store import FeatureTable
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml import early_warning, metrics, proposals, queries, scoring, search, validation
-from stakewatch.ml.boosting import Settings, Trainer
+from stakewatch.ml.boosting import Trainer
 from stakewatch.ml.registry import ModelRegistry
 from stakewatch.ml.splits import IS_TEST, IS_TRAIN, with_fold, with_split
 from stakewatch.ml.tracking import TRIALS, Trial
+from stakewatch.ml.trees import Settings
 from stakewatch.schemas import LABEL
 from stakewatch.sources.datasets import read_feed
 from stakewatch.sources.records import from_records
@@ -37,8 +39,8 @@ def labelled(features):
     return features.training_set()
 
 
-def scores(model, rows, **options) -> dict:
-    return dict(model.score(rows, **options).select("customer_id", "risk_score").collect())
+def scores(model, rows) -> dict:
+    return dict(model.score(rows).select("customer_id", "risk_score").collect())
 
 
 def test_average_precision_takes_ties_as_one_step(spark):
@@ -104,31 +106,21 @@ def test_one_class_or_none_gives_a_constant_score(labelled, rows, predicted):
     assert (score > 0.5) == predicted
 
 
-def test_the_first_trees_are_the_shorter_fit(labelled):
-    trainer = Trainer(labelled)
-    longer = trainer.fit(replace(SMALL, n_estimators=6))
-    expected = scores(trainer.fit(SMALL), labelled)
-    assert scores(longer, labelled) != expected
-    assert scores(longer, labelled, trees=3) == expected
-    assert scores(longer.first_trees(3), labelled) == expected
-
-
-def proposed_trials(count, quality, **options) -> pd.DataFrame:
+def proposed_trials(count, quality) -> pd.DataFrame:
     """The settings that a search tries, if ``quality`` gives each one's average precision."""
     trials = []
-    while families := proposals.next_wave(trials, count, **options):
-        trials += [Trial(n, s, quality(s)) for family in families for n, s in family.items()]
+    while wave := proposals.next_wave(trials, count):
+        trials += [Trial(n, settings, quality(settings)) for n, settings in wave.items()]
     return pd.DataFrame({trial.trial_id: asdict(trial.settings) for trial in trials}).T
 
 
 @pytest.mark.parametrize(
-    "quality",
-    [lambda s: 0.0, lambda s: s.passes * s.learning_rate, lambda s: s.n_estimators / s.max_depth],
+    "quality", [lambda s: 0.0, lambda s: s.learning_rate, lambda s: s.n_estimators / s.max_depth]
 )
 def test_trials_cover_the_search_space(quality):
     trials = proposed_trials(100, quality)
     assert list(trials.index) == list(range(1, 101))
-    assert not trials.duplicated().any()
+    assert trials.learning_rate.is_unique
     assert set(trials.max_depth) == set(range(2, 9))
     assert set(trials.gamma) == set(range(5))
     assert trials.learning_rate.between(math.exp(-3), 1).all()
@@ -136,7 +128,7 @@ def test_trials_cover_the_search_space(quality):
     assert trials.n_estimators.between(50, 200).all()
     assert (trials.nunique() >= 5).all()
     assert trials.equals(proposed_trials(100, quality))
-    assert proposed_trials(3, quality, family_size=1).learning_rate.nunique() == 3
+    assert proposed_trials(3, quality).learning_rate.nunique() == 3
 
 
 def test_later_waves_close_in_on_what_works():
@@ -145,18 +137,38 @@ def test_later_waves_close_in_on_what_works():
 
     misses = proposed_trials(100, lambda s: -miss(s.learning_rate)).learning_rate.map(miss)
     assert misses.tail(20).mean() < misses.head(40).mean() / 2
-    assert proposed_trials(100, lambda s: s.n_estimators).n_estimators.max() > 150
+
+
+def test_the_deepest_and_longest_models_can_be_drawn():
+    assert proposals.settings_at([0] * 5) == Settings(2, math.exp(-3), 0, 0, 50)
+    assert proposals.settings_at([1] * 5) == Settings(8, 1.0, 4, 20, 200)
+    trials = proposed_trials(100, lambda s: s.max_depth * s.n_estimators)
+    assert trials[trials.max_depth == 8].n_estimators.max() >= 195
+
+
+def test_a_hundred_trials_are_a_hundred_fits_four_at_a_time(spark, hostile_dir, monkeypatch):
+    fit, fitted, together = Trainer.fit, [], threading.Barrier(search.PARALLELISM, timeout=120)
+
+    def fit_in_company(trainer, settings):
+        together.wait()
+        fitted.append((settings, model := fit(trainer, settings)))
+        return model
+
+    monkeypatch.setattr(Trainer, "fit", fit_in_company)
+    trials = queries.risk_model_search(spark, hostile_dir).toPandas()
+    assert sorted(trials.trial_id) == list(range(1, 101)) and trials.is_best.sum() == 1
+    assert sorted(trials.learning_rate) == sorted(settings.learning_rate for settings, _ in fitted)
+    for settings, model in fitted:
+        assert len(model.errors) == min(settings.n_estimators, len(model.trees) + 50)
 
 
 def test_a_stopped_search_goes_on_from_its_last_wave(warehouse, features, monkeypatch):
-    monkeypatch.setattr(proposals, "FAMILIES_PER_WAVE", 1)
-    monkeypatch.setattr(proposals, "N_ESTIMATORS", (2, 4))
-    monkeypatch.setattr(proposals, "OPENING", SMALL)
+    monkeypatch.setattr(proposals, "WAVE_SIZE", 2)
     table = FeatureTable(warehouse)
     table.create(features.read(), "", {})
 
     def run(run_id):
-        return search.search_and_promote(table, 4, family_size=2, run_id=run_id).collect()
+        return search.search_and_promote(table, 4, run_id=run_id).collect()
 
     with stop_after(search, "record_trials"):
         run("stopped")
@@ -169,11 +181,11 @@ def test_a_stopped_search_goes_on_from_its_last_wave(warehouse, features, monkey
 
 
 def test_a_search_promotes_the_model_of_its_best_trial(features, labelled):
-    trials = search.search_and_promote(features, trial_count=4, family_size=2).toPandas()
+    trials = search.search_and_promote(features, trial_count=4).toPandas()
     ranked = trials.sort_values(["avg_precision", "trial_id"], ascending=[False, True])
     assert list(ranked.is_best) == [True, False, False, False]
     held_out = with_split(labelled).where(IS_TEST).select("customer_id", LABEL)
-    test = scoring.score_customers(features, held_out).toPandas()
+    test = scoring.score_customers(features.warehouse, held_out).toPandas()
     best = trials.avg_precision.max()
     assert average_precision(test[LABEL], test.risk_score) == pytest.approx(best)
     assert lift(test[LABEL], test.risk_score) >= 2
@@ -276,6 +288,9 @@ def test_early_warning_beats_guessing(spark):
         "risk_classifier_holdout",
         "risk_cross_validation",
         "risk_batch_scoring",
+        "model_retrain_promotion",
+        "multi_table_scoring",
+        "early_stopping_curve",
         "early_warning_model",
         "prediction_reasons",
         "behaviour_segments",

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from stakewatch.ml import baseline, explain, queries, similarity
-from stakewatch.ml.boosting import Settings, Trainer
+from stakewatch.ml.boosting import Trainer
 from stakewatch.schemas import LABEL
 from tests.judging import FEATURES, true_customers, z_scores
 
@@ -51,6 +51,14 @@ def test_one_class_has_no_odds_ratios(planted):
     assert ratios == dict.fromkeys(["intercept", *FEATURES])
 
 
+def test_an_unsettled_fit_is_not_returned(planted, monkeypatch):
+    fits = {baseline: baseline.logistic_odds_ratios, similarity: similarity.behaviour_segments}
+    for module, fit in fits.items():
+        monkeypatch.setattr(module, "_MOST_STEPS", 2)
+        with pytest.raises(RuntimeError, match="not settled"):
+            fit(planted)
+
+
 def test_segments_have_settled(spark, data_dir):
     members = queries.behaviour_segments(spark, data_dir).toPandas()
     members = members.set_index("customer_id").sort_index()
@@ -87,7 +95,7 @@ def test_lookalikes_are_the_five_nearest(spark, data_dir):
 
 
 def test_explanations_name_the_planted_cause(planted):
-    model = Trainer(planted).fit(Settings(n_estimators=4))
+    model = Trainer(planted).fit()
     ranked = sorted(explain.feature_importance(model, planted).collect())
     assert [row.importance_rank for row in ranked] == list(range(1, 11))
     assert ranked[0].feature == "deposit_freq" and ranked[0].avg_precision_drop > 0.5
@@ -102,7 +110,7 @@ def test_explanations_name_the_planted_cause(planted):
 def test_contributions_add_up_to_the_log_odds(planted):
     two_causes = planted.avg_daily_bets + planted.deposit_freq > 1.2
     noisy = planted.withColumn(LABEL, two_causes.cast("int"))
-    model = Trainer(noisy).fit(Settings(n_estimators=4))
+    model = Trainer(noisy).fit()
     parts = explain.feature_contributions(model, model.score(noisy)).toPandas()
     customers = parts.groupby("customer_id").agg({"risk_score": "first", "log_odds_added": "sum"})
     log_odds = np.log(customers.risk_score / (1 - customers.risk_score))

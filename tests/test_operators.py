@@ -10,10 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.operators.cumulative import median, running_totals
-from stakewatch.operators.joins import lookup_join, rows_in, rows_not_in
-from stakewatch.operators.neighbours import nearest_neighbours
+from stakewatch.operators.joins import lookup_join, rows_in, rows_not_in, salted_lookup_join
+from stakewatch.operators.lineage import materialized
+from stakewatch.operators.neighbours import (
+    CELLS_PER_PROBE,
+    cells_in_reach,
+    grow_tree,
+    nearest_neighbours,
+)
 from stakewatch.operators.partitions import KeyFilter
-from stakewatch.operators.repeat import repeat_rows
+from stakewatch.operators.repeat import repeat_in_place, repeat_rows
+from stakewatch.sources import files
 from stakewatch.operators.sequences import with_next_value, with_previous
 from stakewatch.sources.records import from_records
 from tests.comparing import assert_same_rows, plan_of
@@ -80,10 +87,11 @@ def test_median_of_counted_values(series, series_frame):
     }
 
 
-def test_repeat_rows_spreads_a_large_count(spark):
+@pytest.mark.parametrize("repeat", [repeat_rows, repeat_in_place])
+def test_a_large_count_of_copies_is_spread(spark, repeat):
     counts = {"one": 1, "a chunk": 10, "just over": 11, "many": 995}
     rows = from_records(spark, [{"k": k, "n": n} for k, n in counts.items()], "k STRING, n BIGINT")
-    copies = repeat_rows(rows, "n", chunk=10).select("k", F.spark_partition_id()).collect()
+    copies = repeat(rows, "n", ["k"], chunk=10).select("k", F.spark_partition_id()).collect()
     assert Counter(key for key, _ in copies) == counts
     assert len({task for key, task in copies if key == "many"}) > 4
 
@@ -115,6 +123,24 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot", ["'shop'", "NULL"])
+def test_identical_rows_of_a_hot_key_are_looked_up_by_many_tasks(spark, hot):
+    rows = spark.range(240_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) k")
+    table = from_records(spark, [{"k": "shop", "v": 1}, {"k": "7", "v": 2}], "k STRING, v INT")
+    joined = salted_lookup_join(rows, table, ["k"]).withColumn("task", F.spark_partition_id())
+    counted = joined.groupBy(F.expr(f"k <=> {hot} AS hot"), "v", "task").count().toPandas()
+    assert counted["count"].sum() == 240_000 and counted["count"][counted.v == 2].sum() == 1
+    assert counted["count"][counted.v == 1].sum() == (0 if hot == "NULL" else 80_000)
+    assert counted["count"][counted.hot].max() <= 80_000 / 3
+
+
+def test_a_materialized_frame_is_released_after_use(spark):
+    with materialized(spark.range(3).coalesce(1)) as rows:
+        (path,) = rows.inputFiles()
+        assert files.exists(spark, path) and rows.count() == 3
+    assert not files.exists(spark, path)
+
+
 @pytest.mark.parametrize(("limit", "shuffles"), [(0, True), (100, True), (10_000, False)])
 def test_a_key_filter_broadcasts_only_what_fits(spark, limit, shuffles):
     table = spark.range(400).selectExpr("string(nullif(id, 0)) AS k", "int(id div 100) AS part")
@@ -132,16 +158,15 @@ def points_frame(spark, prefix, vectors):
 
 
 @pytest.mark.parametrize("candidate_count", [0, 3, 1500])
-def test_nearest_neighbours_are_exact(spark, candidate_count):
+def test_nearest_neighbours_are_exact_if_every_cell_in_reach_is_searched(spark, candidate_count):
     chance = np.random.default_rng(5)
     candidates = chance.exponential(size=(candidate_count, 4)).round(1)
     candidates[::3] = 0
     crowd = 3 + chance.normal(scale=0.01, size=(200, 4))
     queries = np.vstack([chance.exponential(size=(150, 4)), np.zeros((20, 4)), crowd, [[1e6] * 4]])
 
-    found = nearest_neighbours(
-        points_frame(spark, "q", queries), points_frame(spark, "c", candidates), k=5, cell_rows=40
-    ).collect()
+    frames = points_frame(spark, "q", queries), points_frame(spark, "c", candidates)
+    found = nearest_neighbours(*frames, k=5, cell_rows=40, cells_per_probe=1500).collect()
 
     assert len(found) == len(queries) * min(5, candidate_count)
     assert len({(row.id, row.neighbour) for row in found}) == len(found)
@@ -149,3 +174,23 @@ def test_nearest_neighbours_are_exact(spark, candidate_count):
         distances = np.linalg.norm(candidates - queries[int(row.id[1:])], axis=1)
         assert row.distance == pytest.approx(distances[int(row.neighbour[1:])], rel=1e-12)
         assert row.distance == pytest.approx(np.sort(distances)[row.rank - 1], rel=1e-12)
+
+
+def test_nearest_neighbours_among_many_cells_are_nearly_all_found(spark):
+    chance = np.random.default_rng(6)
+    candidates, queries = chance.normal(size=(30_000, 10)), chance.normal(size=(200, 10))
+    frames = points_frame(spark, "q", queries), points_frame(spark, "c", candidates)
+    found = nearest_neighbours(*frames, k=5, cell_rows=256).collect()
+    fifth = [np.sort(np.linalg.norm(candidates - query, axis=1))[4] for query in queries]
+    assert len(found) == 5 * len(queries)
+    assert np.mean([row.distance <= fifth[int(row.id[1:])] + 1e-9 for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize("cells", [128, 1024])
+def test_a_probe_visits_as_many_cells_however_many_there_are(cells):
+    points = np.random.default_rng(7).normal(size=(8 * cells, 10))
+    tree, probes = grow_tree(points, most=8, least=1), points[:100] + 0.01
+    _, homes = cells_in_reach(tree, probes, np.zeros(100), 1)
+    rows, visited = cells_in_reach(tree, probes, np.full(100, 9.0), CELLS_PER_PROBE)
+    assert set(np.bincount(rows)) == {CELLS_PER_PROBE}
+    assert set(enumerate(homes)) <= set(zip(rows, visited))

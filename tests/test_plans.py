@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.operators.lineage import materialize
+from stakewatch.operators.repeat import COPIES_PER_CHUNK
 from stakewatch.plans import behaviour, deliveries, features, gold, queries, silver
 from stakewatch.plans.facts import event_facts
 from stakewatch.sources.datasets import read_events, read_feed
@@ -21,13 +22,25 @@ def events(spark, sample_dir):
     return read_events(spark, sample_dir)
 
 
-def test_gold_takes_one_scan_and_no_join(events):
-    for dedupe_flags, shuffles in ((True, 1), (False, 2)):
+def test_gold_takes_one_scan_and_one_full_shuffle(events, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for dedupe_flags in (True, False):
         plan = plan_of(gold.daily_activity(events, dedupe_flags))
-        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+        assert (plan.count("FileScan"), plan.count(" Exchange")) == (1, 1)
         assert "Join" not in plan and "Sort" not in plan
 
 
+def test_gold_shuffles_again_only_days_with_very_many_flags(events):
+    plan = plan_of(gold.daily_activity(events))
+    (below_second_shuffle,) = re.findall(r"(?s)REBALANCE.*?HashAggregate", plan)
+    assert re.search(rf"Filter .*> {COPIES_PER_CHUNK}", below_second_shuffle)
+
+
+def test_reconciling_the_layers_takes_one_scan(spark, sample_dir):
+    plan = plan_of(queries.layer_reconciliation(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
 def test_filters_and_projections_reach_the_scan(events):
     plan = plan_of(silver.FLAGS.rows(events), "formatted")
     assert "EqualTo(event_type,flagged_high_risk)" in plan
@@ -39,15 +52,13 @@ def test_filters_and_projections_reach_the_scan(events):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("limit", "filters_events"), [(2**20, True), (100, False)])
-def test_refreshing_some_customers_shuffles_no_events(events, limit, filters_events):
+def test_refreshing_some_customers_rolls_up_no_others(events):
     flagged = materialize(silver.FLAGS.rows(events).select("customer_id").distinct())
-    refreshed = features.features_of_customers(events, flagged, limit)
+    refreshed = features.features_of_customers(events, flagged)
     plan = plan_of(refreshed)
     below_roll_up = plan[plan.rindex("partial_count") :]
-    above_events = below_roll_up[: below_roll_up.index("FileScan")]
-    assert "Exchange" not in above_events
-    assert ("LeftSemi" in above_events) == ("Broadcast" in plan) == filters_events
+    assert "LeftSemi" in below_roll_up[: below_roll_up.index("FileScan")]
+    assert "Broadcast" not in plan
     expected = features.keyed_features(events).join(flagged, "customer_id")
     assert_same_rows(refreshed.collect(), expected.collect())
 

@@ -8,23 +8,25 @@ from stakewatch.functions.money import money_as_double
 from stakewatch.jobs import medallion
 from stakewatch.jobs.queries import published_features
 from stakewatch.ml.scoring import score_customers, train_and_promote
-from stakewatch.operators.partitions import BY_DAY, BY_MONTH
+from stakewatch.operators.partitions import BY_MONTH, with_period
+from stakewatch.schemas import EVENT_KEY
+from stakewatch.sources import versions
 from stakewatch.sources.datasets import read_events, read_feed, read_requests
 from stakewatch.sources.raw_csv import stream_raw_events
 from stakewatch.sources.replay import batches_by_key
 from stakewatch.sources.warehouse import Warehouse
 from stakewatch.streaming import activity, answering, flag_watch, ingestion, sessions
 from stakewatch.streaming.runner import stream_feed, stream_requests
-from stakewatch.streaming.sinks import BATCH
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.inventing import FEED_START, as_line, bet, delivery, event, feed_frame
+from stakewatch.streaming.sinks import append_batch, unseen
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_scanned
+from tests.inventing import FEED_START, as_line, bet, delivery, event, events_frame, feed_frame
 from tests.stopping import reopened, stop_after
 
 DAY = 24 * 60
 
 
 def stored(table):
-    return lambda warehouse: warehouse.read(table).drop(BY_DAY, BY_MONTH, BATCH)
+    return lambda warehouse: warehouse.read(table)
 
 
 # Each job, the reader of its result, and the kind of write after which it is stopped.
@@ -32,28 +34,28 @@ JOBS = {
     "stream_silver_fanout": (
         ingestion.fan_out,
         ingestion.routed_deliveries,
-        "overwrite_partitions",
+        "change",
     ),
     "stream_drop_resends": (ingestion.drop_resends, stored(ingestion.NEW_EVENTS), "append"),
     "stream_daily_activity": (
         activity.track_daily_activity,
         stored(activity.LIVE_DAILY_ACTIVITY),
-        "overwrite_partitions",
+        "change",
     ),
     "stream_deposit_alerts": (
         activity.alert_on_deposits,
         stored(activity.DEPOSIT_ALERTS),
-        "overwrite_partitions",
+        "change",
     ),
     "stream_play_sessions": (
         sessions.track_sessions,
         lambda warehouse: money_as_double(stored(sessions.SESSIONS)(warehouse)),
-        "overwrite_partitions",
+        "change",
     ),
     "stream_bets_after_flag": (
         flag_watch.watch_flagged_customers,
         stored(flag_watch.BETS_AFTER_FLAG),
-        "overwrite_partitions",
+        "change",
     ),
 }
 
@@ -78,6 +80,24 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, warehouse, hostile_di
     assert_matches_sql(result(reopened(warehouse)), name, hostile_dir)
 
 
+def test_the_search_for_a_resend_skips_other_customers_files(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    history = [bet(f"c{n:03}", f"2022-0{month}-01") for n in range(400) for month in (1, 2)]
+    medallion.store(warehouse, medallion.BRONZE, events_frame(spark, *history), BY_MONTH)
+    late = [bet("c007"), bet("c007", "2022-02-01"), bet("c007", "2022-02-01", wager=4)]
+    batch = with_period(events_frame(spark, *late), BY_MONTH)
+    fresh = unseen(batch, warehouse.read_partitioned(medallion.BRONZE), EVENT_KEY)
+    assert [row.wager_amount for row in fresh.collect()] == [4]
+    assert 0 < rows_scanned(fresh) < len(history) / 3
+
+
+def test_micro_batches_do_not_pile_up(spark, warehouse):
+    for batch_id in (*range(10), 9, 10):
+        append_batch(warehouse, "numbers", spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(warehouse.read("numbers").collect()) == [(n,) for n in range(11)]
+    assert len(versions.current_version(spark, warehouse.path("numbers")).changes) == 1
+
+
 def test_a_late_bet_joins_two_sessions_across_midnight(spark, warehouse):
     def bets_at(*minutes):
         return feed_frame(spark, *(delivery(int(m), m, bet()) for m in minutes))
@@ -140,7 +160,7 @@ def test_each_request_gets_the_batch_score_once(spark, hostile_dir):
     registered = {row.customer_id for row in features.read().collect()}
     expected = [
         (r.request_id, r.customer_id, r.customer_id in registered, r.risk_score, r.prediction)
-        for r in score_customers(features, requests.distinct()).collect()
+        for r in score_customers(warehouse, requests.distinct()).collect()
     ]
     assert {known for _, _, known, _, _ in expected} == {True, False}
     assert all(known == (score is not None) for _, _, known, score, _ in expected)

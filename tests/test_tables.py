@@ -7,9 +7,9 @@ from stakewatch.jobs import dashboard, exploration, feature_store, medallion
 from stakewatch.jobs.feature_store import FeatureTable, PrimaryKeyError
 from stakewatch.plans import silver
 from stakewatch.plans.features import customer_features
-from stakewatch.schemas import EVENT_COLUMNS
+from stakewatch.schemas import EVENT_COLUMNS, LINE_SCHEMA
 from stakewatch.sources.datasets import read_events, read_lines
-from stakewatch.sources.raw_csv import write_exports
+from stakewatch.sources.raw_csv import read_raw_lines, write_exports
 from stakewatch.sources.records import from_records
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.inventing import as_line, bet, event
@@ -62,6 +62,22 @@ def test_every_line_is_clean_or_quarantined(spark, warehouse, hostile_dir):
     assert_same_rows(clean.select(*EVENT_COLUMNS).collect(), bronze.collect())
 
 
+def test_no_line_is_lost_however_odd(spark, warehouse):
+    # Made up: control characters, a byte-order mark, a million fields and stray quotes.
+    marked = "\ufeff" + as_line(bet())
+    texts = [marked, marked, "\t", "\x1a", "\x00\x00", " ", "," * 10**6, '"a",' * 10**6, 'a,"b"c,"']
+    records = [{"line_id": n, "file_name": "я" * 125, "line": text} for n, text in enumerate(texts)]
+    lines = from_records(spark, records, LINE_SCHEMA)
+    write_exports(lines, warehouse.path("raw"))
+    bronze = medallion.ingest(warehouse, warehouse.path("raw"))
+    customers = ["\ufeffa", "\ufeffa", "\t", "\x1a", "\x00\x00", None, "a", "a"]
+    assert_same_rows(bronze.select("customer_id").collect(), zip(customers))
+
+    quarantine = medallion.quarantine_lines(warehouse, read_raw_lines(spark, warehouse.path("raw")))
+    assert quarantine["file_name", "reason"].collect() == [("я" * 125, "field_count")] * 6
+    assert warehouse.read(medallion.CLEAN).count() == 2
+
+
 def test_published_and_rejected_rows_make_up_all_features(spark, warehouse, hostile_dir):
     events = read_events(spark, hostile_dir)
     table = feature_store.publish_from_events(warehouse, events)
@@ -98,14 +114,23 @@ def test_rows_that_break_the_key_are_refused(spark, warehouse, rows):
     assert table.read().collect() == [("a", 1)]
 
 
-@pytest.mark.parametrize("rows_per_shard", [1, 100])
-def test_an_upsert_reports_its_changes_once(spark, warehouse, rows_per_shard):
-    table = FeatureTable(warehouse, rows_per_shard=rows_per_shard)
+def test_an_upsert_reports_its_changes_once(spark, warehouse):
+    table = FeatureTable(warehouse)
     table.create(keyed(spark, ("same", None), ("changed", None), ("unnamed", 1)), "", {})
+    published = set(table.read().inputFiles())
     rows = keyed(spark, ("same", None), ("changed", 2), ("new", 3))
     assert dict(table.upsert(rows).collect()) == {"changed": "updated", "new": "inserted"}
     assert FeatureTable(reopened(warehouse)).upsert(rows).isEmpty()
     assert dict(table.read().collect()) == {"same": None, "changed": 2, "new": 3, "unnamed": 1}
+    assert published < set(table.read().inputFiles())
+    assert spark.table(warehouse.name(table.name)).columns == ["customer_id", "value"]
+
+
+def test_a_lookup_must_use_the_primary_key(spark, warehouse):
+    rows = keyed(spark, ("a", 1), ("a", 2))
+    FeatureTable(warehouse, keys=("customer_id", "value")).create(rows, "", {})
+    with pytest.raises(PrimaryKeyError):
+        FeatureTable(warehouse).lookup(rows.select("customer_id"), ["value"])
 
 
 def test_a_training_set_takes_outside_labels(spark, warehouse):
