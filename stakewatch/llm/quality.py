@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm.labelling import labelled_sample
 from stakewatch.llm.words import extend_hashes, hash_words, slices, split_words
-from stakewatch.operators.lineage import materialize
+from stakewatch.operators.lineage import materialized
+from stakewatch.sources.records import from_records
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 8_000
@@ -137,15 +138,15 @@ def fit_quality(
     The examples are whole documents, drawn by hash: at most ``sample_rows`` of them, and at most
     ``sample_bytes`` of text. Without any, every text scores 0.5.
     """
-    sample = materialize(labelled_sample(documents, labels, sample_rows))
-    sizes = sample.select(F.xxhash64("doc_id"), "doc_id", F.octet_length("text")).collect()
-    chosen = []
-    for _, doc_id, size in sorted(sizes):
-        if size <= sample_bytes:
-            chosen.append(doc_id)
-            sample_bytes -= size
-    ids = sample.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
-    examples = sample.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
+    with materialized(labelled_sample(documents, labels, sample_rows)) as sample:
+        sizes = sample.select(F.xxhash64("doc_id"), "doc_id", F.octet_length("text")).collect()
+        chosen = []
+        for _, doc_id, size in sorted(sizes):
+            if size <= sample_bytes:
+                chosen.append({"doc_id": doc_id})
+                sample_bytes -= size
+        ids = from_records(sample.sparkSession, chosen, "doc_id BIGINT")
+        examples = sample.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
     return train(examples["text"].to_pylist(), examples["label"].to_pylist(), epochs)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm.deobfuscation import Restorer, fit_character_model
 from stakewatch.llm.labelling import labelled_sample
-from stakewatch.operators.lineage import materialize
+from stakewatch.operators.lineage import materialized
 
 THRESHOLD = 0.5
 SAMPLE_ROWS = 20_000
@@ -106,6 +106,20 @@ def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> l
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 
+def _exposures(examples: DataFrame, terms: list[str]) -> DataFrame:
+    def exposed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = TermCounter(terms)
+        for batch in batches:
+            if entries := [
+                {"doc_id": example["doc_id"], "term": term, "exposure": exposure}
+                for example in batch.to_pylist()
+                for term, exposure in counter.exposures(example["text"]).items()
+            ]:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    return examples.mapInArrow(exposed, "doc_id BIGINT, term BIGINT, exposure DOUBLE")
+
+
 def fit_noisy_or(
     rows: np.ndarray, terms: np.ndarray, exposures: np.ndarray, labels: np.ndarray, n_terms: int
 ) -> tuple[np.ndarray, float]:
@@ -136,29 +150,19 @@ def fit_toxicity(
     characters = fit_character_model(documents)
     sample = labelled_sample(documents, labels, sample_rows)
     least_shingle = "array_min(transform(words, (word, i) -> xxhash64(slice(words, i + 1, 5))))"
-    examples = materialize(
+    distinct = (
         sample.withColumn("text", restored_text(sample, characters))
         .withColumn("words", F.split("text", " "))
         .groupBy("label", F.expr(least_shingle))
         .agg(F.min(F.struct("doc_id", "text")).alias("first"))
         .select("label", "first.*")
     )
-    known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
-    marks = known["label"].to_numpy()
-    terms = _telling_terms(examples, marks, max_terms) if 0 < marks.sum() < len(marks) else []
-
-    def exposed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(terms)
-        for batch in batches:
-            if entries := [
-                {"doc_id": example["doc_id"], "term": term, "exposure": exposure}
-                for example in batch.to_pylist()
-                for term, exposure in counter.exposures(example["text"]).items()
-            ]:
-                yield pa.RecordBatch.from_pylist(entries)
-
-    found = examples.mapInArrow(exposed, "doc_id BIGINT, term BIGINT, exposure DOUBLE").toArrow()
-    ids, numbers, exposures = (column.to_numpy() for column in found.sort_by("doc_id").columns)
+    with materialized(distinct) as examples:
+        known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+        marks = known["label"].to_numpy()
+        terms = _telling_terms(examples, marks, max_terms) if 0 < marks.sum() < len(marks) else []
+        found = _exposures(examples, terms).toArrow().sort_by("doc_id")
+    ids, numbers, exposures = (column.to_numpy() for column in found.columns)
     rows = np.searchsorted(known["doc_id"].to_numpy(), ids)
     weights, leak = fit_noisy_or(rows, numbers, exposures, marks, len(terms))
     return ToxicityModel(characters, terms, weights, leak)
