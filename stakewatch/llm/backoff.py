@@ -191,10 +191,10 @@ def backoff_scores(
     one over the number of all words. Counts are those of ``corpus``, in full. Without one, each
     document is scored by the counts of all *other* documents, so that none vouches for itself.
 
-    Null and empty texts have no words, the score 0 and a null perplexity. Long texts are read whole,
-    and a task holds about ``block_bytes`` of text at a time. Repeated rows count as other documents
-    and get a row each. Ids may be null or shared. No documents give no rows. Other columns are
-    ignored.
+    Null and empty texts have no words, the score 0 and a null perplexity. Long texts are read
+    whole, and a task holds about ``block_bytes`` of text at a time. Repeated rows count as other
+    documents and get a row each. Ids may be null or shared. No documents give no rows. Other
+    columns are ignored.
     """
     shards = _blocks_for(documents, block_bytes)
     blocks = _in_blocks(documents, shards)

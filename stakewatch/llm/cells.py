@@ -54,7 +54,7 @@ def fit_codebooks(
 
 
 def nearest_cells(points: np.ndarray, codebooks: list[np.ndarray], probes: int) -> np.ndarray:
-    """For each point, the numbers of the ``probes`` cells that explain most of it, by beam search."""
+    """For each point, the ``probes`` cells that explain most of it, by beam search."""
     row = np.arange(len(points))[:, None]
     rests = points[:, None, :]
     cells, explained = np.zeros_like(row), np.zeros(row.shape, points.dtype)

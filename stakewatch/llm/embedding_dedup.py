@@ -118,8 +118,8 @@ def near_duplicate_vectors(
     ``component_id`` is the least id that links reach. There is a cell for every ``cell_rows``
     distinct vectors, and each vector enters ``probes`` of them, or more if the cells need several
     codebooks. A pair that shares no cell is missed; more probes make that rarer. The centroids are
-    fitted on a sample of at most ``sample_values`` numbers, and every vector is placed. Exact copies
-    are merged first, and crowded cells are compared in tiles of ``block_rows``.
+    fitted on a sample of at most ``sample_values`` numbers, and every vector is placed. Exact
+    copies are merged first, and crowded cells are compared in tiles of ``block_rows``.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links
     with nothing and is kept. Only vectors of one length are compared, however long. A cosine that

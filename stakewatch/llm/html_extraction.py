@@ -32,7 +32,9 @@ _BLOCKS = _PROSE | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th".split())
-_UNSEEN = frozenset("button iframe noscript script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "button iframe noscript script select style svg template textarea title".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that mark page furniture, and phrases that only describe a layout.
 _FURNITURE_WORDS = frozenset(

@@ -182,7 +182,7 @@ def redact_secrets(
     threshold: float = THRESHOLD,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """Keep every row, with what :func:`scan_secrets` finds replaced in ``text``. Null stays null."""
+    """Keep every row, and replace in its ``text`` what :func:`scan_secrets` finds. Null stays."""
     shared = documents.sparkSession.sparkContext.broadcast(tuple(formats))
 
     @F.arrow_udf("string")

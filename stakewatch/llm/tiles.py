@@ -24,8 +24,8 @@ def tiled(rows: DataFrame, block_rows: int) -> DataFrame:
     row is in. If they are the same, its rows are to be compared among themselves, and otherwise
     across. ``rows`` is read twice.
     """
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"))
+    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
+    crowded = materialize(rows.groupBy("bucket").agg(blocks).where("blocks > 1"))
     return (
         rows.join(crowded, "bucket", "left")
         .fillna({"blocks": 1})

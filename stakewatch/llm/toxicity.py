@@ -196,6 +196,8 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that :func:`score_toxicity` predicts to be clean, unchanged."""
     return documents.where(toxicity(documents, model) < threshold)

@@ -23,7 +23,8 @@ CLASHING = (
 
 def prose(words: int, seed: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose(60_000, seed=-1)
@@ -41,7 +42,9 @@ ODD_ROWS = [
 ]
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema="doc_id LONG, text STRING") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id LONG, text STRING"
+) -> DataFrame:
     names = StructType.fromDDL(schema).names
     return from_records(spark, [dict(zip(names, row)) for row in rows], schema).repartition(3)
 

@@ -26,7 +26,8 @@ def test_each_pair_of_a_hot_bucket_meets_in_one_small_tile(spark):
 
 
 def test_runs_are_not_cut_at_the_end_of_a_batch():
-    batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])]
+    keys = ([1, 2], [2], [], [2, 3])
+    batches = [pa.record_batch({"k": pa.array(some, pa.int64())}) for some in keys]
     assert [run["k"].to_pylist() for run in whole_runs(batches, ["k"])] == [[1], [2, 2, 2], [3]]
 
 
@@ -37,7 +38,7 @@ def test_a_forest_keeps_its_links_when_it_makes_room(monkeypatch):
     for left, right in links:
         forest.link(left, right)
     groups = brute_force_components(range(-200, 200), zip(links[:, 0].flat, links[:, 1].flat))
-    assert dict(forest.stars().T) == {n: min(group) for n, group in groups.items() if min(group) < n}
+    assert dict(forest.stars().T) == {n: min(g) for n, g in groups.items() if min(g) < n}
 
 
 def test_a_long_chain_and_a_large_star_find_their_roots(spark):

@@ -34,17 +34,18 @@ ROWS = [*enumerate(CASES), *[(None, "no name")] * 2, (0, "no name"), *ODD_ROWS]
 
 @pytest.fixture
 def benchmark(spark):
-    items = [(10, passage(0, 20)), *[(2, passage(2, 15))] * 2, (3, "short É one"), (4, None), (5, "?")]
-    return frame(spark, [*items, (None, "no name")], "item_id LONG, text STRING")
+    items = [(10, passage(0, 20)), *[(2, passage(2, 15))] * 2, (3, "short É one")]
+    items += [(4, None), (5, "?"), (None, "no name")]
+    return frame(spark, items, "item_id LONG, text STRING")
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_hits_are_the_same_with_and_without_a_broadcast(spark, benchmark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_hits_are_the_same_with_and_without_a_broadcast(spark, benchmark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", limit)
     documents = with_clashes(frame(spark, ROWS))
     plan = plan_of(decontamination._hits(documents, benchmark, 13))
-    assert ("Broadcast" in plan) == bool(broadcast_bytes) and "Python" not in plan
+    assert ("Broadcast" in plan) == bool(limit) and "Python" not in plan
 
     found = decontamination.find_contamination(documents, benchmark)
     assert_clashes_pass_through(found, "spans", "n_hit")
@@ -74,7 +75,8 @@ def test_passages_are_cut_out_and_the_rest_stays_as_written(spark, benchmark):
 
 def test_empty_tables_contaminate_nothing(spark, benchmark):
     assert decontamination.find_contamination(frame(spark, []), benchmark).collect() == []
-    assert decontamination.drop_contaminated(frame(spark, ROWS), benchmark.limit(0)).count() == len(ROWS)
+    kept = decontamination.drop_contaminated(frame(spark, ROWS), benchmark.limit(0))
+    assert kept.count() == len(ROWS)
 
 
 def test_the_sample_corpus_matches_the_statement(spark, sample_dir):

@@ -23,7 +23,7 @@ def turned(vectors: np.ndarray, cosine: float, chance) -> np.ndarray:
 def plain_links(vectors: np.ndarray) -> list[tuple]:
     close = cells.unit(vectors) @ cells.unit(vectors).T >= 0.9
     groups = brute_force_components(range(len(vectors)), np.argwhere(close).tolist())
-    return [(n, int(close[n].sum()) - 1, min(group), min(group) == n) for n, group in groups.items()]
+    return [(n, int(close[n].sum()) - 1, min(g), min(g) == n) for n, g in groups.items()]
 
 
 def test_spherical_kmeans_puts_each_centroid_amid_its_points():
@@ -81,7 +81,8 @@ def test_odd_vectors_link_with_nothing_or_by_their_direction(spark):
 
 def test_a_cosine_that_ties_with_the_threshold_links(spark):
     pair = frame(spark, [(1, [3.0, 4.0]), (2, [0.0, 1.0])], SCHEMA)
-    assert sorted(near_duplicate_vectors(pair, 0.8).collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+    found = near_duplicate_vectors(pair, threshold=0.8)
+    assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -22,7 +22,7 @@ def plain_targets(sizes: dict) -> dict:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         rest = {source: weight for source, weight in weights.items() if source not in full}
         shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: 2.0 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}
+        over = {name: 2.0 * sizes[name] for name in rest if shares[name] > 2 * sizes[name]}
         if not over:
             return full | shares
         full |= over
@@ -36,7 +36,8 @@ def assert_meets_targets(rows) -> None:
         longest[row.source] = max(longest[row.source], row.size)
     targets = plain_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in sizes)
 
@@ -49,9 +50,8 @@ def test_odd_rows_and_sources_meet_their_targets_under_any_partitioning(spark):
     documents = with_clashes(frame(spark, rows, DOCUMENTS))
     schedules = mixing.cycle_schedules(documents, queries.CURRICULUM)
     placed = mixing.place_documents(documents, schedules).collect()
-    assert_same_rows(
-        ((row.doc_id, row.size) for row in placed), ((n, len((t or "").split())) for n, t, _ in rows)
-    )
+    sizes = ((doc_id, len((text or "").split())) for doc_id, text, _ in rows)
+    assert_same_rows(((row.doc_id, row.size) for row in placed), sizes)
     assert_meets_targets(placed)
 
     sequence = mixing.training_sequence(documents.repartition(5), schedules)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stakewatch.llm.__main__ import main
 from tests.llm.corpora import ODD_ROWS, assert_clashes_pass_through, frame, prose, with_clashes
 
 ITEM = prose(30, seed=5000)
@@ -56,3 +57,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no rows", "only nulls"])
 def test_a_corpus_without_words_gives_an_empty_sequence(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).where("n_chars > 0").count() > 0

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_ROWS, brute_force_components, frame, prose, wi
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [words[n : n + 3] for n in range(max(len(words) - 2, 1))] if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
+    hashes = np.uint64([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles])
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -36,7 +36,7 @@ def rows():
         words[6 * step] = f"edit{step}"
         drifting.append((100 + step, " ".join(words)))
     copies = [(n, prose(50, seed=2).upper() if n % 2 else prose(50, seed=2)) for n in range(40)]
-    return [*ODD_ROWS, *drifting, *copies, (300, "one"), (301, "two words"), (302, "É"), (303, "é")]
+    return [*ODD_ROWS, *drifting, *copies, *enumerate(["one", "two words", "É", "é"], 300)]
 
 
 def test_every_word_decodes_to_a_codeword_within_three_bits():
@@ -67,8 +67,8 @@ def test_close_fingerprints_always_share_a_key(distance):
 
 def test_unrelated_fingerprints_seldom_share_a_key():
     prints = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 20_000)
-    keys = np.concatenate([simhash.bucket_keys(prints, layout)[1] for layout in simhash.key_layouts(3)])
-    sizes = np.unique(keys, return_counts=True)[1]
+    keys = [simhash.bucket_keys(prints, layout)[1] for layout in simhash.key_layouts(3)]
+    sizes = np.unique(np.concatenate(keys), return_counts=True)[1]
     assert (sizes * (sizes - 1)).sum() < 1e-6 * len(prints) ** 2
 
 
@@ -82,8 +82,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     documents = with_clashes(frame(spark, rows))
     kept = simhash.drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    expected = {(row, group[1]) for row, group in zip(rows, plain_groups(rows)) if row[0] == group[2]}
-    assert_same_rows(kept["doc_id", "text"].collect(), (row for row, _ in expected))
+    expected = {row for row, group in zip(rows, plain_groups(rows)) if row[0] == group[2]}
+    assert_same_rows(kept["doc_id", "text"].collect(), expected)
 
 
 def test_no_documents_give_no_groups(spark):

@@ -26,7 +26,7 @@ LABELS = "doc_id LONG, label INT"
 @pytest.fixture(scope="module")
 def model(spark):
     insults = [f"{INSULTS[n // 5 % 4]} " * (n % 5 == 0) for n in range(400)]
-    texts = [(n, f"{prose(20, n)} {insult}{prose(20, 1000 + n)}") for n, insult in enumerate(insults)]
+    texts = [(n, f"{prose(20, n)} {insults[n]}{prose(20, 1000 + n)}") for n in range(400)]
     labels = [*((n, int(n % 5 == 0)) for n in range(400)), (901, 0), (902, None), (None, 1)]
     documents = with_clashes(frame(spark, texts + ODD_ROWS))
     return toxicity.fit_toxicity(documents, frame(spark, labels, LABELS))

@@ -27,7 +27,9 @@ RULED = {
 
 
 def outcomes_of(spark, records: dict[str, tuple[int, int]]):
-    pages = [(f"http://{h}/{n}", n < bad) for h, (bad, total) in records.items() for n in range(total)]
+    pages = [
+        (f"http://{h}/{n}", n < bad) for h, (bad, seen) in records.items() for n in range(seen)
+    ]
     return frame(spark, [*pages, ("http://unjudged.test/", None)], OUTCOMES)
 
 
@@ -35,7 +37,7 @@ def outcomes_of(spark, records: dict[str, tuple[int, int]]):
 def test_the_longest_fitting_rule_decides(spark):
     rows = [*enumerate(RULED), *[(None, "http://net/")] * 2]
     pages = with_clashes(frame(spark, rows, PAGES))
-    judged = judge_urls(pages, host_reputation(pages, frame(spark, [], OUTCOMES)), queries.URL_RULES)
+    judged = judge_urls(pages, host_reputation(pages, outcomes_of(spark, {})), queries.URL_RULES)
     assert_clashes_pass_through(judged)
     assert "Python" not in plan_of(judged)
     assert_same_rows(
