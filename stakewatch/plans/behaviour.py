@@ -10,7 +10,7 @@ from stakewatch.operators.repeat import repeat_rows
 from stakewatch.operators.sequences import with_next_value, with_previous
 from stakewatch.plans.customers import with_label
 from stakewatch.plans.facts import IS_ATTRIBUTED, roll_up
-from stakewatch.plans.transactions import BLOCK, POSITION, distinct_transactions, placed
+from stakewatch.plans.transactions import POSITION, distinct_transactions, placed, with_blocks
 
 _BET_ORDER = ("date_transaction_id", "wager_amount", "win_loss_amount")
 
@@ -175,9 +175,10 @@ def redeposit_after_withdrawal(events: DataFrame, within_days: int = 7) -> DataF
         "deposit_amount",
     )
     deposit = "if(is_withdrawal, NULL, struct(day, max(deposit_amount) AS amount))"
-    entries = cash.groupBy(*POSITION, "is_withdrawal", "withdrawal_amount").agg(
-        *named(copies="count(*)", deposit=deposit, block=BLOCK)
+    counted = cash.groupBy(*POSITION, "is_withdrawal", "withdrawal_amount").agg(
+        *named(copies="count(*)", deposit=deposit)
     )
+    entries = with_blocks(counted, cash, ["is_withdrawal", "withdrawal_amount"])
     order = ["date_transaction_id", "is_withdrawal"]
     match = f"if(datediff(next_value.day, day) <= {within_days}, next_value, NULL)"
     matched = (

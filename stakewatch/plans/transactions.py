@@ -1,13 +1,22 @@
 """Putting a customer's money events in order: by day, then by transaction number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakewatch.functions.dates import readable_day
+from stakewatch.operators.lineage import checkpoint
 
 # A shared account can make millions of transactions a day, so even a customer-day is too much for
 # one task. Ordered analyses work on blocks of this many consecutive transaction numbers.
 BLOCK_SIZE = 4096
-BLOCK = f"date_transaction_id div {BLOCK_SIZE}"
+# Where numbers clash, a block can still be of any size. From about so many rows on, it is cut up.
+CROWDED_ROWS = 50_000
+_SAMPLED_PER_CROWD = 100
+_MOST_CROWDED_BLOCKS = 10_000
+# The low half of a block's number is left for its pieces.
+_BLOCK = f"shiftleft(date_transaction_id div {BLOCK_SIZE}, 32)"
 
 POSITION = ("customer_id", "day", "date_transaction_id")
 
@@ -18,7 +27,25 @@ def placed(events: DataFrame, *columns: str) -> DataFrame:
     return events.selectExpr(*position, *columns).dropna(subset=list(POSITION))
 
 
+def with_blocks(entries: DataFrame, source: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Add ``block``, which rises along each customer-day by transaction number and then ``ties``.
+
+    ``entries`` are made from the placed events in ``source``. A sample of those shows the crowded
+    blocks, which are cut into ranges of about equal size. No result depends on where the cuts fall.
+    """
+    digest = F.expr(f"xxhash64(customer_id, day, {_BLOCK})")
+    sample = source.sample(min(1.0, _SAMPLED_PER_CROWD / CROWDED_ROWS), seed=0)
+    sizes = sample.groupBy(digest).count().where(f"count > {min(_SAMPLED_PER_CROWD, CROWDED_ROWS)}")
+    crowded = [row[0] for row in sizes.orderBy(F.desc("count")).take(_MOST_CROWDED_BLOCKS)]
+    whole = entries.where(~digest.isin(crowded)).selectExpr("*", f"{_BLOCK} AS block")
+    if not crowded:
+        return whole
+    ranges = entries.where(digest.isin(crowded)).repartitionByRange(*POSITION, *ties)
+    pieces = ranges.selectExpr("*", f"{_BLOCK} + spark_partition_id() AS block")
+    return whole.union(checkpoint(pieces))
+
+
 def distinct_transactions(events: DataFrame, *columns: str) -> DataFrame:
     """Placed events with all of ``columns``, once each however often sent, and their ``block``."""
     entries = placed(events, *columns).dropna(subset=list(columns))
-    return entries.distinct().selectExpr("*", f"{BLOCK} AS block")
+    return with_blocks(entries.distinct(), entries, columns)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stakewatch.operators.lineage import materialize
 from stakewatch.operators.repeat import COPIES_PER_CHUNK
-from stakewatch.plans import behaviour, deliveries, features, gold, queries, silver
+from stakewatch.plans import behaviour, deliveries, features, gold, queries, silver, transactions
 from stakewatch.plans.facts import event_facts
 from stakewatch.sources.datasets import read_events, read_feed
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.inventing import events_frame
 
 # The JVM interprets methods longer than this instead of compiling them.
@@ -26,7 +26,7 @@ def test_gold_takes_one_scan_and_one_full_shuffle(events, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     for dedupe_flags in (True, False):
         plan = plan_of(gold.daily_activity(events, dedupe_flags))
-        assert (plan.count("FileScan"), plan.count(" Exchange")) == (1, 1)
+        assert (plan.count("FileScan"), len(re.findall("- Exchange .*ENSURE", plan))) == (1, 1)
         assert "Join" not in plan and "Sort" not in plan
 
 
@@ -103,3 +103,22 @@ def test_a_day_with_very_many_flags_is_emitted_by_many_tasks(spark):
     days = gold.daily_activity(events_frame(spark).unionByName(flags, allowMissingColumns=True))
     sizes = [row["count"] for row in days.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 50_000 and max(sizes) < 50_000 / 3
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_day_of_clashing_transaction_numbers_is_cut_into_ordered_blocks(spark):
+    # Made up: a terminal that gives all its bets the same number.
+    bets = spark.range(120_000).selectExpr(
+        "'shop' AS customer_id", "'2022-01-01' AS date", "1 AS date_transaction_id", "id AS wager"
+    )
+    blocks = transactions.distinct_transactions(bets, "wager").groupBy("block")
+    spans = sorted(blocks.agg(F.min("wager"), F.max("wager"), F.count("*")).collect())
+    assert all(last - first + 1 == size < 30_000 for _, first, last, size in spans)
+    assert spans == sorted(spans, key=lambda span: span[1])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["balance_breaks", "losing_streaks", "redeposit_after_withdrawal"])
+def test_cutting_crowded_blocks_changes_no_result(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(transactions, "CROWDED_ROWS", 3)
+    assert_matches_sql(getattr(queries, name)(spark, hostile_dir), name, hostile_dir)
