@@ -16,7 +16,9 @@ MODEL_NAME = "monthly_risk_classifier"
 LOOKUPS = (CUSTOMER_LOOKUP, MONTHLY_LOOKUP)
 
 
-def train_and_promote(warehouse: Warehouse, events: DataFrame, settings: Settings = Settings()) -> int:
+def train_and_promote(
+    warehouse: Warehouse, events: DataFrame, settings: Settings = Settings()
+) -> int:
     """Fit on every published customer-month, labelled by whether ``events`` flag it."""
     flags = events.where(IS_FLAG).select(
         "customer_id", *named(month=month_of(readable_day()), flagged="1")

@@ -43,5 +43,6 @@ def retrain(features: FeatureTable, settings: Settings = Settings()) -> Decision
     promoted = round(after, _DECIMALS) > round(before, _DECIMALS)
     candidate = registry.register(model, avg_precision=after, promote=promoted)
     decision = Decision(incumbent, candidate, before, after, promoted)
-    warehouse.append(DECISIONS, from_records(warehouse.spark, [decision._asdict()], _DECISION_SCHEMA))
+    record = from_records(warehouse.spark, [decision._asdict()], _DECISION_SCHEMA)
+    warehouse.append(DECISIONS, record)
     return decision

@@ -57,7 +57,8 @@ def salted_lookup_join(
         return marked.withColumn("_salt", salt).drop("_digest", "_salts")
 
     # Equal rows are told apart by the task that read them.
-    dealt = salted(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_salts"))
+    turn = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    dealt = salted(rows, F.pmod(turn, "_salts").cast("int"))
     copied = salted(table, F.explode(F.expr("sequence(0, _salts - 1)")))
     return lookup_join(dealt, copied, [*keys, "_salt"]).drop("_salt")
 

@@ -158,7 +158,7 @@ def nearest_neighbours(
     searched for once. Of equal candidates ``k`` take part, as no answer can hold more of them.
 
     Every query is answered, with true distances. The answer is exact unless its radius reaches more
-    than ``cells_per_probe`` cells, and otherwise may hold a neighbour that is not quite the nearest.
+    than ``cells_per_probe`` cells, and otherwise may hold neighbours that are slightly farther.
     """
     contenders = checkpoint(
         candidates.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS twin")

@@ -82,7 +82,7 @@ class KeyFilter:
         the first key column. If the table is clustered by it, the files of all others are skipped.
         """
         sparse, first = _is_among(self._partition, self._sparse), F.col(self._keys[0])
-        values = [value for (value,) in self._batch.where(sparse).select(first).distinct().collect()]
+        values = [row[0] for row in self._batch.where(sparse).select(first).distinct().collect()]
         wanted = first.isin(values) | first.isNull() if None in values else first.isin(values)
         return table.where(sparse).where(wanted).unionByName(table.where(f"NOT {sparse}"))
 

@@ -14,7 +14,7 @@ from stakewatch.functions.columns import named, restricted
 from stakewatch.functions.dates import readable_day
 from stakewatch.functions.events import IS_REGISTRATION, IS_SPORTS_BET
 from stakewatch.functions.money import MONEY_TOTAL, count_ratio, money_as_double, money_ratio
-from stakewatch.operators.joins import lookup_join, rows_in, salted_lookup_join
+from stakewatch.operators.joins import lookup_join, rows_in
 from stakewatch.plans.customers import DEMOGRAPHICS, first_registrations
 from stakewatch.plans.gold import counted_days
 from stakewatch.schemas import LABEL, MODEL_FEATURES
@@ -250,4 +250,4 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
         .selectExpr("customer_id", "day", *_features(MODEL_FEATURES))
         .fillna(0)
     )
-    return salted_lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")
+    return lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")

@@ -1,9 +1,10 @@
 """Where a table's Parquet folders lie, and which of them count.
 
-    <table>/v000002_1f0c9e4a/rows/               what the last rebuild or compaction wrote
-                             definition.json     written after the rows; the last such version counts
-                             changes/v000001_.../  rows added and keys removed by one later batch
-                             commits/v000001_...   written after that batch; without it, it is void
+    <table>/v000002_1f0c9e4a/
+        rows/                  what the last rebuild or compaction wrote
+        definition.json        written after the rows; the last version that has one counts
+        changes/v000001_.../   the rows added and the keys removed by one later batch
+        commits/v000001_...    written after that batch, which is void without it
 
 Every folder is new when it is written to, so a job that stops harms nothing that counts.
 """

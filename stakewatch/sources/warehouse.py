@@ -116,8 +116,8 @@ class Warehouse:
     def create(self, table: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like``, unless just such a table exists."""
         if version := self._version(table):
-            stored = version.definition
-            if set(stored.column_types) != set(like.columns) or stored.partition_by != [*partition_by]:
+            layout = set(version.definition.column_types), version.definition.partition_by
+            if layout != (set(like.columns), list(partition_by)):
                 raise TableConflictError(
                     f"{self.name(table)} exists with other columns or partitions. "
                     "Give this job a database and storage folder of its own."
@@ -157,7 +157,8 @@ class Warehouse:
         """Add rows to a table that never loses any, creating it if it is absent."""
         self.create(table, rows, partition_by)
         target = self._rows_table(self._open(table))
-        rows.selectExpr(*map(_identifier, self.spark.table(target).columns)).write.insertInto(target)
+        columns = self.spark.table(target).columns
+        rows.selectExpr(*map(_identifier, columns)).write.insertInto(target)
         self.spark.catalog.refreshTable(target)
 
     def change(
@@ -296,7 +297,7 @@ class Warehouse:
 
     def _register_files(self, version: Version) -> None:
         spark, definition = self.spark, version.definition
-        schema = ", ".join(f"{_identifier(n)} {kind}" for n, kind in definition.column_types.items())
+        schema = ", ".join(f"{_identifier(n)} {t}" for n, t in definition.column_types.items())
         rows, changes = self._rows_table(version), self._changes_table(version)
         if not spark.catalog.tableExists(rows):
             partitions = _listed(definition.partition_by)

@@ -26,7 +26,8 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the rows of arriving CSV files to bronze, each file once."""
     warehouse.create(BRONZE, events)
-    return for_each_batch(warehouse, BRONZE, events, partial(append_batch, warehouse, BRONZE), every)
+    append = partial(append_batch, warehouse, BRONZE)
+    return for_each_batch(warehouse, BRONZE, events, append, every)
 
 
 def file_contributions(warehouse: Warehouse) -> DataFrame:

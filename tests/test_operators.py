@@ -124,7 +124,8 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, configure):
 
 
 @pytest.mark.parametrize("hot", ["'shop'", "NULL"])
-def test_identical_rows_of_a_hot_key_are_looked_up_by_many_tasks(spark, hot):
+def test_identical_rows_of_a_hot_key_are_looked_up_by_many_tasks(spark, configure, hot):
+    configure({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(240_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) k")
     table = from_records(spark, [{"k": "shop", "v": 1}, {"k": "7", "v": 2}], "k STRING, v INT")
     joined = salted_lookup_join(rows, table, ["k"]).withColumn("task", F.spark_partition_id())
