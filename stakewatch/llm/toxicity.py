@@ -80,7 +80,11 @@ def restored_text(documents: DataFrame, characters: np.ndarray) -> Column:
 
 
 def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> list[str]:
-    """The terms that most significantly favour toxic examples, and occur mostly in those."""
+    """The terms that most significantly favour toxic examples, and occur mostly in those.
+
+    A stem is left out if a longer one occurs in as many toxic examples. It explains nothing more,
+    and would condemn harmless words that the sample happens to lack.
+    """
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +107,9 @@ def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> l
         .where(F.col("statistic") >= _SIGNIFICANT)
         .orderBy(F.desc("statistic"), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    support = dict(ranked.limit(max_terms).select("term", "toxic").collect())
+    too_short = {(term[:n], support[term]) for term in support for n in range(len(term.rstrip()))}
+    return [term for term in support if (term, support[term]) not in too_short]
 
 
 def _exposures(examples: DataFrame, terms: list[str]) -> DataFrame:

@@ -78,6 +78,11 @@ def test_disguised_and_buried_insults_are_found_and_odd_rows_stay(spark, model):
     assert kept.dtypes == documents.dtypes and kept.count() == len(ODD_ROWS)
 
 
+def test_a_word_that_only_begins_like_an_insult_is_no_term(model):
+    counter = toxicity.TermCounter(model.terms)
+    assert counter.exposures("nitwits") and not counter.exposures("nitrate block simple")
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = frame(spark, [])
     model = toxicity.fit_toxicity(nothing, frame(spark, [], LABELS))
