@@ -22,7 +22,7 @@ from stakewatch.operators.lineage import checkpoint
 
 CELL_ROWS = 2048
 # In ten dimensions a radius grazes ever more cells, but the closest few hold nearly all neighbours.
-CELLS_PER_PROBE = 16
+CELLS_PER_PROBE = 32
 # The most candidates that are collected to place the cuts. Beyond, cells grow and are tiled.
 SAMPLE_ROWS = 500_000
 _SAMPLE_ROWS_PER_CELL = 64
