@@ -287,12 +287,11 @@ class Warehouse:
         version = self._version(table)
         if version is None:
             raise LookupError(f"{self.root} holds no table {table}.")
-        if self._registered.get(table) == version:
-            self.spark.catalog.refreshTable(self._rows_table(version))
-        else:
+        if self._registered.get(table) != version:
             self._register_files(version)
             self._register_view(table, version)
             self._registered[table] = version
+        self.spark.catalog.refreshTable(self._rows_table(version))
         return version
 
     def _register_files(self, version: Version) -> None:
