@@ -8,13 +8,14 @@ plain noise do, which finds keys that stand in a text without any name.
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.llm import automata
@@ -109,17 +110,19 @@ def rule_credentials(documents: DataFrame) -> DataFrame:
 
 
 def _examples(values: DataFrame, sample_rows: int) -> dict[str, list[str]]:
-    """Up to ``sample_rows`` distinct values of each kind, drawn by hash."""
+    """Up to ``sample_rows`` distinct values of each kind, drawn by hash.
+
+    Values are dealt into that many slots, each of which keeps one, so no task sees a whole kind.
+    """
     learnable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{1,{_LONGEST_EXAMPLE}}}\z")
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     drawn = (
         values.where(learnable & F.col("kind").isNotNull())
-        .select("kind", "value")
-        .distinct()
-        .withColumn("draw", draw)
-        .where(F.col("draw") <= sample_rows)
+        .groupBy("kind", F.pmod(F.hash("value"), sample_rows))
+        .agg(F.min_by("value", F.xxhash64("value")))
     )
-    examples = dict(drawn.groupBy("kind").agg(F.collect_list("value")).take(MAX_KINDS + 1))
+    examples = defaultdict(list)
+    for kind, _, value in drawn.take(MAX_KINDS * sample_rows + 1):
+        examples[kind].append(value)
     if len(examples) > MAX_KINDS:
         raise ValueError(f"Credentials may be of {MAX_KINDS} kinds at most.")
     return examples
