@@ -15,8 +15,9 @@ WINDOW_WORDS = 13
 # A document is contaminated once one of so many of its words is hit.
 ONE_IN = 20
 
-# Words are made of ASCII letters and digits, and of all characters outside ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are made of ASCII letters and digits, and of all characters outside ASCII. The others are
+# listed one by one, which the JVM matches by one table lookup instead of a test for each range.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 
