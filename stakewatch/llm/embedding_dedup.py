@@ -3,6 +3,8 @@
 Each vector enters its few nearest cells, so that close vectors on both sides of a border still
 meet. Every pair that meets is judged by its cosine in double precision, in the first cell that it
 shares. Tasks report each vector's number of links and a spanning forest, and never the pairs.
+Inside the core of a crowd (:mod:`stakewatch.llm.crowds`) every pair is known to link, so there the
+links are counted without being tried.
 """
 
 import math
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm.cells import MAX_CENTROIDS, fit_codebooks, nearest_cells, unit
 from stakewatch.llm.components import Forest, component_roots
-from stakewatch.llm.tiles import TILE, run_starts, tiled, whole_runs
+from stakewatch.llm.crowds import find_crowds
+from stakewatch.llm.tiles import TILE, run_starts, tiled_across_families, whole_runs
 from stakewatch.operators.joins import lookup_join
 from stakewatch.operators.lineage import checkpoint, materialize
 
@@ -27,6 +30,9 @@ PROBES = 4
 BLOCK_ROWS = 2048
 SAMPLE_VALUES = 2**21
 _PLACED_AT_ONCE = 256
+# Fewer sampled members than this do not tell where a crowd's centre lies.
+_LEAST_SAMPLED = 8
+_PLACE = "STRUCT<cells ARRAY<BIGINT>, core BIGINT, family INT>"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -38,35 +44,49 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(matrix[:, :width], -exponents)
 
 
-def _with_cells(
-    vectors: DataFrame, cell_rows: int, probes: int, sample_values: int, max_centroids: int
+def _with_places(
+    vectors: DataFrame,
+    threshold: float,
+    cell_rows: int,
+    probes: int,
+    sample_values: int,
+    max_centroids: int,
 ) -> DataFrame:
+    """Add each vector's ``cells``, and the ``core`` that holds it with that core's ``family``."""
     count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
-        return vectors.withColumn("cells", F.array().cast("array<bigint>"))
-
-    def directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return unit(_matrix(embeddings, width)).astype(np.float32)
+        return vectors.select("*", F.inline(F.array().cast(f"ARRAY<{_PLACE}>")))
 
     # A digest is a uniform draw. Thinning by it first keeps the tasks' partial samples small.
     sample_rows = max(1, sample_values // width)
     likely = vectors.where(F.col("digest.first") / 2.0**64 + 0.5 <= (2 * sample_rows + 50) / count)
-    sample = likely.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
-    cells = math.ceil(count / cell_rows)
-    fitted = fit_codebooks(directions(sample["embedding"]), cells, max_centroids)
-    codebooks = vectors.sparkSession.sparkContext.broadcast(fitted)
+    drawn = likely.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
+    sample = unit(_matrix(drawn["embedding"], width)).astype(np.float32)
+    one_cell = cell_rows * len(sample) / count
+    crowds, thinned = find_crowds(sample, threshold, max(one_cell, _LEAST_SAMPLED))
+    fitted = fit_codebooks(thinned, math.ceil(count / cell_rows), max_centroids)
+    model = vectors.sparkSession.sparkContext.broadcast((fitted, crowds, crowds.families()))
     beam = probes * len(fitted) ** 2
 
-    @F.arrow_udf("array<bigint>")
+    def place(embeddings: pa.Array) -> pa.Array:
+        codebooks, known, families = model.value
+        points = unit(_matrix(embeddings, width))
+        found = nearest_cells(points.astype(np.float32), codebooks, beam)
+        cells = pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(found.T)), found.ravel())
+        cores = known.cores(points) * (pc.list_value_length(embeddings).to_numpy() == width)
+        return pa.record_batch(
+            {"cells": cells, "core": cores, "family": families[cores]}
+        ).to_struct_array()
+
+    @F.arrow_udf(_PLACE)
     def placed(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), _PLACED_AT_ONCE)
-        blocks = (directions(embeddings.slice(start, _PLACED_AT_ONCE)) for start in starts)
-        found = np.concatenate([nearest_cells(block, codebooks.value, beam) for block in blocks])
-        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1]), found.ravel())
+        return pa.concat_arrays([place(embeddings.slice(at, _PLACED_AT_ONCE)) for at in starts])
 
     # Vectors of different lengths have no cosine, so each length gets cells of its own.
     own = F.transform("cells", lambda cell: F.xxhash64(cell, F.size("embedding")))
-    return materialize(vectors.withColumn("cells", placed("embedding")).withColumn("cells", own))
+    located = vectors.withColumn("place", placed("embedding")).select(*vectors.columns, "place.*")
+    return materialize(located.withColumn("cells", own))
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.RecordBatch:
@@ -119,13 +139,16 @@ def near_duplicate_vectors(
     distinct vectors, and each vector enters ``probes`` of them, or more if the cells need several
     codebooks. A pair that shares no cell is missed; more probes make that rarer. The centroids are
     fitted on a sample of at most ``sample_values`` numbers, and every vector is placed. Exact
-    copies are merged first, and crowded cells are compared in tiles of ``block_rows``.
+    copies are merged first, the tight core of a large group of near copies costs time in proportion
+    to its size, and crowded cells are compared in tiles of ``block_rows``.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links
     with nothing and is kept. Only vectors of one length are compared, however long. A cosine that
     ties with the threshold links. A repeated row is a copy of itself, and both are reported alike.
     No vectors give no rows. Other columns are ignored.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("threshold must be a cosine, from -1 to 1.")
     usable = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('infinity'))"""
     digest = "named_struct('first', xxhash64(embedding), 'second', xxhash64(1, embedding))"
@@ -137,19 +160,26 @@ def near_duplicate_vectors(
     )
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_runs(batches, TILE):
-            for start, stop in pairwise([*run_starts(tiles, TILE), len(tiles)]):
-                yield _compare(tiles[start:stop], threshold)
-
-    placed = _with_cells(distinct, cell_rows, probes, sample_values, max_centroids)
-    members = placed.drop("digest").withColumn("bucket", F.explode("cells"))
-    found = checkpoint(
-        tiled(members, block_rows).mapInArrow(compared, "node LONG, parent LONG, n_links LONG")
-    )
-    roots = component_roots(found.where("parent IS NOT NULL").select("node", "parent"))
+        for runs in whole_runs(batches, TILE):
+            for start, stop in pairwise([*run_starts(runs, TILE), len(runs)]):
+                yield _compare(runs[start:stop], threshold)
+
+    placed = _with_places(distinct, threshold, cell_rows, probes, sample_values, max_centroids)
+    members = placed.drop("digest", "core").withColumn("bucket", F.explode("cells"))
+    tiles = tiled_across_families(members, block_rows)
+    found = checkpoint(tiles.mapInArrow(compared, "node LONG, parent LONG, n_links LONG"))
+
+    # There is at most one core for each of the sample's seeds.
+    totals = F.min("node").alias("parent"), F.sum("copies").alias("core_rows")
+    cores = F.broadcast(placed.where("core > 0").groupBy("core").agg(*totals))
+    nodes = placed.select("digest", "node", "copies", "core").join(cores, "core", "left")
+    edges = found.select("node", "parent").union(nodes.select("node", "parent"))
+    roots = component_roots(edges.where("parent < node"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = distinct.join(degrees, "node", "left").join(roots, "node", "left").selectExpr(
-        "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
+    groups = nodes.join(degrees, "node", "left").join(roots, "node", "left").selectExpr(
+        "digest",
+        "coalesce(n_links, 0) + coalesce(core_rows, copies) - 1 AS n_links",
+        "coalesce(root, node) AS root",
     )
     return lookup_join(rows.select("vec_id", "digest"), groups, ["digest"]).selectExpr(
         "vec_id",

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.operators.lineage import materialize
@@ -24,15 +24,51 @@ def tiled(rows: DataFrame, block_rows: int) -> DataFrame:
     row is in. If they are the same, its rows are to be compared among themselves, and otherwise
     across. ``rows`` is read twice.
     """
-    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    crowded = materialize(rows.groupBy("bucket").agg(blocks).where("blocks > 1"))
-    return (
-        rows.join(crowded, "bucket", "left")
+    sizes = rows.groupBy("bucket").agg(_blocks_needed(block_rows).alias("blocks"))
+    return _gathered(
+        rows.join(materialize(sizes.where("blocks > 1")), "bucket", "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("blocks")
+    )
+
+
+def tiled_across_families(rows: DataFrame, block_rows: int) -> DataFrame:
+    """:func:`tiled`, but rows that share a ``family`` other than 0 never meet.
+
+    Each of a bucket's few families gets blocks of its own. However large a family is, its rows are
+    then copied only once for each block of the others.
+    """
+    parts = (
+        rows.groupBy("bucket", "family")
+        .agg(_blocks_needed(block_rows).alias("own"))
+        .selectExpr(
+            "*",
+            "int(sum(own) OVER (PARTITION BY bucket ORDER BY family)) - own AS before",
+            "int(sum(own) OVER (PARTITION BY bucket)) AS blocks",
+        )
+    )
+    return _gathered(
+        rows.join(materialize(parts.where("blocks > 1")), ["bucket", "family"], "left")
+        .fillna({"own": 1, "before": 0, "blocks": 1})
+        .withColumn("block", F.expr("before + pmod(hash(node), own)"))
+        .withColumn("skipped", F.expr("if(family = 0, 0, own)"))
+        .where("blocks > skipped")
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - skipped - 1)")))
+        .withColumn("other", F.expr("if(other < before, other, other + skipped)"))
+        .drop("own", "before", "blocks", "skipped")
+    )
+
+
+def _blocks_needed(block_rows: int) -> Column:
+    return F.ceil(F.count("*") / block_rows).cast("int")
+
+
+def _gathered(paired: DataFrame) -> DataFrame:
+    return (
+        paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
         .repartition(*TILE)
         .sortWithinPartitions(*TILE)
     )

@@ -1,11 +1,13 @@
 """Links and groups of embeddings against all pairs' cosines."""
 
 import math
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from stakewatch.llm import cells, queries, tables
+from stakewatch.llm import cells, crowds, queries, tables, tiles
 from stakewatch.llm.embedding_dedup import near_duplicate_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import brute_force_components, frame, with_clashes
@@ -49,6 +51,51 @@ def test_a_hot_group_a_chain_and_copies_are_counted_exactly(spark):
     assert_same_rows(found.collect(), plain_links(vectors))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_links_in_and_between_cores_are_counted_exactly(spark):
+    chance = np.random.default_rng(3)
+    others = cells.unit(chance.normal(size=(100, 32)))
+    centres = np.vstack([others[:2], turned(others[:1], 0.88, chance)])
+    groups = [turned(centres[[n] * 150], 0.98, chance) for n in range(3)]
+    fringe = turned(centres[[0] * 60], 0.93, chance)
+    vectors = np.vstack([others, *groups, fringe, groups[0][[5] * 20]])
+    found, _ = crowds.find_crowds(vectors, 0.9, 100)
+    assert sorted(found.families()) == [0, 1, 1, 2] and (found.cores(vectors) > 0).sum() > 400
+
+    longer = (len(vectors), [*centres[0].tolist(), 0.0])
+    embeddings = frame(spark, [*enumerate(vectors.tolist()), longer], SCHEMA)
+    linked = near_duplicate_vectors(embeddings, cell_rows=100, block_rows=40)
+    assert_same_rows(linked.collect(), [*plain_links(vectors), (longer[0], 0, longer[0], True)])
+
+
+@pytest.mark.parametrize(("cosine", "max_centroids"), [(0.999, 1024), (0.96, 1024), (0.96, 16)])
+def test_recall_is_high_when_a_third_are_near_copies(spark, cosine, max_centroids):
+    chance = np.random.default_rng(4)
+    others = cells.unit(chance.normal(size=(2000, 64)))
+    vectors = np.vstack([others, turned(others[[0] * 1000], cosine, chance)])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = near_duplicate_vectors(embeddings, cell_rows=20, max_centroids=max_centroids).toPandas()
+    links = found.sort_values("vec_id").n_links.to_numpy()
+    true_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
+
+
+def test_tiles_pair_all_rows_once_except_those_of_one_family(spark):
+    families = [0] * 9 + [1] * 200 + [3] * 5
+    rows = [*((node, 7, family) for node, family in enumerate(families)), (0, 8, 0), (9, 9, 1)]
+    members = frame(spark, rows, "node LONG, bucket LONG, family INT")
+    dealt = tiles.tiled_across_families(members, 4).toPandas().sort_values("node")
+    met = Counter(
+        (a.node, b.node)
+        for (_, low, high), tile in dealt.groupby(list(tiles.TILE))
+        for a, b in combinations(tile.itertuples(), 2)
+        if {a.block, b.block} == {low, high}
+    )
+    pairs = combinations(range(len(families)), 2)
+    assert met == Counter((a, b) for a, b in pairs if not families[a] == families[b] > 0)
+    assert (dealt.family == 1).sum() == 200 * (3 + 2)
+
+
 @pytest.mark.parametrize("max_centroids", [1024, 16])
 def test_recall_at_the_threshold_is_high_and_nothing_below_it_links(spark, max_centroids):
     chance = np.random.default_rng(2)
