@@ -25,6 +25,8 @@ SAMPLE_ROWS = 20_000
 MAX_TERMS = 2_000
 _STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
+# Ends a stem, which counts only where its word goes on: standing alone, it may well be harmless.
+_GOES_ON = "+"
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Beyond about so many words, a text needs more occurrences for the same score.
@@ -46,24 +48,29 @@ class TermCounter:
     """Finds all terms in one pass over a restored text. A term starts with its word's space."""
 
     def __init__(self, terms: list[str]) -> None:
+        self._numbers = {term: number for number, term in enumerate(terms)}
         self._automaton = ahocorasick.Automaton()
-        for number, term in enumerate(terms):
-            self._automaton.add_word(term, number)
+        for letters in (term.removesuffix(_GOES_ON) for term in terms):
+            self._automaton.add_word(letters, letters)
         self._automaton.make_automaton()
 
     def exposures(self, restored: str) -> dict[int, float]:
         """For each term that occurs, its number of occurrences, damped by the text's length."""
-        found = self._automaton.iter(f" {restored} ") if len(self._automaton) else ()
+        padded, found, numbers = f" {restored}  ", Counter(), self._numbers
+        for last, letters in self._automaton.iter(padded) if numbers else ():
+            found[letters] += 1
+            if padded[last + 1] != " ":
+                found[letters + _GOES_ON] += 1
         damping = (1 + restored.count(" ") / _USUAL_WORDS) ** -0.5
-        return {term: n * damping for term, n in Counter(term for _, term in found).items()}
+        return {numbers[term]: n * damping for term, n in found.items() if term in numbers}
 
 
 def terms_in(restored: str) -> set[str]:
     """The candidate terms of a restored text: its words, and their first three to eight letters."""
     words = set(restored.split())
-    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
+    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) > length}
     whole = {f" {word} " for word in words if len(word) <= _LONGEST_TERM}
-    return whole | {f" {stem}" for stem in stems}
+    return whole | {f" {stem}{_GOES_ON}" for stem in stems}
 
 
 def restored_text(documents: DataFrame, characters: np.ndarray) -> Column:
@@ -83,7 +90,8 @@ def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> l
     """The terms that most significantly favour toxic examples, and occur mostly in those.
 
     A stem is left out if a longer one occurs in as many toxic examples. It explains nothing more,
-    and would condemn harmless words that the sample happens to lack.
+    and would condemn harmless words that the sample happens to lack. A whole word is also listed
+    without its closing space, so that its inflections count in part unless the examples clear them.
     """
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +116,13 @@ def _telling_terms(examples: DataFrame, labels: np.ndarray, max_terms: int) -> l
         .orderBy(F.desc("statistic"), "term")
     )
     support = dict(ranked.limit(max_terms).select("term", "toxic").collect())
-    too_short = {(term[:n], support[term]) for term in support for n in range(len(term.rstrip()))}
-    return [term for term in support if (term, support[term]) not in too_short]
+    too_short = {
+        (term[:length] + _GOES_ON, toxic)
+        for term, toxic in support.items()
+        for length in range(len(term) - 1)
+    }
+    kept = (term for term, toxic in support.items() if (term, toxic) not in too_short)
+    return list(dict.fromkeys(form for term in kept for form in (term, term.rstrip())))[:max_terms]
 
 
 def _exposures(examples: DataFrame, terms: list[str]) -> DataFrame:

@@ -83,6 +83,17 @@ def test_a_word_that_only_begins_like_an_insult_is_no_term(model):
     assert counter.exposures("nitwits") and not counter.exposures("nitrate block simple")
 
 
+def test_a_harmless_word_may_begin_insults_that_are_each_too_rare_to_learn(spark):
+    texts = [
+        (n, f"{prose(20, n)} mud {f'mud{prose(1, n)} ' * (n % 20 == 0)}{prose(20, 1000 + n)}")
+        for n in range(200)
+    ]
+    labels = frame(spark, [(n, int(n % 20 == 0)) for n in range(200)], LABELS)
+    model = toxicity.fit_toxicity(frame(spark, texts), labels)
+    unseen = frame(spark, [(1, "ba mudwump de"), (2, "mud ba mud de mud")])
+    assert [row.doc_id for row in toxicity.drop_toxic(unseen, model).collect()] == [2]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = frame(spark, [])
     model = toxicity.fit_toxicity(nothing, frame(spark, [], LABELS))
