@@ -20,6 +20,9 @@ ONE_IN = 20
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
+# A slot of the folded hash set is its number and 64 bits, of which each hash sets three.
+_SLOT_BYTES = 16
+_BITS_OF_HASH = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in (46, 52, 58))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -49,6 +52,21 @@ def _broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
     return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
 
 
+def _probed(windows: DataFrame, hashes: DataFrame, hash_bytes: int) -> DataFrame:
+    """All ``windows`` whose hash is one of ``hashes``, and few others, without a shuffle.
+
+    A set that is too large to broadcast is folded into a blocked Bloom filter that is not.
+    """
+    if hash_bytes <= BROADCAST_BYTES:
+        return windows.join(F.broadcast(hashes), "hash", "left_semi")
+    if BROADCAST_BYTES < _SLOT_BYTES:
+        return windows
+    slot, bits = F.pmod("hash", BROADCAST_BYTES // _SLOT_BYTES), F.expr(_BITS_OF_HASH)
+    folded = hashes.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    present = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return windows.join(F.broadcast(folded), present, "left_semi")
+
+
 def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """``key, n_words, n_hit, spans, item_ids`` of each document in which a window occurs."""
     items = benchmark.select("item_id", _words())
@@ -62,15 +80,11 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int) -> Data
         "8 * count(*)",
         "coalesce(sum(octet_length(passage) + 8 * size(item_ids)), 0)",
     ).first()
-    hash_set = _broadcast_if_small(passages.select("hash"), hash_bytes)
     wording = _broadcast_if_small(passages.select("passage", "item_ids"), passage_bytes)
 
     worded = documents.select(row_key().alias("key"), _words())
-    verified = (
-        _windows(worded, F.lit(widths or [window_words]))
-        .join(hash_set, "hash", "left_semi")
-        .join(wording, "passage")
-    )
+    windows = _windows(worded, F.lit(widths or [window_words]))
+    verified = _probed(windows, passages.select("hash"), hash_bytes).join(wording, "passage")
     gathered = verified.groupBy("key", "n_words").agg(
         _union(F.expr("sequence(start, start + width - 1)")).alias("hit"),
         _union(F.col("item_ids")).alias("item_ids"),
@@ -112,8 +126,8 @@ def find_contamination(
     their own text. An item without an id hits words but is not listed. With an empty benchmark all
     documents are clean, and no documents give no rows.
 
-    The hash set is broadcast up to 32 MB, which is four million windows. Beyond that the
-    documents' windows are shuffled, so a larger benchmark is better applied in parts.
+    The hash set is broadcast up to 32 MB, which is four million windows. A larger one is folded
+    into that size, and only the windows that pass it are shuffled to be verified.
     """
     hits = materialize(_hits(documents, benchmark, window_words).drop("n_words"))
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")

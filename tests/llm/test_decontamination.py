@@ -40,7 +40,7 @@ def benchmark(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("limit", [0, 2**20])
+@pytest.mark.parametrize("limit", [0, 32, 2**20])
 def test_hits_are_the_same_with_and_without_a_broadcast(spark, benchmark, monkeypatch, limit):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", limit)
     documents = with_clashes(frame(spark, ROWS))
@@ -55,6 +55,15 @@ def test_hits_are_the_same_with_and_without_a_broadcast(spark, benchmark, monkey
         assert tuple(figures) == CASES.get(text, (len((text or "").split()), 0, [], [], False))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_folded_hash_set_passes_all_its_hashes_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 8_000)
+    windows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS hash")
+    hashes = spark.range(2_000).selectExpr("xxhash64(id) AS hash")
+    passed = {row.id for row in decontamination._probed(windows, hashes, 8 * 2_000).collect()}
+    assert passed >= set(range(2_000)) and len(passed) < 2_000 + 1_500
+
+
 def test_contaminated_documents_are_dropped_and_all_others_stay(spark, benchmark):
     documents = with_clashes(frame(spark, ROWS))
     kept = decontamination.drop_contaminated(documents, benchmark)
