@@ -20,10 +20,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a measured size. A later join broadcasts it if it is under
     Spark's threshold, sparing the other side a shuffle, and shuffles it otherwise.
     """
-    return _written(frame, files.scratch_folder(frame.sparkSession))
+    return materialize_in(frame, files.scratch_folder(frame.sparkSession))
 
 
-def _written(frame: DataFrame, folder: str) -> DataFrame:
+def materialize_in(frame: DataFrame, folder: str) -> DataFrame:
+    """:func:`materialize` into a scratch folder that the caller releases when it is spent."""
     frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
@@ -33,7 +34,7 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a ``with`` block, after which the files are removed."""
     folder = files.scratch_folder(frame.sparkSession)
     try:
-        yield _written(frame, folder)
+        yield materialize_in(frame, folder)
     finally:
         files.release(frame.sparkSession, folder)
 
