@@ -3,7 +3,8 @@
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so a lost
-executor costs part of one stage at most.
+executor costs part of one stage at most. A result is removed once the next one is written, so no
+more than two copies of the corpus are stored at a time.
 """
 
 import argparse
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.llm import stages
 from stakewatch.llm.tables import read_documents
-from stakewatch.operators.lineage import materialize
+from stakewatch.operators.lineage import materialize_in
 from stakewatch.session import build_session
+from stakewatch.sources import files
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -26,9 +28,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder."""
-    documents = read_documents(spark, sf_dir)
+    documents, spent = read_documents(spark, sf_dir), None
     for _, stage in STAGES[:-1]:
-        documents = materialize(stage(spark, documents, sf_dir))
+        folder = files.scratch_folder(spark)
+        documents = materialize_in(stage(spark, documents, sf_dir), folder)
+        if spent:
+            files.release(spark, spent)
+        spent = folder
     _, last = STAGES[-1]
     return last(spark, documents, sf_dir)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stakewatch.llm.__main__ import main
+from stakewatch.sources import files
 from tests.llm.corpora import ODD_ROWS, assert_clashes_pass_through, frame, prose, with_clashes
 
 ITEM = prose(30, seed=5000)
@@ -30,18 +31,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     rows = [*clean, *toxic, *copies, leaked, keyed, *ODD_ROWS]
     data_dir = write_corpus(spark, tmp_path, rows, [n for n, _ in toxic])
 
-    outputs, write = [], corpus_pipeline.materialize
+    written, write = [], corpus_pipeline.materialize_in
 
-    def write_and_note(documents):
-        outputs.append(write(documents))
-        return outputs[-1]
+    def write_and_note(documents, folder):
+        stored = write(documents, folder)
+        written.append((folder, stored.dtypes, stored["doc_id", "text"].collect()))
+        return stored
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", write_and_note)
+    monkeypatch.setattr(corpus_pipeline, "materialize_in", write_and_note)
     sequence = corpus_pipeline.run(spark, data_dir)
 
-    columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
-    assert [output.dtypes for output in outputs] == [columns] * 4
-    polite, distinct, unseen, redacted = (output["doc_id", "text"].collect() for output in outputs)
+    folders, columns, (polite, distinct, unseen, redacted) = zip(*written)
+    assert [files.exists(spark, folder) for folder in folders] == [False, False, False, True]
+    assert columns == (spark.read.parquet(f"{data_dir}/documents.parquet").dtypes,) * 4
     assert set(rows) - set(polite) == set(toxic) and len(polite) == len(rows) - len(toxic)
     assert set(polite) - set(distinct) == {*copies, (902, ""), (903, " \t\n"), (None, None)}
     assert set(distinct) - set(unseen) == {leaked} and len(set(distinct)) == len(distinct)
