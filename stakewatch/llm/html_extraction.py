@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice popup promo related replies reply share sidebar social sponsor
     sponsored subscribe""".split()
 )
+# Marks that sites also give to an element around the whole page.
+_MAY_WRAP = frozenset({"form", "sidebar"})
 _LAYOUT_PHRASE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 
 
@@ -53,8 +55,11 @@ class _Element:
     block: "_Element | None" = None
     article: "_Element | None" = None
     main: "_Element | None" = None
+    # The innermost element, this one or one around it, that has the marks of furniture.
+    furniture: "_Element | None" = None
+    may_wrap: bool = False
+    holds_furniture: bool = False
     unseen: bool = False
-    furniture: bool = False
     first_line: int = 0
     end_line: int = 0
 
@@ -67,13 +72,30 @@ class _Line:
     usable: bool
 
 
-def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
+def _furniture_marks(tag: str, attributes: dict, in_article: bool) -> set[str]:
     marks = {tag} & _FURNITURE
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower()
         marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _LAYOUT_PHRASE.sub("", names)))
     # An article's own header holds its title.
-    return bool(marks - {"header"} if in_article else marks)
+    return marks - {"header"} if in_article else marks
+
+
+def _page_wrapper(lines: list[_Line]) -> _Element | None:
+    """The element, if any, that is marked as a form or sidebar but is really the page's frame.
+
+    It has the title, more text than the unmarked rest of the page, and furniture inside it. A page
+    whose marked article stands free of all furniture has none.
+    """
+    if any((line.block.article or line.block.main) and not line.block.furniture for line in lines):
+        return None
+    sizes = Counter()
+    for line in lines:
+        if not line.block.furniture or line.block.furniture.may_wrap:
+            sizes[line.block.furniture] += len(line.text)
+    largest = max(sizes, key=sizes.get, default=None)
+    titles = (line for line in lines if line.block.tag == "h1" and line.block.furniture is largest)
+    return largest if largest and largest.holds_furniture and any(titles) else None
 
 
 class _LineReader(HTMLParser):
@@ -107,7 +129,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._current
-        if not element.unseen and element.furniture == element.block.furniture:
+        if not element.unseen and element.furniture is element.block.furniture:
             self._pieces.append(data)
             if self._open["a"]:
                 self._linked += len(data.strip())
@@ -121,6 +143,9 @@ class _LineReader(HTMLParser):
         while self._current.parent:
             self._close(self._current.tag)
         self._end_line()
+        content = (None, _page_wrapper(self.lines))
+        for line in self.lines:
+            line.usable &= line.block.furniture in content
 
     def _enter(self, tag: str, attributes: dict) -> None:
         parent = self._current
@@ -135,9 +160,12 @@ class _LineReader(HTMLParser):
             element.article = parent.article or element
         if tag == "main" or attributes.get("role") == "main":
             element.main = element
+        elif marks := _furniture_marks(tag, attributes, parent.article is not None):
+            element.furniture, element.may_wrap = element, marks <= _MAY_WRAP
+            if parent.furniture:
+                parent.furniture.holds_furniture = True
         else:
-            in_article = parent.article is not None
-            element.furniture = parent.furniture or _is_furniture(tag, attributes, in_article)
+            element.furniture = parent.furniture
         self._open[tag] += 1
         self._current = element
 
@@ -156,7 +184,7 @@ class _LineReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             block = self._current.block
             menu_entry = block.tag not in _PROSE and self._linked >= LINK_SHARE * len(text)
-            self.lines.append(_Line(text, self._tags, block, not (block.furniture or menu_entry)))
+            self.lines.append(_Line(text, self._tags, block, not menu_entry))
             self._tags = self._linked = 0
         self._pieces.clear()
 

@@ -27,6 +27,10 @@ LAYOUTS = {
     "named": f"""<body class="sidebar-left"><div class="cookie-notice">{ASIDE}</div>
         <div class="page has-sidebar"><div>{STORY}<p class="ad">{ASIDE}</div>
         <div class="sidebar">{ASIDE}</div></div>""",
+    "in a form": f"""<body><form><nav>{MENU}</nav><article>{STORY}</article>
+        <footer>{ASIDE}</footer></form>""",
+    "in a frame": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar">{ASIDE}</div><ol id="comments">{f"<li>{ASIDE}" * 5}</ol></div>""",
     "unmarked": f"<body><div>{MENU}{CRUMBS}</div><div>{STORY}</div><div>{CRUMBS}{MENU}</div>",
     "flat": f"<body>{CRUMBS}{MENU}{STORY}{MENU}{CRUMBS}</body>",
     "table": f"<table><tr><td>{MENU}{CRUMBS}<td>{STORY}<td>{CRUMBS}</table>",
@@ -38,6 +42,13 @@ def test_the_article_is_kept_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == " ".join(BLOCKS)
 
 
+def test_a_true_form_or_sidebar_is_no_content_even_with_a_title():
+    assert main_text(f"<nav>{MENU}</nav><form><h1>Sign in</h1><p>{ASIDE}</form>") == ""
+    sidebar = f"<div class='sidebar'><h1>About</h1><p>{ASIDE}</p><nav>{MENU}</nav></div>"
+    assert main_text(f"{sidebar}<div>{STORY}</div>") == " ".join(BLOCKS)
+    assert main_text(f"{sidebar}<article><p>Short.</article>") == "Short."
+
+
 def test_markup_goes_and_references_are_decoded():
     page = """<title>Tab</title><style>p {}</style><script>let end = "</p>";</script><article>
         <header><h1>Fish &amp;\n chips</h1></header><!-- note --><p>un<b>broken&#33;<br>1 &lt; 2
