@@ -43,6 +43,7 @@ _STRAY_SYMBOL = math.log(1e-4)
 _SPACED_RUN = re.compile(r" \S(?: \S){2,}(?=[.,;:!?]* )")
 _EDGE_PUNCTUATION = "".join(set(string.punctuation) - set("!$(+@|/\\")) + "¡¿«»“”‘’…"
 _SUSPICIOUS = re.compile(r"[\W\d_]|(.)\1\1|vv")
+_LONGEST_REMEMBERED = 40
 
 
 def _symbol(character: str) -> int:
@@ -113,19 +114,32 @@ def _arcs(observed: str, at: int, gap: float) -> list[tuple[int, str, float]]:
     return arcs
 
 
-class Restorer:
-    """Restores texts under one character model, and remembers the words that it met last."""
+class Restorer(dict[str, str]):
+    """Restores texts under one character model, and maps each observed word to its reading.
+
+    It remembers up to ``remembered`` readings of short words, so its memory is bounded even where
+    texts have no spaces.
+    """
 
     def __init__(self, character_model: np.ndarray, remembered: int = 2**18) -> None:
+        super().__init__()
         self._log_chance = memoryview(character_model)
         self._symbol = lru_cache(None)(_symbol)
-        self._word = lru_cache(remembered)(self._restore_word)
+        self._room = remembered
+
+    def __missing__(self, word: str) -> str:
+        reading = self._restore_word(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= self._room:
+                self.clear()
+            self[word] = reading
+        return reading
 
     def restore(self, text: str | None) -> str:
         """The restored words of a text in lower case, with single spaces and no punctuation."""
         lowered = f" {(text or '').lower()} ".replace("\n", " ")
-        closed_up = _SPACED_RUN.sub(lambda run: " " + self._word(run[0][1:]), lowered)
-        return " ".join(filter(None, map(self._word, closed_up.split())))
+        closed_up = _SPACED_RUN.sub(lambda run: " " + self[run[0][1:]], lowered)
+        return " ".join(filter(None, map(self.__getitem__, closed_up.split())))
 
     def _restore_word(self, word: str) -> str:
         word = word.lstrip(_EDGE_PUNCTUATION).rstrip(_EDGE_PUNCTUATION + "!")

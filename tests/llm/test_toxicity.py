@@ -49,6 +49,13 @@ def test_disguises_are_undone_and_plain_words_stay(model, observed, restored):
     assert Restorer(model.characters).restore(observed) == restored
 
 
+def test_few_and_only_short_words_are_remembered_and_no_reading_changes(model):
+    text = f"{prose(200, 1)} n1tw1t {'b4de' * 50}"
+    forgetful = Restorer(model.characters, remembered=10)
+    assert forgetful.restore(text) == Restorer(model.characters).restore(text)
+    assert len(forgetful) <= 10 and "n1tw1t" in forgetful and "b4de" * 50 not in forgetful
+
+
 @pytest.mark.parametrize("observed", ["n1tw!t", "ba-de", "ooo4f", "|<e1u", "s*6o"])
 def test_decoding_finds_the_best_of_all_paths(model, observed):
     def paths(at):
