@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 # Marks that sites also give to an element around the whole page.
 _MAY_WRAP = frozenset({"form", "sidebar"})
 _LAYOUT_PHRASE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 @dataclass(slots=True, eq=False)
@@ -139,6 +140,10 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # As in browsers, a tag or comment that never ends is markup to the end of the page. The
+        # base class would emit it as text, and search that far again from every ``<`` inside it.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._current.parent:
             self._close(self._current.tag)
@@ -260,7 +265,8 @@ def extract_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
     Each page is read whole and on its own, so nothing is shuffled and repeated rows agree. Null and
     empty pages, and those with nothing but menus, adverts and the like, give the empty text.
-    Broken markup is read as far as it makes sense. No pages give no rows.
+    Broken markup is read as browsers do: an unclosed element ends with the one around it, and a tag
+    that the page breaks off is no text. No pages give no rows.
     """
 
     @F.arrow_udf("string")

@@ -56,6 +56,17 @@ def test_markup_goes_and_references_are_decoded():
     assert main_text(page) == "Fish & chips unbroken! 1 < 2 café &amp; end"
 
 
+@pytest.mark.parametrize("repeats", [1, 100_000])
+@pytest.mark.parametrize("unfinished", ['<a href="/next', "<a ", "</p", "<!-- a> b", "<?php "])
+def test_markup_that_the_page_breaks_off_is_no_text(unfinished, repeats):
+    assert main_text(f"<article><p>Fish &amp; chips{unfinished * repeats}") == "Fish & chips"
+
+
+@pytest.mark.parametrize("ending", ["1 < 2", "1 <", "<3", "R&D"])
+def test_a_page_may_end_in_text_that_resembles_markup(ending):
+    assert main_text(f"<p>{ending}") == ending
+
+
 def test_smoothing_and_clustering_follow_their_definitions():
     values = np.random.default_rng(0).exponential(size=30)
     apart = np.abs(np.arange(-3, 33)[:, None] - np.arange(30))
