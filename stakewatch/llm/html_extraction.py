@@ -46,6 +46,15 @@ _FURNITURE_WORDS = frozenset(
 # Marks that sites also give to an element around the whole page.
 _MAY_WRAP = frozenset({"form", "sidebar"})
 _LAYOUT_PHRASE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z])")
+_ARTICLE_HEADER = re.compile("(?:article|entry|post|story)[-_]+header")
+# Headings that open the readers' part of a page, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(?:reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"[\d\W]*",
+    re.IGNORECASE,
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
@@ -76,27 +85,39 @@ class _Line:
 def _furniture_marks(tag: str, attributes: dict, in_article: bool) -> set[str]:
     marks = {tag} & _FURNITURE
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).lower()
+        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+        names = _CAMEL_HUMP.sub("-", names).lower()
         marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _LAYOUT_PHRASE.sub("", names)))
+        in_article |= _ARTICLE_HEADER.search(names) is not None
     # An article's own header holds its title.
     return marks - {"header"} if in_article else marks
 
 
 def _page_wrapper(lines: list[_Line]) -> _Element | None:
-    """The element, if any, that is marked as a form or sidebar but is really the page's frame.
+    """The element, if any, that has the marks of furniture but is really the page's frame.
 
-    It has the title, more text than the unmarked rest of the page, and furniture inside it. A page
+    It has a title, and more text than the unmarked rest of the page. Either it is a form or sidebar
+    with furniture inside it, or its title heads a marked article and the rest has no title. A page
     whose marked article stands free of all furniture has none.
     """
     if any((line.block.article or line.block.main) and not line.block.furniture for line in lines):
         return None
     sizes = Counter()
     for line in lines:
-        if not line.block.furniture or line.block.furniture.may_wrap:
-            sizes[line.block.furniture] += len(line.text)
-    largest = max(sizes, key=sizes.get, default=None)
-    titles = (line for line in lines if line.block.tag == "h1" and line.block.furniture is largest)
-    return largest if largest and largest.holds_furniture and any(titles) else None
+        sizes[line.block.furniture] += len(line.text)
+    titles = [line.block for line in lines if line.block.tag == "h1"]
+    framed = [title.furniture for title in titles if title.furniture]
+    frames = [element for element in framed if element.may_wrap and element.holds_furniture]
+    if len(framed) == len(titles):
+        frames += [title.furniture for title in titles if title.article]
+    return max([None, *frames], key=sizes.__getitem__)
+
+
+def _opens_comments(line: _Line, number: int) -> bool:
+    """Whether a line outside any article is the heading of an element full of reader comments."""
+    block = line.block
+    leading = block.tag in _HEADINGS and 0 < block.parent.first_line == number
+    return leading and not block.article and _COMMENTS_HEADING.fullmatch(line.text) is not None
 
 
 class _LineReader(HTMLParser):
@@ -148,24 +169,25 @@ class _LineReader(HTMLParser):
         while self._current.parent:
             self._close(self._current.tag)
         self._end_line()
-        content = (None, _page_wrapper(self.lines))
-        for line in self.lines:
-            line.usable &= line.block.furniture in content
+        content, comments_end = (None, _page_wrapper(self.lines)), 0
+        for number, line in enumerate(self.lines):
+            if _opens_comments(line, number):
+                comments_end = max(comments_end, line.block.parent.end_line)
+            line.usable &= line.block.furniture in content and number >= comments_end
 
     def _enter(self, tag: str, attributes: dict) -> None:
         parent = self._current
         element = _Element(tag, parent, parent.block, parent.article, parent.main)
         element.first_line = len(self.lines)
-        style = (attributes.get("style") or "").replace(" ", "")
-        hidden = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-        element.unseen = parent.unseen or hidden
+        styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        element.unseen = parent.unseen or tag in _UNSEEN or "hidden" in attributes or styled_away
         if tag in _BLOCKS and not parent.unseen:
             element.block = element
         if tag == "article":
             element.article = parent.article or element
         if tag == "main" or attributes.get("role") == "main":
             element.main = element
-        elif marks := _furniture_marks(tag, attributes, parent.article is not None):
+        elif marks := _furniture_marks(tag, attributes, bool(parent.article or parent.main)):
             element.furniture, element.may_wrap = element, marks <= _MAY_WRAP
             if parent.furniture:
                 parent.furniture.holds_furniture = True

@@ -14,7 +14,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, assert_clashes_pass_through, frame, prose, with_clashes
 
 BLOCKS = ["A title", prose(70, 1), "Short.", prose(90, 2), prose(40, 3)]
-STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+TITLE = f"<h1>{BLOCKS[0]}</h1>"
+PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+STORY = TITLE + PARAGRAPHS
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 ASIDE = prose(80, 4)
 CRUMBS = "".join(f"<div><span><b>{n}</b> <i>likes</i></span></div>" for n in range(5))
@@ -31,6 +33,21 @@ LAYOUTS = {
         <footer>{ASIDE}</footer></form>""",
     "in a frame": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
         <div class="sidebar">{ASIDE}</div><ol id="comments">{f"<li>{ASIDE}" * 5}</ol></div>""",
+    "in a frame named for its header": f"""<div class="site header-fixed"><nav>{MENU}</nav>
+        <article>{STORY}</article></div>""",
+    "in an unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{ASIDE}</footer>",
+    "open for comments": f'<article class="post comments-open">{STORY}</article>{CRUMBS}',
+    "named in camel case": f"""<div id="mainContent">{STORY}</div>
+        <div id="userComments"><p>{ASIDE}<p>{ASIDE}</div><p class="cookieBanner">{ASIDE}""",
+    "comments as articles": f"""<article>{STORY}</article>
+        <section><h2>Comments (2)</h2>{f"<article><p>{ASIDE}</article>" * 2}</section>""",
+    "comments under a heading": f"<div>{STORY}</div><div><h3>2 Kommentare</h3><p>{ASIDE}</div>",
+    "long comments with titles": f"""<div>{STORY}</div>
+        <div id="comments">{f"<article><h1>Re: title</h1><p>{ASIDE}</article>" * 5}</div>""",
+    "title in the main header": f"<header>Site</header><main><header>{TITLE}</header>{PARAGRAPHS}",
+    "title in a named header": f'<div><header class="entry-header">{TITLE}</header>{PARAGRAPHS}',
+    "hidden by style": f"""<article>{STORY}<p style="DISPLAY : none">{ASIDE}
+        <p style="visibility:hidden">{ASIDE}</article>""",
     "unmarked": f"<body><div>{MENU}{CRUMBS}</div><div>{STORY}</div><div>{CRUMBS}{MENU}</div>",
     "flat": f"<body>{CRUMBS}{MENU}{STORY}{MENU}{CRUMBS}</body>",
     "table": f"<table><tr><td>{MENU}{CRUMBS}<td>{STORY}<td>{CRUMBS}</table>",
@@ -49,6 +66,11 @@ def test_a_true_form_or_sidebar_is_no_content_even_with_a_title():
     assert main_text(f"{sidebar}<article><p>Short.</article>") == "Short."
 
 
+def test_an_article_may_have_a_section_about_comments():
+    page = f"<article>{STORY}<section><h2>Comments</h2><p>{ASIDE}</section></article>"
+    assert main_text(page) == " ".join([*BLOCKS, "Comments", ASIDE])
+
+
 def test_markup_goes_and_references_are_decoded():
     page = """<title>Tab</title><style>p {}</style><script>let end = "</p>";</script><article>
         <header><h1>Fish &amp;\n chips</h1></header><!-- note --><p>un<b>broken&#33;<br>1 &lt; 2
