@@ -8,6 +8,7 @@ finds the reading that is likeliest under the channel and a character model of t
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,6 +31,8 @@ LEET = {
     "/\\": "a", "\\/": "v", "|)": "d", "|<": "k", "|_": "l", "vv": "w", "|-|": "h", "*": "aeiou",
 }
 _SPACERS = " .-_*/~"
+# Spacers that no reader sees: soft hyphen, zero-width space and joiners, and byte order mark.
+_INVISIBLE = str.maketrans("", "", "\u00ad\u200b\u200c\u200d\u2060\ufeff")
 
 # The channel, as log chances.
 _SUBSTITUTED = math.log(0.05)
@@ -40,7 +43,8 @@ _DOUBLED = math.log(0.05)
 _REPEATED_AGAIN = math.log(0.8)
 _STRAY_SYMBOL = math.log(1e-4)
 
-_SPACED_RUN = re.compile(r" \S(?: \S){2,}(?=[.,;:!?]* )")
+# Three or more single characters at equal distances, which may stand in quotes or brackets.
+_SPACED_RUN = re.compile(r""" ["'(\[«“‘„¡¿]?(\S( ++)\S(?:\2\S)+)(?=[.,;:!?"')\]»“”’…]* )""")
 _EDGE_PUNCTUATION = "".join(set(string.punctuation) - set("!$(+@|/\\")) + "¡¿«»“”‘’…"
 _SUSPICIOUS = re.compile(r"[\W\d_]|(.)\1\1|vv")
 _LONGEST_REMEMBERED = 40
@@ -137,11 +141,15 @@ class Restorer(dict[str, str]):
 
     def restore(self, text: str | None) -> str:
         """The restored words of a text in lower case, with single spaces and no punctuation."""
-        lowered = f" {(text or '').lower()} ".replace("\n", " ")
-        closed_up = _SPACED_RUN.sub(lambda run: " " + self[run[0][1:]], lowered)
+        lowered = f" {(text or '').lower()} "
+        for blank in "\n\r\t\N{NO-BREAK SPACE}":
+            lowered = lowered.replace(blank, " ")
+        closed_up = _SPACED_RUN.sub(lambda run: " " + self[" ".join(run[1].split())], lowered)
         return " ".join(filter(None, map(self.__getitem__, closed_up.split())))
 
     def _restore_word(self, word: str) -> str:
+        if not word.isascii():
+            word = unicodedata.normalize("NFKC", word.translate(_INVISIBLE)).lower()
         word = word.lstrip(_EDGE_PUNCTUATION).rstrip(_EDGE_PUNCTUATION + "!")
         if not _SUSPICIOUS.search(word):
             return word

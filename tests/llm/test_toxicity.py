@@ -37,6 +37,10 @@ def model(spark):
     [
         ("N1TW1T, 51mpl3t0n!", "nitwit simpleton"),
         ("ba n i t w i t. de", "ba nitwit de"),
+        ('ba "n i t w i t", de (s i m p l e t o n)', "ba nitwit de simpleton"),
+        ("n  i  t  w  i  t\r\nba s\ti\tm\tp\tl\te\tt\to\tn", "nitwit ba simpleton"),
+        ("n i t w i t  o a f", "nitwit oaf"),
+        ("nit\u200bwit sim\u00adple\u00adton ＯＡＦ nai\u0308ve", "nitwit simpleton oaf naïve"),
         ("b.l.o.c.k.h.e.a.d o-a-f", "blockhead oaf"),
         ("niiiitwiiit oooaf", "nitwit oaf"),
         ("$ 1 m p l 3 t 0 n", "simpleton"),
