@@ -60,6 +60,8 @@ GAME_MIX_FEATURES = (
 )
 _COMPUTED_FEATURES = (*ACTIVITY_FEATURES, *SPORTS_FEATURES, *GAME_MIX_FEATURES)
 _GOLD_MONEY = ("total_wagered", "winnings_losses", "total_deposit_amt", "total_withdrawal_amt")
+# The requests of one customer-day are dealt over so many salts, one for each bit of a BIGINT.
+_REQUEST_SALTS = 64
 
 # Totals over gold rows, each of which stands for ``copies`` equal rows.
 _ACTIVITY_TOTALS = {
@@ -225,14 +227,18 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
 
     A back-test on these sees no later play. Events and requests are first reduced to one row per
     customer and calendar day, so the running totals of even the busiest account are short.
+
+    Requests are salted by their id, so a burst for one customer, or for none, spreads over tasks.
+    A day's features are copied only to the salts that ask for them.
     """
+    salt = f"pmod(hash(request_id), {_REQUEST_SALTS})"
     asked = (
         requests.select("request_id", "customer_id", "requested_at")
         .distinct()
-        .selectExpr("*", "CAST(requested_at AS DATE) AS day")
+        .selectExpr("*", "CAST(requested_at AS DATE) AS day", f"{salt} AS salt")
     )
     asked_days = requests.dropna(subset=["customer_id", "requested_at"]).selectExpr(
-        "customer_id", "CAST(requested_at AS DATE) AS day", "true AS asked"
+        "customer_id", "CAST(requested_at AS DATE) AS day", f"shiftleft(1L, {salt}) AS salts"
     )
     active_days = (
         _days_with_sports(events).selectExpr("*", f"{readable_day()} AS day").dropna(subset="day")
@@ -244,10 +250,16 @@ def point_in_time_features(requests: DataFrame, events: DataFrame) -> DataFrame:
     snapshots = (
         active_days.unionByName(asked_days, allowMissingColumns=True)
         .groupBy("customer_id", "day")
-        .agg(*named(**_TOTALS, asked="any(asked)"))
-        .select("customer_id", "day", "asked", *named(**running))
-        .where("asked")
-        .selectExpr("customer_id", "day", *_features(MODEL_FEATURES))
+        .agg(*named(**_TOTALS, salts="bit_or(salts)"))
+        .select("customer_id", "day", "salts", *named(**running))
+        .where("salts IS NOT NULL")
+        .selectExpr("customer_id", "day", "salts", *_features(MODEL_FEATURES))
         .fillna(0)
     )
-    return lookup_join(asked, money_as_double(snapshots), ["customer_id", "day"]).drop("day")
+    copies = (
+        money_as_double(snapshots)
+        .selectExpr("*", f"explode(sequence(0, {_REQUEST_SALTS - 1})) AS salt")
+        .where("bit_get(salts, salt) = 1")
+        .drop("salts")
+    )
+    return lookup_join(asked, copies, ["customer_id", "day", "salt"]).drop("day", "salt")

@@ -105,6 +105,18 @@ def test_a_day_with_very_many_flags_is_emitted_by_many_tasks(spark):
     assert sum(sizes) == 50_000 and max(sizes) < 50_000 / 3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("customer", ["'shop'", "string(NULL)"])
+def test_a_burst_of_requests_for_one_day_is_answered_by_many_tasks(spark, events, customer):
+    # Made up: a system that asks about the same customer 20,000 times in a day.
+    requests = spark.range(20_000).selectExpr(
+        "id AS request_id", f"{customer} AS customer_id", "timestamp_ntz'2022-06-01' requested_at"
+    )
+    answers = features.point_in_time_features(requests, events)
+    tasks = answers.select(F.spark_partition_id().alias("task"), "win_rate").toPandas().task
+    assert len(tasks) == 20_000 and tasks.value_counts().max() < 20_000 / 3
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_day_of_clashing_transaction_numbers_is_cut_into_ordered_blocks(spark):
     # Made up: a terminal that gives all its bets the same number.
