@@ -124,7 +124,9 @@ def find_contamination(
     Null and empty texts have no words, as documents or as items. Texts of any length are scanned
     whole. Repeated rows each get the same result, and rows with a null or shared id are judged by
     their own text. An item without an id hits words but is not listed. With an empty benchmark all
-    documents are clean, and no documents give no rows.
+    documents are clean, and no documents give no rows. A document with exactly one hit in
+    ``one_in`` words is contaminated. Columns with one of the added names are replaced, and all
+    others pass through.
 
     The hash set is broadcast up to 32 MB, which is four million windows. A larger one is folded
     into that size, and only the windows that pass it are shuffled to be verified.

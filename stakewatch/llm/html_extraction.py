@@ -288,7 +288,8 @@ def extract_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     Each page is read whole and on its own, so nothing is shuffled and repeated rows agree. Null and
     empty pages, and those with nothing but menus, adverts and the like, give the empty text.
     Broken markup is read as browsers do: an unclosed element ends with the one around it, and a tag
-    that the page breaks off is no text. No pages give no rows.
+    that the page breaks off is no text. No pages give no rows. Columns with one of the two added
+    names are replaced, and all others pass through.
     """
 
     @F.arrow_udf("string")

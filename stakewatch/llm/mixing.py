@@ -144,7 +144,8 @@ def training_sequence(
     """Every copy that :func:`place_documents` takes, with its ``epoch`` and ``position``, in order.
 
     The rows are range-sorted, so their files can be read one after the other. Ties in position
-    go by source and id.
+    go by source and id. Columns with one of the two added names are replaced, and all others pass
+    through.
     """
     name = unused_name("positions", documents.columns)
     placed = _placements(documents, schedules, budget, max_epochs)

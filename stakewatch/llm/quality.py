@@ -172,7 +172,8 @@ def score_quality(
 
     The score depends on the whole text and on nothing else, so ids may be null and repeated rows
     agree. Null and empty texts are scored by the end mark alone. No documents give no rows. A table
-    of 2 MB is broadcast, and nothing is shuffled.
+    of 2 MB is broadcast, and nothing is shuffled. Columns with one of the two added names are
+    replaced, and all others pass through.
     """
     bucket_logits = np.ascontiguousarray((model.embeddings @ model.weights).T)
     shared = documents.sparkSession.sparkContext.broadcast((bucket_logits, model.biases))

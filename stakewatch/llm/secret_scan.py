@@ -156,7 +156,8 @@ def scan_secrets(documents: DataFrame, formats: Formats, threshold: float = THRE
     in this order of kinds. Without any format, scores are null.
 
     Null and empty texts have no findings. Only the text matters, so ids may be null and repeated
-    rows agree. No documents give no rows. Nothing is shuffled.
+    rows agree. No documents give no rows. Nothing is shuffled. A column named ``secrets`` is
+    replaced, and all others pass through.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(formats))
 

@@ -2,7 +2,7 @@
 
 Each takes the session, the documents that the stage before it kept, and the corpus folder for its
 side inputs. All but the last return the columns that they were given, whatever their names. No
-documents give no rows. For nulls, repeats and long texts, each stage does what its operator says.
+documents give no rows, texts of any length are read whole, and any column may be null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +15,39 @@ from stakewatch.llm.rows import unused_name
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labels scores at 0.5 or more.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Null and empty texts
+    are judged like any text without a toxic term.
+    """
     labels = training_labels(tables.read_labels(spark, data_dir), "toxic")
     return toxicity.drop_toxic(documents, toxicity.fit_toxicity(documents, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of copies. All texts without words form one group."""
+    """Keep one row of each group of copies: that of the least id, with null ids last.
+
+    A repeated row stays once at most, and rows that only share an id go by their own texts. All
+    texts without words, null among them, form one group.
+    """
     return simhash.drop_near_duplicates(documents)
 
 
 def remove_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Null and empty texts stay. Repeated rows stay or go together, and rows with a null or shared id
+    are judged by their own texts.
+    """
     return decontamination.drop_contaminated(documents, tables.read_benchmark(spark, data_dir))
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and correct the ``n_chars`` of the changed texts."""
+    """Replace credentials by a placeholder, and correct the ``n_chars`` of the changed texts.
+
+    Every row stays, however often it is repeated. Texts without a finding, null and empty ones
+    among them, keep their ``n_chars`` even if it is null or wrong.
+    """
     formats = secret_scan.fit_formats(documents)
     if "n_chars" not in documents.columns:
         return secret_scan.redact_secrets(documents, formats)
@@ -43,5 +59,9 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat, thin and order the documents by the curriculum, adding ``epoch`` and ``position``."""
+    """Repeat, thin and order the documents by the curriculum, adding ``epoch`` and ``position``.
+
+    Columns of those two names are replaced. Null is a source like any other, and texts without
+    words are not drawn. Repeated rows share their positions, and other ties go by source and id.
+    """
     return mixing.training_sequence(documents, mixing.cycle_schedules(documents, CURRICULUM))

@@ -210,6 +210,7 @@ def score_toxicity(
 
     The score depends on the whole text and on nothing else, so ids may be null and repeated rows
     agree. Null and empty texts get the score of a text without terms. No documents give no rows.
+    Columns with one of the two added names are replaced, and all others pass through.
     """
     scored = documents.withColumn("score", toxicity(documents, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

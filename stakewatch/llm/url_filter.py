@@ -171,7 +171,8 @@ def judge_urls(
 
     Null, empty and schemeless URLs have the empty host and path. URLs of any length are read whole,
     repeated rows get the same verdict, and no pages give no rows. Without any outcomes, only rules
-    block.
+    block. A floor that ties with ``max_bad_rate`` allows. Columns with one of the added names are
+    replaced, and all others pass through.
     """
     located = pages.withColumns({"host": url_host(), "path": url_path()})
     rates = reputation.select("site", "bad_rate", "bad_rate_floor")

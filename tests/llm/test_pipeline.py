@@ -1,12 +1,23 @@
-"""All stages in a row, on a made-up corpus with planted insults, copies, test items and keys."""
+"""The stages, alone and in a row, on made-up corpora with insults, copies, test items and keys."""
+
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stakewatch.llm import stages, tables
 from stakewatch.llm.__main__ import main
 from stakewatch.sources import files
-from tests.llm.corpora import ODD_ROWS, assert_clashes_pass_through, frame, prose, with_clashes
+from tests.llm.corpora import (
+    CLASHING,
+    LONG_TEXT,
+    ODD_ROWS,
+    assert_clashes_pass_through,
+    frame,
+    prose,
+    with_clashes,
+)
 
 ITEM = prose(30, seed=5000)
 
@@ -56,6 +67,59 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     assert set(mixed.text.value_counts()) <= {1, 2} and set(mixed.epoch) == {0, 1}
 
 
+def apply_alone(spark, stage, data_dir) -> Counter:
+    """The ids and texts that one stage keeps, which must leave all other columns as they were."""
+    nested = {"meta": F.expr("map('tags', array(doc_id))"), "lang": F.lit(None).cast("string")}
+    documents = tables.read_documents(spark, data_dir).withColumns(nested)
+    result = stage(spark, documents, data_dir)
+    assert result.dtypes == documents.dtypes
+    rows = result.collect()
+    assert all(row[name] == "mine" for row in rows for name in CLASHING)
+    assert all(row.meta == {"tags": [row.doc_id]} for row in rows)
+    return Counter((row.doc_id, row.text) for row in rows)
+
+
+def test_toxic_rows_go_whether_repeated_nameless_or_under_a_clean_id(spark, tmp_path):
+    clean = [*((n, prose(60, n)) for n in range(150)), *ODD_ROWS]
+    toxic = [(n, f"{prose(30, n)} nitwit {prose(30, -n)}") for n in range(200, 230)]
+    unlabelled = [(None, "ba n1tw1t"), (906, "de nitwit"), *[(300, "go n i t w i t")] * 2]
+    data_dir = write_corpus(spark, tmp_path, clean + toxic + unlabelled, [n for n, _ in toxic])
+    assert apply_alone(spark, stages.remove_toxic, data_dir) == Counter(clean)
+
+
+def test_one_row_of_each_group_stays_among_null_shared_and_repeated_ids(spark, tmp_path):
+    copies = [(None, prose(30, seed=906)), (907, prose(30, seed=907).upper())]
+    data_dir = write_corpus(spark, tmp_path, ODD_ROWS + copies)
+    expected = set(ODD_ROWS) - {(902, ""), (903, " \t\n"), (None, None)}
+    assert apply_alone(spark, stages.remove_near_duplicates, data_dir) == Counter(expected)
+
+
+def test_contaminated_rows_go_from_exactly_a_twentieth_on(spark, tmp_path):
+    clean = [*ODD_ROWS, (1, f"{ITEM} {prose(571, 1)}")]
+    leaked = [(2, f"{ITEM} {prose(570, 2)}"), (None, ITEM), (906, ITEM), *[(3, ITEM.upper())] * 2]
+    data_dir = write_corpus(spark, tmp_path, clean + leaked)
+    assert apply_alone(spark, stages.remove_contaminated, data_dir) == Counter(clean)
+
+
+def test_redaction_keeps_every_row_and_reaches_the_end_of_a_long_text(spark, tmp_path):
+    forms = [(None, "token: {}"), (906, LONG_TEXT + " secret={}"), *[(1, "😀 api_key = {}")] * 2]
+    # A key made up for the test.
+    keyed = [(n, form.format("made-up-key-0123")) for n, form in forms]
+    redacted = [(n, form.format("[REDACTED]")) for n, form in forms]
+    data_dir = write_corpus(spark, tmp_path, ODD_ROWS + keyed)
+    assert apply_alone(spark, stages.redact_secrets, data_dir) == Counter(ODD_ROWS + redacted)
+
+
+def test_the_mix_repeats_repeated_rows_and_draws_no_text_without_words(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, ODD_ROWS)
+    sequence = stages.mix_sources(spark, tables.read_documents(spark, data_dir), data_dir)
+    assert_clashes_pass_through(sequence, "position")
+    rows = sequence.collect()
+    assert [row.position for row in rows] == sorted(row.position for row in rows)
+    # The long text makes the budget so large that the other sources are gone through twice.
+    assert Counter(row.doc_id for row in rows) == {904: 1, 905: 4, 906: 4, None: 2}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no rows", "only nulls"])
 def test_a_corpus_without_words_gives_an_empty_sequence(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []
