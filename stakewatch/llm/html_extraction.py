@@ -187,6 +187,9 @@ class _LineReader(HTMLParser):
             element.article = parent.article or element
         if tag == "main" or attributes.get("role") == "main":
             element.main = element
+        elif tag == "span" and (self._open["pre"] or self._open["code"]):
+            # In a listing, a class such as ``comment`` only colours the code.
+            element.furniture = parent.furniture
         elif marks := _furniture_marks(tag, attributes, bool(parent.article or parent.main)):
             element.furniture, element.may_wrap = element, marks <= _MAY_WRAP
             if parent.furniture:

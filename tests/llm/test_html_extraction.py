@@ -71,6 +71,13 @@ def test_an_article_may_have_a_section_about_comments():
     assert main_text(page) == " ".join([*BLOCKS, "Comments", ASIDE])
 
 
+@pytest.mark.parametrize("listing", ["<pre>{}</pre>", "<div><code>{}</code></div>"])
+def test_highlighted_code_keeps_its_comments(listing):
+    code = listing.format('total = 0 <span class="token comment"># so far</span>')
+    page = f'<article>{STORY}{code}<p>End. <span class="comments">3 comments</span></article>'
+    assert main_text(page) == " ".join([*BLOCKS, "total = 0 # so far", "End."])
+
+
 def test_markup_goes_and_references_are_decoded():
     page = """<title>Tab</title><style>p {}</style><script>let end = "</p>";</script><article>
         <header><h1>Fish &amp;\n chips</h1></header><!-- note --><p>un<b>broken&#33;<br>1 &lt; 2
