@@ -1,17 +1,20 @@
 """Dealing unit vectors into cells by spherical k-means.
 
-One codebook gives up to ``MAX_CENTROIDS`` cells. For more, a further codebook is fitted to what
-the earlier ones leave unexplained, and a cell is one centroid of each. So the number of cells can
-follow the data, while the model and the cost of placing a vector grow only with its logarithm.
+A vector's cell is that of its nearest centroid. Any other cell lies wholly beyond the plane midway
+between the two centroids, so it can hold a partner only if that plane is within the linking angle
+of the vector. Cells with close centroids form a *bucket*, to which one copy of a vector is sent.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_CENTROIDS = 1024
 # Lloyd's iteration ends when a step raises the mean cosine to the centroids by less than this.
 _TOLERANCE = 1e-4
+# Far more than the rounding error of a distance, so that the bound holds as computed.
+_MARGIN = 1e-6
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -67,3 +70,35 @@ def nearest_cells(points: np.ndarray, codebooks: list[np.ndarray], probes: int)
         rests = rests[row, path] - dots[row, path, centroid][:, :, None] * centroids[centroid]
         cells, explained = cells[row, path] * len(centroids) + centroid, totals[row, best]
     return cells
+
+
+class Buckets(NamedTuple):
+    """Centroids in order of their bucket, and the first centroid of each bucket.
+
+    A point whose product with centroid ``a`` exceeds that with ``b`` by more than ``leeway[a, b]``
+    has no partner in cell ``b``.
+    """
+
+    centroids: np.ndarray
+    starts: np.ndarray
+    leeway: np.ndarray
+
+    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit point's own bucket, and for every bucket whether it can hold a partner."""
+        dots = points @ self.centroids.T
+        nearest = dots.argmax(axis=1)
+        reached = dots.max(axis=1, keepdims=True) - dots <= self.leeway[nearest]
+        home = self.starts.searchsorted(nearest, "right") - 1
+        return home, np.logical_or.reduceat(reached, self.starts, axis=1)
+
+
+def fit_buckets(points: np.ndarray, cells: int, buckets: int, threshold: float) -> Buckets:
+    """Up to ``cells`` cells in about ``buckets`` buckets, for links from a cosine ``threshold``."""
+    centroids = spherical_kmeans(points, cells).astype(np.float64)
+    coarse = fit_codebooks(centroids, min(buckets, len(centroids)))
+    numbers = nearest_cells(centroids, coarse, 1)[:, 0]
+    centroids = centroids[numbers.argsort()]
+    _, starts = np.unique(np.sort(numbers), return_index=True)
+    distances = np.stack([np.linalg.norm(centroids - centroid, axis=1) for centroid in centroids])
+    sine = math.sqrt(1 - max(threshold, 0) ** 2)
+    return Buckets(centroids, starts, sine * distances + _MARGIN)

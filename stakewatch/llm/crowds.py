@@ -1,7 +1,7 @@
 """Finding the large groups of near copies among unit vectors.
 
 Left to itself, k-means spends its centroids on such a *crowd* and cuts it into many cells, which
-loses most of the links inside it. So a crowd counts as one point when cells are fitted.
+all border on each other. So a crowd counts as one point when cells are fitted.
 
 Nor need most of its pairs be compared. Its *core* is all that lies within half the linking angle of
 its centre. By the triangle inequality, any two vectors of one core link, and no vectors of two
@@ -32,6 +32,11 @@ class Crowds(NamedTuple):
         rim = math.sqrt((1 + self.threshold) / 2) + _MARGIN
         return np.column_stack([np.full(len(points), rim), points @ self.centres.T]).argmax(axis=1)
 
+    def reached(self, points: np.ndarray) -> np.ndarray:
+        """For each unit point and each core, whether the core can hold a partner of the point."""
+        angle = 1.5 * math.acos(max(self.threshold - _MARGIN, -1))
+        return points @ self.centres.T >= math.cos(min(angle, math.pi)) - _MARGIN
+
     def families(self) -> np.ndarray:
         """A number for each core, such that no link joins two cores of one. Index 0 gives 0."""
         reach = math.cos(min(2 * math.acos(self.threshold), math.pi)) - _MARGIN

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, by cosine products within the cells of a spherical k-means.
 
-Each vector enters its few nearest cells, so that close vectors on both sides of a border still
-meet. Every pair that meets is judged by its cosine in double precision, in the first cell that it
-shares. Tasks report each vector's number of links and a spanning forest, and never the pairs.
-Inside the core of a crowd (:mod:`stakewatch.llm.crowds`) every pair is known to link, so there the
-links are counted without being tried.
+Neighbouring cells form a bucket. Each vector lives in the bucket of its nearest cell, and visits
+every later bucket that an angular bound says can hold a partner. So every pair that links meets,
+exactly once, and is judged by its cosine in double precision. Tasks report each vector's number of
+links and a spanning forest, and never the pairs. The core of a crowd (:mod:`stakewatch.llm.crowds`)
+is a bucket too. All who live there are known to link, so their links are counted and not tried.
 """
 
 import math
@@ -17,22 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.cells import MAX_CENTROIDS, fit_codebooks, nearest_cells, unit
+from stakewatch.llm.cells import MAX_CENTROIDS, Buckets, fit_buckets, unit
 from stakewatch.llm.components import Forest, component_roots
-from stakewatch.llm.crowds import find_crowds
+from stakewatch.llm.crowds import Crowds, find_crowds
 from stakewatch.llm.tiles import TILE, run_starts, tiled_across_families, whole_runs
 from stakewatch.operators.joins import lookup_join
 from stakewatch.operators.lineage import checkpoint, materialize
 
 THRESHOLD = 0.9
 CELL_ROWS = 256
-PROBES = 4
 BLOCK_ROWS = 2048
 SAMPLE_VALUES = 2**21
 _PLACED_AT_ONCE = 256
 # Fewer sampled members than this do not tell where a crowd's centre lies.
 _LEAST_SAMPLED = 8
-_PLACE = "STRUCT<cells ARRAY<BIGINT>, core BIGINT, family INT>"
+_PLACE = "STRUCT<home BIGINT, visited ARRAY<BIGINT>, core BIGINT>"
+# The families within a bucket. Only residents outside cores are compared among themselves.
+_RESIDENT, _IN_CORE, _VISITOR = range(3)
+# Visitors are multiplied out a block at a time, so one copy of the residents serves several blocks.
+_VISITOR_BLOCKS = 8
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -48,11 +51,11 @@ def _with_places(
     vectors: DataFrame,
     threshold: float,
     cell_rows: int,
-    probes: int,
+    block_rows: int,
     sample_values: int,
     max_centroids: int,
 ) -> DataFrame:
-    """Add each vector's ``cells``, and the ``core`` that holds it with that core's ``family``."""
+    """Add each vector's ``home`` bucket, the ``visited`` ones, and the ``core`` that holds it."""
     count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
         return vectors.select("*", F.inline(F.array().cast(f"ARRAY<{_PLACE}>")))
@@ -64,59 +67,86 @@ def _with_places(
     sample = unit(_matrix(drawn["embedding"], width)).astype(np.float32)
     one_cell = cell_rows * len(sample) / count
     crowds, thinned = find_crowds(sample, threshold, max(one_cell, _LEAST_SAMPLED))
-    fitted = fit_codebooks(thinned, math.ceil(count / cell_rows), max_centroids)
-    model = vectors.sparkSession.sparkContext.broadcast((fitted, crowds, crowds.families()))
-    beam = probes * len(fitted) ** 2
+    n_cells = min(math.ceil(count / cell_rows), max_centroids)
+    fitted = fit_buckets(thinned, n_cells, math.ceil(count / block_rows), threshold)
+    plain = tuple(fitted), tuple(crowds), crowds.families()
+    model = vectors.sparkSession.sparkContext.broadcast(plain)
 
     def place(embeddings: pa.Array) -> pa.Array:
-        codebooks, known, families = model.value
+        buckets, known, families = Buckets(*model.value[0]), Crowds(*model.value[1]), model.value[2]
+        lengths = pc.list_value_length(embeddings).to_numpy()
+        usual = lengths == width
         points = unit(_matrix(embeddings, width))
-        found = nearest_cells(points.astype(np.float32), codebooks, beam)
-        cells = pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(found.T)), found.ravel())
-        cores = known.cores(points) * (pc.list_value_length(embeddings).to_numpy() == width)
-        return pa.record_batch(
-            {"cells": cells, "core": cores, "family": families[cores]}
-        ).to_struct_array()
+        cores = known.cores(points) * usual
+        home, reached = buckets.locate(points)
+        n_buckets = reached.shape[1]
+        home = np.where(cores > 0, n_buckets + cores - 1, home)
+        later = reached & (np.arange(n_buckets) > home[:, None])
+        later_cores = known.reached(points) & (families[1:] > families[cores, None])
+        visits = np.hstack([later, later_cores]) & usual[:, None]
+        offsets = np.insert(visits.sum(axis=1).cumsum(), 0, 0)
+        visited = pa.ListArray.from_arrays(offsets, visits.nonzero()[1])
+        # Vectors of different lengths have no cosine, so each other length is a bucket of its own.
+        places = {"home": np.where(usual, home, -lengths), "visited": visited, "core": cores}
+        return pa.record_batch(places).to_struct_array()
 
     @F.arrow_udf(_PLACE)
     def placed(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), _PLACED_AT_ONCE)
         return pa.concat_arrays([place(embeddings.slice(at, _PLACED_AT_ONCE)) for at in starts])
 
-    # Vectors of different lengths have no cosine, so each length gets cells of its own.
-    own = F.transform("cells", lambda cell: F.xxhash64(cell, F.size("embedding")))
-    located = vectors.withColumn("place", placed("embedding")).select(*vectors.columns, "place.*")
-    return materialize(located.withColumn("cells", own))
+    located = vectors.withColumn("place", placed("embedding"))
+    return materialize(located.select(*vectors.columns, "place.*"))
+
+
+def _parcels(placed: pa.RecordBatch) -> pa.RecordBatch:
+    """Some placed vectors as one row for each bucket and family, which is cheaper to shuffle."""
+    guests = pc.list_parent_indices(placed["visited"]).to_numpy()
+    rows = np.concatenate([np.arange(len(placed)), guests])
+    buckets = np.concatenate([placed["home"], pc.list_flatten(placed["visited"])])
+    families = np.full(len(rows), _VISITOR, np.int32)
+    families[: len(placed)] = np.where(placed["core"].to_numpy() > 0, _IN_CORE, _RESIDENT)
+    order = np.lexsort((families, buckets))
+    rows, buckets, families = rows[order], buckets[order], families[order]
+
+    starts = run_starts(pa.table({"bucket": buckets, "family": families}), ["bucket", "family"])
+    offsets = np.append(starts, len(rows))
+    members = placed.select(["node", "copies", "embedding"]).take(rows)
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts],
+            "family": families[starts],
+            "node": members["node"].take(starts),
+            "load": np.diff(offsets) / np.where(families[starts] == _VISITOR, _VISITOR_BLOCKS, 1),
+            "members": pa.ListArray.from_arrays(offsets, members.to_struct_array()),
+        }
+    )
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.RecordBatch:
-    """``node, parent, n_links`` for the vectors that have a link in one tile."""
-    bucket, low, high = (tile[key][0].as_py() for key in TILE)
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors = _matrix(tile["embedding"], len(tile["embedding"][0]))
+def _compare(tile: pa.Table, threshold: float, block_rows: int) -> pa.RecordBatch:
+    """``node, parent, n_links`` for the vectors that have a link in one tile of parcels."""
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    block = tile["block"].to_numpy().repeat(pc.list_value_length(tile["members"]).to_numpy())
+    members = pa.Table.from_struct_array(pc.list_flatten(tile["members"]))
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    vectors = _matrix(members["embedding"], len(members["embedding"][0]))
     lengths = np.linalg.norm(vectors, axis=1)
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-    cosines = vectors[left] @ vectors[right].T
-    cosines /= np.outer(lengths[left], lengths[right])
-    close = cosines >= threshold
-    if low == high:
-        close = np.triu(close, 1)
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    left, right, close = left[rows], right[columns], close[rows][:, columns]
-
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1)
-    shared = np.intersect1d(cells[left], cells[right])
-    for earlier in shared[shared < bucket]:
-        member = (cells == earlier).any(axis=1)
-        close &= ~np.outer(member[left], member[right])
-
-    n_links = np.zeros(len(nodes), np.int64)
-    n_links[left] += close @ copies[right]
-    n_links[right] += copies[left] @ close
-    forest = Forest()
-    for row, partners in zip(left, close):
-        forest.link(np.full(partners.sum(), nodes[row]), nodes[right[partners]])
+    residents, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+
+    n_links, forest = np.zeros(len(nodes), np.int64), Forest()
+    for start in range(0, len(others), block_rows):
+        left, right = residents, others[start : start + block_rows]
+        cosines = vectors[left] @ vectors[right].T
+        cosines /= np.outer(lengths[left], lengths[right])
+        close = cosines >= threshold
+        if low == high:
+            close = np.triu(close, 1 - start)
+        rows, columns = close.any(axis=1), close.any(axis=0)
+        left, right, close = left[rows], right[columns], close[rows][:, columns]
+        n_links[left] += close @ copies[right]
+        n_links[right] += copies[left] @ close
+        for row, partners in zip(left, close):
+            forest.link(np.full(partners.sum(), nodes[row]), nodes[right[partners]])
     parents = dict(forest.stars().T.tolist())
     linked = nodes[n_links > 0]
     parent = pa.array(map(parents.get, linked.tolist()), pa.int64())
@@ -127,20 +157,19 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
     cell_rows: int = CELL_ROWS,
-    probes: int = PROBES,
     block_rows: int = BLOCK_ROWS,
     sample_values: int = SAMPLE_VALUES,
     max_centroids: int = MAX_CENTROIDS,
 ) -> DataFrame:
     """Per row: ``vec_id, n_links, component_id`` and whether it is ``kept`` for its group.
 
-    ``n_links`` counts the other vectors found with a cosine of at least ``threshold``, and
-    ``component_id`` is the least id that links reach. There is a cell for every ``cell_rows``
-    distinct vectors, and each vector enters ``probes`` of them, or more if the cells need several
-    codebooks. A pair that shares no cell is missed; more probes make that rarer. The centroids are
-    fitted on a sample of at most ``sample_values`` numbers, and every vector is placed. Exact
-    copies are merged first, the tight core of a large group of near copies costs time in proportion
-    to its size, and crowded cells are compared in tiles of ``block_rows``.
+    ``n_links`` counts all other vectors with a cosine of at least ``threshold``, and
+    ``component_id`` is the least id that links reach. No link is missed: the other settings only
+    change the cost. There is a cell for every ``cell_rows`` distinct vectors, ``max_centroids`` at
+    most, fitted on a sample of at most ``sample_values`` numbers. Exact copies are merged first,
+    the tight core of a large group of near copies costs time in proportion to its size, and buckets
+    are compared in blocks of ``block_rows``. Where vectors spread evenly over many dimensions, the
+    bound rules out few buckets, and time and shuffle grow with the square of their number.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links
     with nothing and is kept. Only vectors of one length are compared, however long. A cosine that
@@ -159,14 +188,22 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
     )
 
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = min(_PLACED_AT_ONCE, block_rows)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield _parcels(batch.slice(start, step))
+
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in whole_runs(batches, TILE):
             for start, stop in pairwise([*run_starts(runs, TILE), len(runs)]):
-                yield _compare(runs[start:stop], threshold)
+                yield _compare(runs[start:stop], threshold, block_rows)
 
-    placed = _with_places(distinct, threshold, cell_rows, probes, sample_values, max_centroids)
-    members = placed.drop("digest", "core").withColumn("bucket", F.explode("cells"))
-    tiles = tiled_across_families(members, block_rows)
+    placed = _with_places(distinct, threshold, cell_rows, block_rows, sample_values, max_centroids)
+    member = placed.select("node", "copies", "embedding").schema.simpleString()
+    parcel = f"bucket LONG, family INT, node LONG, load DOUBLE, members ARRAY<{member}>"
+    parcels = placed.drop("digest").mapInArrow(packed, parcel)
+    tiles = tiled_across_families(parcels, block_rows, load="load")
     found = checkpoint(tiles.mapInArrow(compared, "node LONG, parent LONG, n_links LONG"))
 
     # There is at most one core for each of the sample's seeds.

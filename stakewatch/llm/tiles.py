@@ -34,15 +34,16 @@ def tiled(rows: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def tiled_across_families(rows: DataFrame, block_rows: int) -> DataFrame:
+def tiled_across_families(rows: DataFrame, block_rows: int, load: str | None = None) -> DataFrame:
     """:func:`tiled`, but rows that share a ``family`` other than 0 never meet.
 
     Each of a bucket's few families gets blocks of its own. However large a family is, its rows are
-    then copied only once for each block of the others.
+    then copied only once for each block of the others. A ``load`` column says for how many rows
+    each row counts.
     """
     parts = (
         rows.groupBy("bucket", "family")
-        .agg(_blocks_needed(block_rows).alias("own"))
+        .agg(_blocks_needed(block_rows, load).alias("own"))
         .selectExpr(
             "*",
             "int(sum(own) OVER (PARTITION BY bucket ORDER BY family)) - own AS before",
@@ -61,8 +62,8 @@ def tiled_across_families(rows: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _blocks_needed(block_rows: int) -> Column:
-    return F.ceil(F.count("*") / block_rows).cast("int")
+def _blocks_needed(block_rows: int, load: str | None = None) -> Column:
+    return F.ceil((F.sum(load) if load else F.count("*")) / block_rows).cast("int")
 
 
 def _gathered(paired: DataFrame) -> DataFrame:

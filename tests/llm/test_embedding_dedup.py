@@ -80,6 +80,27 @@ def test_recall_is_high_when_a_third_are_near_copies(spark, cosine, max_centroid
     assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
 
 
+@pytest.mark.parametrize(("count", "max_centroids"), [(1500, 1024), (3000, 16), (6000, 1024)])
+def test_no_link_of_a_large_loose_group_is_missed(spark, count, max_centroids):
+    chance = np.random.default_rng(5)
+    others = cells.unit(chance.normal(size=(2 * count // 3, 64)))
+    loose = [turned(others[:1], cosine, chance) for cosine in chance.uniform(0.9, 0.93, count // 3)]
+    vectors = np.vstack([others[1:], *loose])
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = near_duplicate_vectors(
+        embeddings, cell_rows=30, block_rows=200, max_centroids=max_centroids
+    )
+    assert_same_rows(found.collect(), plain_links(vectors))
+
+
+@pytest.mark.parametrize("threshold", [-0.5, 0.5, 0.9, 0.99])
+def test_the_bound_rules_out_far_buckets_but_none_with_a_partner(threshold):
+    points = cells.unit(np.random.default_rng(6).normal(size=(2000, 3)))
+    home, reached = cells.fit_buckets(points, 60, 20, threshold).locate(points)
+    assert reached[:, home][points @ points.T >= threshold].all()
+    assert threshold < 0.9 or reached.mean() < 0.5
+
+
 def test_tiles_pair_all_rows_once_except_those_of_one_family(spark):
     families = [0] * 9 + [1] * 200 + [3] * 5
     rows = [*((node, 7, family) for node, family in enumerate(families)), (0, 8, 0), (9, 9, 1)]
