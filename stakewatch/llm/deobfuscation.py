@@ -1,13 +1,15 @@
 """Restoring words that were disguised by leetspeak, spacing or repetition.
 
 The writer is taken to be a noisy channel that turns an intended text into the observed one. Each
-suspicious stretch becomes a lattice of what its characters may stand for, and Viterbi's algorithm
-finds the reading that is likeliest under the channel and a character model of the corpus.
+word with several readings becomes a lattice of what its characters may stand for, and Viterbi's
+algorithm finds the reading that is likeliest under the channel and a character model of the corpus.
+The same is done for fragments of any length that are likelier as one word than apart.
 """
 
 import math
 import re
 import string
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -37,6 +39,7 @@ _INVISIBLE = str.maketrans("", "", "\u00ad\u200b\u200c\u200d\u2060\ufeff")
 # The channel, as log chances.
 _SUBSTITUTED = math.log(0.05)
 _SPACER_INSERTED = math.log(0.05)
+_GAP_CLOSED = _SPACER_INSERTED - math.log1p(-math.exp(_SPACER_INSERTED))
 # Where nearly every letter stands alone, one more gap is no surprise.
 _SPACED_OUT = math.log(0.8)
 _DOUBLED = math.log(0.05)
@@ -46,7 +49,8 @@ _STRAY_SYMBOL = math.log(1e-4)
 # Three or more single characters at equal distances, which may stand in quotes or brackets.
 _SPACED_RUN = re.compile(r""" ["'(\[«“‘„¡¿]?(\S( ++)\S(?:\2\S)+)(?=[.,;:!?"')\]»“”’…]* )""")
 _EDGE_PUNCTUATION = "".join(set(string.punctuation) - set("!$(+@|/\\")) + "¡¿«»“”‘’…"
-_SUSPICIOUS = re.compile(r"[\W\d_]|(.)\1\1|vv")
+# A word without any of these has only one path through its lattice.
+_SUSPICIOUS = re.compile(r"[\W\d_]|(.)\1|vv")
 _LONGEST_REMEMBERED = 40
 
 
@@ -118,6 +122,26 @@ def _arcs(observed: str, at: int, gap: float) -> list[tuple[int, str, float]]:
     return arcs
 
 
+def _doubtful_gaps(symbols: np.ndarray, gaps: np.ndarray, log_chance: np.ndarray) -> np.ndarray:
+    """Whether the word before each gap is likelier to go on, with one or more fragments after it.
+
+    The likeliest reading cannot close any other gap as the first of a word, since opening that gap
+    would improve it. ``symbols`` are padded with breaks, and ``gaps`` are places among them.
+    """
+    last, second, third = (symbols[gaps - back] for back in range(1, ORDER))
+    joined = ((third * (second > 0) * _SYMBOLS + second) * _SYMBOLS + last) * _SYMBOLS
+    gain, apart, at, doubtful = _GAP_CLOSED - log_chance[joined], 0, gaps + 1, False
+    for _ in range(ORDER - 1):
+        symbol = symbols[at]
+        joined, apart = joined + symbol, apart + symbol
+        gain += log_chance[joined] - log_chance[apart]
+        joined, apart = joined * _SYMBOLS & (_SYMBOLS**ORDER - 1), apart * _SYMBOLS
+        ends = symbols[at + 1] == _BREAK
+        doubtful |= ends & (gain + log_chance[joined] > log_chance[apart])
+        at += 1 + ends
+    return (doubtful | (gain > 0)) & (last > 0) & (symbols[gaps + 1] > 0)
+
+
 class Restorer(dict[str, str]):
     """Restores texts under one character model, and maps each observed word to its reading.
 
@@ -127,8 +151,9 @@ class Restorer(dict[str, str]):
 
     def __init__(self, character_model: np.ndarray, remembered: int = 2**18) -> None:
         super().__init__()
-        self._log_chance = memoryview(character_model)
+        self._characters, self._log_chance = character_model, memoryview(character_model)
         self._symbol = lru_cache(None)(_symbol)
+        self._symbols = np.full(sys.maxunicode + 1, -1, np.int8)
         self._room = remembered
 
     def __missing__(self, word: str) -> str:
@@ -145,7 +170,57 @@ class Restorer(dict[str, str]):
         for blank in "\n\r\t\N{NO-BREAK SPACE}":
             lowered = lowered.replace(blank, " ")
         closed_up = _SPACED_RUN.sub(lambda run: " " + self[" ".join(run[1].split())], lowered)
-        return " ".join(filter(None, map(self.__getitem__, closed_up.split())))
+        return self._rejoin(" ".join(filter(None, map(self.__getitem__, closed_up.split()))))
+
+    def _rejoin(self, words: str) -> str:
+        """Weigh every space, and decode each run of fragments in which one may be inserted."""
+        padded = f"{'.' * ORDER} {words} {'.' * 2 * ORDER}"
+        points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        symbols = self._symbols.take(points)
+        if symbols.min() < 0:
+            new = np.unique(points[symbols < 0])
+            self._symbols[new] = [_symbol(chr(point)) for point in new]
+            symbols = self._symbols.take(points)
+        gaps = np.flatnonzero(points == ord(" "))
+        doubtful = _doubtful_gaps(symbols.astype(np.intp), gaps, self._characters)
+        if not doubtful.any():
+            return words
+
+        # Gap number n stands before fragment number n.
+        fragments, pieces, done = [*words.split(" "), ""], [], 0
+        for gap in np.flatnonzero(doubtful).tolist():
+            if gap <= done or not (fragments[gap - 1] + fragments[gap]).isalpha():
+                continue
+            pieces += fragments[done : gap - 1]
+            done = gap + 1
+            # After a short fragment, the model still remembers what stood before it.
+            while fragments[done].isalpha() and (
+                len(fragments[done - 1]) < ORDER - 1 or doubtful[done]
+            ):
+                done += 1
+            pieces.append(self._regroup(fragments[gap - 1 : done]))
+        return " ".join(pieces + fragments[done:-1])
+
+    def _regroup(self, fragments: list[str]) -> str:
+        """Viterbi's algorithm over the gaps between fragments whose letters are already decided."""
+        histories, log_chance = _SYMBOLS ** (ORDER - 1), self._log_chance
+        paths = [(_BREAK, 0.0, None)]
+        for fragment in fragments:
+            best, symbols = {}, list(map(self._symbol, fragment))
+            for history, score, readings in paths:
+                for symbol in symbols:
+                    gram = history * _SYMBOLS + symbol
+                    score += log_chance[gram]
+                    history = gram % histories
+                if history not in best or score > best[history][0]:
+                    best[history] = (score, (fragment, readings))
+            paths, highest = [], -math.inf
+            for history, (score, readings) in best.items():
+                paths.append((history, score + _GAP_CLOSED, readings))
+                if (score := score + log_chance[history * _SYMBOLS + _BREAK]) > highest:
+                    highest, ended = score, readings
+            paths.append((_BREAK, highest, (" ", ended)))
+        return _spelt_out(ended)
 
     def _restore_word(self, word: str) -> str:
         if not word.isascii():
@@ -179,8 +254,12 @@ class Restorer(dict[str, str]):
                     if history not in best or score > best[history][0]:
                         best[history] = (score, (reading, readings))
 
-        backwards, (_, readings) = [], ahead[len(observed)][_BREAK]
-        while readings:
-            reading, readings = readings
-            backwards.append(reading)
-        return " ".join("".join(reversed(backwards)).split())
+        return _spelt_out(ahead[len(observed)][_BREAK][1])
+
+
+def _spelt_out(readings: tuple | None) -> str:
+    backwards = []
+    while readings:
+        reading, readings = readings
+        backwards.append(reading)
+    return " ".join("".join(reversed(backwards)).split())

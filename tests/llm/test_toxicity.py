@@ -43,6 +43,9 @@ def model(spark):
         ("nit\u200bwit sim\u00adple\u00adton ＯＡＦ nai\u0308ve", "nitwit simpleton oaf naïve"),
         ("b.l.o.c.k.h.e.a.d o-a-f", "blockhead oaf"),
         ("niiiitwiiit oooaf", "nitwit oaf"),
+        ("niitwit siimpleton blockheead", "nitwit simpleton blockhead"),
+        ("ba ni twit de si mp le ton", "ba nitwit de simpleton"),
+        ("block head, s impleton nitwi t 1984", "blockhead simpleton nitwit 1984"),
         ("$ 1 m p l 3 t 0 n", "simpleton"),
         ("bl()c|<head n*twit", "blockhead nitwit"),
         ("Bade-figo, in 1984 (naïve) ...", "bade figo in 1984 naïve"),
