@@ -2,8 +2,8 @@
 
 Texts are first restored by :mod:`stakewatch.llm.deobfuscation`. The *terms* are the words and word
 beginnings that are significantly more common in toxic examples. In a noisy-or model, each
-occurrence of a term has its own chance of making the document toxic, so that a few insults are
-not drowned out by a long text around them.
+occurrence of a term has its own chance of making the document toxic. A text scores as its worst
+passage of any length, so that a few insults are not drowned out by a long text around them.
 """
 
 from collections import Counter
@@ -29,8 +29,10 @@ _LONGEST_TERM = 40
 _GOES_ON = "+"
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-# Beyond about so many words, a text needs more occurrences for the same score.
+# Beyond about so many words, a passage needs more occurrences for the same score.
 _USUAL_WORDS = 1_000
+# A share of a sum that may be rounding error.
+_ROUNDING = 1e-10
 # Few steps leave weight on terms that a small sample makes look redundant.
 _FITTING_STEPS = 50
 
@@ -54,15 +56,56 @@ class TermCounter:
             self._automaton.add_word(letters, letters)
         self._automaton.make_automaton()
 
+    def occurrences(self, restored: str) -> Iterator[tuple[int, int]]:
+        """For each occurrence in order, the number of its word and that of its term."""
+        padded, word, counted = f" {restored}  ", 0, 0
+        for last, letters in self._automaton.iter(padded) if self._numbers else ():
+            word, counted = word + padded.count(" ", counted, last), last
+            for term in (letters,) if padded[last + 1] == " " else (letters, letters + _GOES_ON):
+                if term in self._numbers:
+                    yield word, self._numbers[term]
+
     def exposures(self, restored: str) -> dict[int, float]:
         """For each term that occurs, its number of occurrences, damped by the text's length."""
-        padded, found, numbers = f" {restored}  ", Counter(), self._numbers
-        for last, letters in self._automaton.iter(padded) if numbers else ():
-            found[letters] += 1
-            if padded[last + 1] != " ":
-                found[letters + _GOES_ON] += 1
-        damping = (1 + restored.count(" ") / _USUAL_WORDS) ** -0.5
-        return {numbers[term]: n * damping for term, n in found.items() if term in numbers}
+        found = Counter(term for _, term in self.occurrences(restored))
+        damping = _damping(restored.count(" "))
+        return {term: n * damping for term, n in found.items()}
+
+    def evidence(self, restored: str, weights: np.ndarray) -> float:
+        """The greatest sum of weighted :meth:`exposures` that any run of the text's words has."""
+        found = np.fromiter(self.occurrences(restored), np.dtype((np.int64, 2)))
+        if not len(found):
+            return 0.0
+        places, word = np.unique(found[:, 0], return_inverse=True)
+        return _worst_passage(places, np.bincount(word, weights[found[:, 1]]))
+
+
+def _damping(spaces: int) -> float:
+    return (1 + spaces / _USUAL_WORDS) ** -0.5
+
+
+def _worst_passage(places: np.ndarray, weights: np.ndarray) -> float:
+    """The greatest damped sum over any run of ``weights``, which stand at rising ``places``.
+
+    Taken as points of length and sum, the runs have their best at a corner of the convex hull.
+    Each corner takes one pass, which finds the run that lies farthest above a known edge.
+    """
+    after = weights.cumsum()
+    before = after - weights
+    corners = [(0, weights.max()), (places[-1] - places[0], after[-1])]
+    edges = [tuple(corners)] if len(places) > 2 else []
+    while edges:
+        short, long = edges.pop()
+        slope = (long[1] - short[1]) / (long[0] - short[0])
+        opening = before - slope * places
+        last = (after - slope * places - np.minimum.accumulate(opening)).argmax()
+        first = opening[: last + 1].argmin()
+        length, total = corner = places[last] - places[first], after[last] - before[first]
+        height = total - short[1] - slope * (length - short[0])
+        if short[0] < length < long[0] and height > _ROUNDING * after[-1]:
+            corners.append(corner)
+            edges += [(short, corner), (corner, long)]
+    return max(total * _damping(length) for length, total in corners)
 
 
 def terms_in(restored: str) -> set[str]:
@@ -196,8 +239,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel) -> Column:
         characters, terms, weights, leak = shared.value
         restore, counter = Restorer(characters).restore, TermCounter(terms)
         for texts in batches:
-            found = (counter.exposures(restore(text.as_py())).items() for text in texts)
-            evidence = [leak + sum(weights[term] * n for term, n in each) for each in found]
+            evidence = [leak + counter.evidence(restore(text.as_py()), weights) for text in texts]
             yield pa.array(-np.expm1(-np.array(evidence, float)))
 
     return chances("text")

@@ -4,6 +4,7 @@ import math
 import zlib
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -92,6 +93,25 @@ def test_disguised_and_buried_insults_are_found_and_odd_rows_stay(spark, model):
     assert kept.dtypes == documents.dtypes and kept.count() == len(ODD_ROWS)
 
 
+def test_a_toxic_passage_scores_as_high_in_a_long_clean_text_as_alone(spark, model):
+    passage = "ba nitwit de"
+    texts = [passage, f"{passage} {LONG_TEXT}", f"{LONG_TEXT} {passage} {LONG_TEXT}"]
+    scored = toxicity.score_toxicity(frame(spark, enumerate(texts)), model)
+    alone, *buried = sorted(scored.select("doc_id", "score", "predicted").collect())
+    assert all(row.predicted and row.score >= alone.score for row in buried)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_evidence_is_that_of_the_worst_of_all_passages(seed):
+    chance, counter = np.random.default_rng(seed), toxicity.TermCounter([" oaf ", " oaf", " nit+"])
+    weights, insults = chance.random(3), chance.choice(["oaf", "oafs", "nitwit"], 14)
+    parts = [f"{insult}{' ba' * int(10 ** chance.uniform(0, 4.3))}" for insult in insults]
+    runs = (parts[a:b] + [insults[b]] for b in range(len(parts)) for a in range(b + 1))
+    exposed = (counter.exposures(" ".join(run)).items() for run in runs)
+    worst = max(sum(weights[term] * n for term, n in each) for each in exposed)
+    assert counter.evidence(" ".join(parts), weights) == pytest.approx(worst)
+
+
 def test_a_word_that_only_begins_like_an_insult_is_no_term(model):
     counter = toxicity.TermCounter(model.terms)
     assert counter.exposures("nitwits") and not counter.exposures("nitrate block simple")
