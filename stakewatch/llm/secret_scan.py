@@ -2,8 +2,9 @@
 
 Rules find values assigned to a telling name, cloud access keys and long hexadecimal strings. From
 labelled credentials, which may be those very findings, an automaton is inferred for each kind.
-Every long token is then scored by how much likelier a format makes it than either ordinary words or
-plain noise do, which finds keys that stand in a text without any name.
+Every long token, and every one as short or as dotted as a kind's examples, is then scored by how
+much likelier a format makes it than either ordinary words or plain noise do. That finds keys that
+stand in a text without any name.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.llm import automata
+from stakewatch.operators.lineage import cached
 
 SAMPLE_ROWS = 1_000
 MAX_KINDS = 100
@@ -36,7 +38,12 @@ _SHORTEST_ASSIGNED = 12
 _BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 # No rule finds anything in a text without this.
 _MAY_MATCH = "|".join(["[:=]", *(rule.pattern for rule in _BARE_RULES.values())])
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9]))?"
+_CHARACTER = "[A-Za-z0-9+/_.=-]"
+# Dots and equals signs may belong to a credential or to the text around it, so they cut a token
+# into parts, between which a credential can begin and end.
+_PART = re.compile(r"[A-Za-z0-9+/_-]++(?:={1,2}(?![A-Za-z0-9]))?")
+# From this length on, a token is scored even by formats whose examples are all longer.
+_LONG_TOKEN = 16
 _LONGEST_EXAMPLE = 256
 _NOISE = -math.log(len(automata.ALPHABET))
 
@@ -56,18 +63,40 @@ class Span(NamedTuple):
 
 
 class Formats(NamedTuple):
-    """An automaton for each kind of credential, and one for long ordinary words."""
+    """An automaton for each kind of credential, and one for long ordinary words.
+
+    ``shapes`` has the least length and the most parts of each kind's candidates.
+    """
 
     credentials: dict[str, automata.Automaton]
     words: automata.Automaton
+    shapes: dict[str, tuple[int, int]]
 
-    def score(self, token: str) -> float | None:
-        """The log ratio of the token's likelihood as a credential and as anything else."""
-        if not self.credentials:
+    def score(self, token: str, kinds: Iterable[str] | None = None) -> float | None:
+        """The log ratio of the token's likelihood as one of ``kinds`` and as anything else."""
+        kinds = list(self.credentials if kinds is None else kinds)
+        if not kinds:
             return None
-        best = max(automata.log_likelihood(kind, token) for kind in self.credentials.values())
+        best = max(automata.log_likelihood(self.credentials[kind], token) for kind in kinds)
         return best - max(automata.log_likelihood(self.words, token), (len(token) + 1) * _NOISE)
 
+    def kinds_for(self, length: int, dotted: bool) -> Iterator[str]:
+        """The kinds that a candidate of this length, of one part or of several, can be."""
+        for kind, (shortest, most_parts) in self.shapes.items():
+            if length >= shortest and (most_parts > 1 or not dotted):
+                yield kind
+
+
+def _shape(examples: list[str]) -> tuple[int, int]:
+    parts = (len(_PART.findall(example)) for example in examples)
+    return min(_LONG_TOKEN, *map(len, examples)), max(1, *parts)
+
+
+def _token(shapes: Iterable[tuple[int, int]] = ()) -> str:
+    """The pattern of all tokens that can hold a bare rule's finding, or one of these shapes."""
+    shortest = min((length for length, _ in shapes), default=_LONG_TOKEN)
+    return f"(?<!{_CHARACTER}){_CHARACTER}{{{shortest},}}+"
+
 
 def rule_spans(text: str, tokens: Iterable[re.Match]) -> list[Span]:
     """What the fixed rules find, kind by kind. Keys and hexadecimal strings lie within tokens."""
@@ -79,18 +108,40 @@ def rule_spans(text: str, tokens: Iterable[re.Match]) -> list[Span]:
     return spans
 
 
+def _inferred_spans(token: re.Match, formats: Formats, threshold: float) -> list[Span]:
+    """From left to right, the longest runs of a token's parts whose score reaches ``threshold``."""
+
+    def scored(start: int, end: int, dotted: bool) -> list[Span]:
+        score = formats.score(token.string[start:end], formats.kinds_for(end - start, dotted))
+        return [] if score is None or score < threshold else [Span(INFERRED, start, end, score)]
+
+    parts = [part.span() for part in _PART.finditer(token.string, *token.span())]
+    most_parts = max(most for _, most in formats.shapes.values())
+    spans, covered = [], 0
+    for first, (start, _) in enumerate(parts):
+        lasts = set(range(max(first, covered), min(first + most_parts, len(parts))))
+        for last in sorted(lasts if first else {*lasts, len(parts) - 1}, reverse=True):
+            if found := scored(start, parts[last][1], last > first):
+                spans += found
+                covered = last + 1
+                break
+    if spans or parts == [token.span()]:
+        return spans
+    # The signs at the token's edges may belong to the format.
+    return scored(*token.span(), len(parts) > 1)
+
+
 def find_spans(text: str, formats: Formats, threshold: float = THRESHOLD) -> list[Span]:
     """All findings by start and kind. A token that one rule's finding covers is not repeated."""
-    tokens = list(re.finditer(_TOKEN, text))
+    tokens = list(re.finditer(_token(formats.shapes.values()), text))
     by_rule = sorted(rule_spans(text, tokens), key=lambda span: span.start)
     spans = [span._replace(score=formats.score(text[span.start : span.end])) for span in by_rule]
     starts = np.array([span.start for span in by_rule])
     covered_to = np.maximum.accumulate([0, *(span.end for span in by_rule)])
     for token in tokens if formats.credentials else ():
-        score = formats.score(token[0])
-        if score >= threshold:
-            if covered_to[starts.searchsorted(token.start(), "right")] < token.end():
-                spans.append(Span(INFERRED, *token.span(), score))
+        for span in _inferred_spans(token, formats, threshold):
+            if covered_to[starts.searchsorted(span.start, "right")] < span.end:
+                spans.append(span)
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -102,7 +153,7 @@ def rule_credentials(documents: DataFrame) -> DataFrame:
             if rows := [
                 {"kind": span.kind, "value": text[span.start : span.end]}
                 for text in texts.filter(pc.match_substring_regex(texts, _MAY_MATCH)).to_pylist()
-                for span in rule_spans(text, re.finditer(_TOKEN, text))
+                for span in rule_spans(text, re.finditer(_token(), text))
             ]:
                 yield pa.RecordBatch.from_pylist(rows)
 
@@ -114,7 +165,7 @@ def _examples(values: DataFrame, sample_rows: int) -> dict[str, list[str]]:
 
     Values are dealt into that many slots, each of which keeps one, so no task sees a whole kind.
     """
-    learnable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{1,{_LONGEST_EXAMPLE}}}\z")
+    learnable = F.col("value").rlike(rf"\A{_CHARACTER}{{1,{_LONGEST_EXAMPLE}}}\z")
     drawn = (
         values.where(learnable & F.col("kind").isNotNull())
         .groupBy("kind", F.pmod(F.hash("value"), sample_rows))
@@ -134,26 +185,32 @@ def fit_formats(
     """Infer formats from ``credentials`` (``kind, value``), or else from the rules' findings.
 
     Each automaton is fitted on at most ``sample_rows`` distinct examples of up to 256 characters.
-    The examples of ordinary words are the tokens of ``documents`` that have no digit. The automata
-    hold statistics of real secrets, so treat them as secret too.
+    The examples of ordinary words are the tokens of ``documents`` that have no digit and are no
+    known credential. The automata hold statistics of real secrets, so treat them as secret too.
     """
     labelled = rule_credentials(documents) if credentials is None else credentials
-    tokens = documents.select(
-        F.lit("word").alias("kind"),
-        F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("value"),
-    )
-    words = _examples(tokens.where("value NOT RLIKE '[0-9]'"), sample_rows).get("word", [])
-    kinds = _examples(labelled, sample_rows)
-    return Formats({kind: automata.infer(kinds[kind]) for kind in kinds}, automata.infer(words))
+    with cached(labelled.select("kind", "value").dropna()) as known:
+        kinds = _examples(known, sample_rows)
+        shapes = {kind: _shape(examples) for kind, examples in kinds.items()}
+        tokens = documents.select(
+            F.lit("word"),
+            F.explode(F.regexp_extract_all("text", F.lit(_token(shapes.values())), 0)),
+        ).toDF("kind", "value")
+        drawn = _examples(tokens.where("value NOT RLIKE '[0-9]'"), sample_rows).get("word", [])
+        mistaken = known.select("value").where(F.col("value").isin(drawn)).distinct()
+        words = set(drawn) - {row.value for row in mistaken.collect()}
+    inferred = {kind: automata.infer(examples) for kind, examples in kinds.items()}
+    return Formats(inferred, automata.infer(words), shapes)
 
 
 def scan_secrets(documents: DataFrame, formats: Formats, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``secrets``: the ``kind, start, end`` and ``score`` of each finding in the whole text.
 
     Findings of the rules have the kinds ``assign``, ``access`` and ``hex``, and stay whatever their
-    score. That of an assignment is the assigned value. Other tokens of 16 or more characters are
-    reported as ``format`` if their score reaches ``threshold``. Findings that start together come
-    in this order of kinds. Without any format, scores are null.
+    score. That of an assignment is the assigned value. Other tokens are reported as ``format`` if
+    their score reaches ``threshold``. A format scores tokens from 16 characters or the length of
+    its shortest example on, and across dots and equals signs if its examples hold any. Findings
+    that start together come in this order of kinds. Without any format, scores are null.
 
     Null and empty texts have no findings. Only the text matters, so ids may be null and repeated
     rows agree. No documents give no rows. Nothing is shuffled. A column named ``secrets`` is
