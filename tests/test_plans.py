@@ -11,7 +11,7 @@ from stakewatch.plans import behaviour, deliveries, features, gold, queries, sil
 from stakewatch.plans.facts import event_facts
 from stakewatch.sources.datasets import read_events, read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
-from tests.inventing import events_frame
+from tests.inventing import bet, event, events_frame
 
 # The JVM interprets methods longer than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -63,6 +63,24 @@ def test_refreshing_some_customers_rolls_up_no_others(events):
     assert_same_rows(refreshed.collect(), expected.collect())
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("most_digests", [0, 100])
+def test_turnover_compares_only_the_rows_of_changed_blocks(spark, monkeypatch, most_digests):
+    monkeypatch.setattr(deliveries, "BROADCAST_DIGESTS", most_digests)
+    kept = [bet("kept"), bet("kept", date=None)]
+    before = [bet(), bet(), event("x", "b", deposit_amount=5), event("x", None), event("y", None)]
+    after = [bet(wager=3), bet(wager=3), event("x", "b", withdrawal_amount=5), event("x", None)]
+    # This one hashes to the block of the events without a customer.
+    after.append(event("x", "2022-01-01", date=None))
+    tables = (events_frame(spark, *kept, *rows) for rows in (before, after))
+    turnover = deliveries.monthly_turnover(*tables)
+    assert "LeftSemi" in plan_of(turnover)
+    assert {(str(row.month), *row[1:]) for row in turnover.collect()} == {
+        ("2022-01-01", 6, 4, 3, 5, 16.0, 30.0),
+        ("None", 1, 0, 1, 2, 10.0, 10.0),
+    }
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
     latest = deliveries.latest_deliveries(read_feed(spark, sample_dir))
     for ranked in (latest, queries.top_monthly_losses(spark, sample_dir)):
